@@ -1,0 +1,348 @@
+"""Agglomerative clustering of pair tables: single, farthest-first, complete, average.
+
+Result contract (shared by every method):
+
+* step s counts from 1, ``cluster_id = id_base + s``; ``id_base`` is the
+  largest point id of the group unless given;
+* ``left_id < right_id`` are the ids of the two clusters joined (a point id
+  for a singleton, else the cluster id that formed it);
+* ``height`` is the merging distance and ``size`` the points in the new cluster.
+
+Single linkage and farthest-first take pairs in (dist, src, dst) order, or
+(-dist, src, dst), and merge whenever a pair joins two clusters: Kruskal's
+algorithm. The merges are the spanning forest's edges, so the plan is
+
+1. shrink every partition to its own spanning forest (``mapInPandas``; by the
+   filtering property no edge of the global forest is lost, and a partition
+   keeps fewer edges than it has points);
+2. size check per group: groups whose remaining edges fit ``local_limit`` are
+   numbered by one ``applyInPandas`` task each;
+3. larger groups run distributed Borůvka rounds (each cluster picks its
+   cheapest outgoing pair with a min-of-struct aggregate, clusters merge by
+   pointer jumping) until only the forest is left, then go through step 2.
+
+Complete and average linkage merge by the (distance, smaller name, larger
+name) order, a cluster's name being its smallest point id. Groups within
+``local_points`` points run in one task each (nearest-neighbour chain, exact
+means). Larger groups run mutual-nearest-neighbour rounds as DataFrame joins
+and finish locally once the contracted table fits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dendrospark.operators import kernels
+from dendrospark.operators.components import resolve_roots
+from dendrospark.session import cut_lineage
+
+MERGE_FIELDS = [
+    T.StructField("step", T.LongType(), False),
+    T.StructField("cluster_id", T.LongType(), False),
+    T.StructField("left_id", T.LongType(), False),
+    T.StructField("right_id", T.LongType(), False),
+    T.StructField("height", T.DoubleType(), False),
+    T.StructField("size", T.LongType(), False),
+]
+MERGE_COLS = [f.name for f in MERGE_FIELDS]
+
+SINGLE_METHODS = {"single": False, "farthest": True}
+GREEDY_METHODS = ("complete", "average")
+
+# Method names accepted from users: canonical names and their aliases.
+METHOD_ALIASES = {
+    "single": "single",
+    "min": "single",
+    "complete": "complete",
+    "average": "average",
+    "avg": "average",
+    "farthest": "farthest",
+}
+
+
+def resolve_method(method: str) -> str:
+    """Canonical method name; ``max`` is refused because it is ambiguous."""
+    key = (method or "").strip().lower()
+    if key == "max":
+        raise ValueError("method 'max' is ambiguous: use 'farthest' (maximum spanning forest) or 'complete'")
+    if key not in METHOD_ALIASES:
+        raise ValueError(f"unknown method {method!r}; use single, complete, average or farthest")
+    return METHOD_ALIASES[key]
+
+
+def _group_fields(df: DataFrame, group_cols: Sequence[str]) -> list[T.StructField]:
+    return [df.schema[c] for c in group_cols]
+
+
+def _with_group_key(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    if group_cols:
+        return df, list(group_cols), False
+    return df.withColumn("_g", F.lit(0).cast("bigint")), ["_g"], True
+
+
+def id_bases(pairs: DataFrame, group_cols: Sequence[str], points: DataFrame | None = None) -> DataFrame:
+    """Largest point id per group, over the pairs' ends and an optional points table."""
+    ids = pairs.select(*group_cols, F.greatest("src", "dst").alias("_id"))
+    if points is not None:
+        ids = ids.unionByName(points.select(*group_cols, F.col("point_id").alias("_id")))
+    return ids.groupBy(*group_cols).agg(F.max("_id").alias("id_base"))
+
+
+def forest_filter(edges: DataFrame, group_cols: Sequence[str], descending: bool) -> DataFrame:
+    """Keep, per partition and group, only that chunk's spanning-forest edges."""
+    keys = list(group_cols)
+
+    def keep_forest(batches):
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        if not keys:
+            mask = kernels.spanning_forest_mask(
+                pdf["src"].to_numpy(), pdf["dst"].to_numpy(), pdf["dist"].to_numpy(), descending
+            )
+            yield pdf[mask]
+            return
+        for _, g in pdf.groupby(keys, sort=False):
+            mask = kernels.spanning_forest_mask(
+                g["src"].to_numpy(), g["dst"].to_numpy(), g["dist"].to_numpy(), descending
+            )
+            yield g[mask]
+
+    return edges.mapInPandas(keep_forest, edges.schema)
+
+
+def _kruskal_groups(edges: DataFrame, keys: list[str], bases: DataFrame, descending: bool) -> DataFrame:
+    """One task per group: number the merges of its (already small) edge list."""
+    schema = T.StructType(_group_fields(edges, keys) + MERGE_FIELDS)
+    data = edges.join(bases, keys)
+
+    def number(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame(columns=schema.names)
+        r = kernels.kruskal_merges(
+            pdf["src"].to_numpy(np.int64), pdf["dst"].to_numpy(np.int64), pdf["dist"].to_numpy(np.float64),
+            int(pdf["id_base"].iloc[0]), descending,
+        )
+        out = pd.DataFrame({c: r[c] for c in MERGE_COLS})
+        for k in keys:
+            out.insert(0, k, pdf[k].iloc[0])
+        return out[schema.names]
+
+    return data.groupBy(*keys).applyInPandas(number, schema)
+
+
+def boruvka_forest(edges: DataFrame, group_cols: Sequence[str], descending: bool, max_rounds: int = 64) -> DataFrame:
+    """Spanning-forest edges of every group by distributed Borůvka rounds.
+
+    Each round every cluster picks its first outgoing pair in the total order
+    (a min-of-struct aggregate, combined on the map side), every picked pair
+    is a forest edge, and clusters joined by picked pairs merge: a cluster
+    points to the cluster across its pick, mutual picks keep the smaller id
+    as root, and pointer jumping resolves the roots. The number of clusters
+    at least halves per round.
+    """
+    keys = list(group_cols)
+    key = (-F.col("dist")) if descending else F.col("dist")
+    cur = cut_lineage(edges.select(*keys, "src", "dst", "dist", key.alias("_k")))
+    labels = cur.select(*keys, F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("c", F.col("v"))
+    labels = cut_lineage(labels)
+    picked_all = None
+    for _ in range(max_rounds):
+        lab_s = labels.select(*keys, F.col("v").alias("src"), F.col("c").alias("cs"))
+        lab_d = labels.select(*keys, F.col("v").alias("dst"), F.col("c").alias("cd"))
+        e = cur.join(lab_s, [*keys, "src"]).join(lab_d, [*keys, "dst"]).where(F.col("cs") != F.col("cd"))
+        e = cut_lineage(e)
+        if e.isEmpty():
+            break
+        pick = F.struct("_k", "src", "dst", "dist")
+        cand = e.select(*keys, F.col("cs").alias("c"), pick.alias("p"), F.col("cd").alias("o")).unionByName(
+            e.select(*keys, F.col("cd").alias("c"), pick.alias("p"), F.col("cs").alias("o"))
+        )
+        best = cand.groupBy(*keys, "c").agg(F.min(F.struct("p", "o")).alias("b")).select(
+            *keys, "c", F.col("b.p").alias("p"), F.col("b.o").alias("o")
+        )
+        best = cut_lineage(best)
+        chosen = best.select(*keys, "p.src", "p.dst", "p.dist").distinct()
+        picked_all = chosen if picked_all is None else picked_all.unionByName(chosen)
+        other = best.select(*keys, F.col("c").alias("o"), F.col("o").alias("o_pick"))
+        hooks = best.join(other, [*keys, "o"], "left").select(
+            *keys,
+            F.col("c").alias("node"),
+            F.when((F.col("o_pick") == F.col("c")) & (F.col("c") < F.col("o")), F.col("c"))
+            .otherwise(F.col("o")).alias("parent"),
+        )
+        roots = resolve_roots(hooks, keys)
+        labels = labels.join(
+            roots.select(*keys, F.col("node").alias("c"), F.col("root").alias("_r")), [*keys, "c"], "left"
+        ).select(*keys, "v", F.coalesce("_r", "c").alias("c"))
+        labels = cut_lineage(labels)
+        cur = cut_lineage(e.select(*keys, "src", "dst", "dist", "_k"))
+    if picked_all is None:
+        return edges.limit(0).select(*keys, "src", "dst", "dist")
+    return cut_lineage(picked_all)
+
+
+def spanning_merges(
+    pairs: DataFrame,
+    group_cols: Sequence[str] = (),
+    descending: bool = False,
+    points: DataFrame | None = None,
+    id_base: DataFrame | None = None,
+    local_limit: int = 4_000_000,
+) -> DataFrame:
+    """Single-linkage (or farthest-first) merges of canonical pairs, per group.
+
+    ``pairs`` has the group columns, ``src < dst`` and ``dist``, one row per
+    pair. ``points`` (group columns and ``point_id``) only widens
+    ``id_base``: points without pairs never merge. ``id_base`` may be given
+    as a table of group columns and ``id_base``.
+    """
+    pairs, keys, synthetic = _with_group_key(pairs, group_cols)
+    if points is not None and synthetic:
+        points = points.withColumn("_g", F.lit(0).cast("bigint"))
+    if id_base is None:
+        bases = id_bases(pairs, keys, points)
+    else:
+        bases = id_base if not synthetic else id_base.withColumn("_g", F.lit(0).cast("bigint"))
+    bases = bases.select(*keys, F.col("id_base").cast("bigint").alias("id_base"))
+
+    filtered = cut_lineage(forest_filter(pairs.select(*keys, "src", "dst", "dist"), keys, descending))
+    sizes = filtered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    large = cut_lineage(sizes.where(F.col("_m") > local_limit).select(*keys))
+    small_edges = filtered.join(large, keys, "left_anti")
+    result = _kruskal_groups(small_edges, keys, bases, descending)
+    if not large.isEmpty():
+        big_edges = filtered.join(large, keys, "left_semi")
+        forest = boruvka_forest(big_edges, keys, descending)
+        fsizes = forest.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+        too_big = fsizes.where(F.col("_m") > local_limit)
+        if not too_big.isEmpty():
+            from dendrospark.operators.dendrogram import forest_dendrogram
+
+            big = forest.join(too_big.select(*keys), keys, "left_semi")
+            rest = forest.join(too_big.select(*keys), keys, "left_anti")
+            result = result.unionByName(_kruskal_groups(rest, keys, bases, descending)).unionByName(
+                forest_dendrogram(big, keys, bases, descending, local_limit)
+            )
+        else:
+            result = result.unionByName(_kruskal_groups(forest, keys, bases, descending))
+    return result.drop("_g") if synthetic else result
+
+
+def spanning_forest_edges(
+    pairs: DataFrame, group_cols: Sequence[str] = (), descending: bool = False, local_limit: int = 4_000_000
+) -> DataFrame:
+    """The spanning-forest pairs (src, dst, dist) that cause a merge, per group."""
+    pairs, keys, synthetic = _with_group_key(pairs, group_cols)
+    filtered = cut_lineage(forest_filter(pairs.select(*keys, "src", "dst", "dist"), keys, descending))
+    sizes = filtered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    large = cut_lineage(sizes.where(F.col("_m") > local_limit).select(*keys))
+    small = filtered.join(large, keys, "left_anti")
+    schema = T.StructType(_group_fields(small, keys) + [
+        T.StructField("src", T.LongType(), False), T.StructField("dst", T.LongType(), False),
+        T.StructField("dist", T.DoubleType(), False),
+    ])
+
+    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+        mask = kernels.spanning_forest_mask(
+            pdf["src"].to_numpy(np.int64), pdf["dst"].to_numpy(np.int64), pdf["dist"].to_numpy(np.float64), descending
+        )
+        return pdf.loc[mask, schema.names]
+
+    result = small.groupBy(*keys).applyInPandas(final, schema)
+    if not large.isEmpty():
+        result = result.unionByName(boruvka_forest(filtered.join(large, keys, "left_semi"), keys, descending))
+    return result.drop("_g") if synthetic else result
+
+
+def greedy_merges(
+    pairs: DataFrame,
+    method: str,
+    group_cols: Sequence[str] = (),
+    local_points: int = 3_000,
+) -> DataFrame:
+    """Complete or average linkage merges of full canonical pair tables, per group.
+
+    Every two points of a group must have a pair. Groups of at most
+    ``local_points`` points are solved in one task each; larger groups are
+    contracted by distributed mutual-nearest-neighbour rounds first.
+    """
+    method = resolve_method(method)
+    if method not in GREEDY_METHODS:
+        raise ValueError(f"greedy_merges handles complete and average linkage, not {method!r}")
+    pairs, keys, synthetic = _with_group_key(pairs, group_cols)
+    pts = pairs.select(*keys, F.explode(F.array("src", "dst")).alias("p")).groupBy(*keys).agg(
+        F.countDistinct("p").alias("_n"), F.max("p").alias("id_base"), F.count(F.lit(1)).alias("_e")
+    )
+    pts = cut_lineage(pts)
+    incomplete = pts.where(F.col("_e") / 2 != F.col("_n") * (F.col("_n") - 1) / 2)
+    if not incomplete.isEmpty():
+        raise ValueError("complete and average linkage need a distance for every two points of a group")
+    large = pts.where(F.col("_n") > local_points).select(*keys)
+    small_pairs = pairs.join(large, keys, "left_anti").join(pts.select(*keys, "id_base"), keys)
+    schema = T.StructType(_group_fields(pairs, keys) + MERGE_FIELDS)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        src = pdf["src"].to_numpy(np.int64)
+        dst = pdf["dst"].to_numpy(np.int64)
+        r = kernels.greedy_linkage(
+            np.concatenate([src, dst]), src, dst, pdf["dist"].to_numpy(np.float64), method, int(pdf["id_base"].iloc[0])
+        )
+        out = pd.DataFrame({c: r[c] for c in MERGE_COLS})
+        for k in keys:
+            out.insert(0, k, pdf[k].iloc[0])
+        return out[schema.names]
+
+    result = small_pairs.groupBy(*keys).applyInPandas(solve, schema)
+    if not large.isEmpty():
+        from dendrospark.operators.rounds import mutual_nearest_merges
+
+        big = pairs.join(large, keys, "left_semi")
+        result = result.unionByName(
+            mutual_nearest_merges(big, keys, method, pts.select(*keys, "id_base"), local_points)
+        )
+    return result.drop("_g") if synthetic else result
+
+
+def agglomerate(
+    pairs: DataFrame,
+    method: str = "single",
+    k: int = 1,
+    group_cols: Sequence[str] = (),
+    points: DataFrame | None = None,
+) -> DataFrame:
+    """Merge tree of canonical pairs with the given linkage, stopped at ``k`` clusters.
+
+    Keeps the merges with step at most n - k, where n counts the points of the
+    group (the pairs' ends, plus ``points`` when given).
+    """
+    if k is None or k < 1:
+        raise ValueError("k must be at least 1")
+    method = resolve_method(method)
+    if method in SINGLE_METHODS:
+        merges = spanning_merges(pairs, group_cols, SINGLE_METHODS[method], points)
+    else:
+        merges = greedy_merges(pairs, method, group_cols)
+    return stop_at_k(merges, pairs, group_cols, k, points)
+
+
+def stop_at_k(
+    merges: DataFrame, pairs: DataFrame, group_cols: Sequence[str], k: int, points: DataFrame | None = None
+) -> DataFrame:
+    """Keep merges with step <= n - k, n being each group's number of points."""
+    keys = list(group_cols)
+    ends = pairs.select(*keys, F.explode(F.array("src", "dst")).alias("p"))
+    if points is not None:
+        ends = ends.unionByName(points.select(*keys, F.col("point_id").alias("p")))
+    counts = ends.groupBy(*keys).agg(F.countDistinct("p").alias("_n"))
+    if not keys:
+        n = counts.first()["_n"] or 0
+        return merges.where(F.col("step") <= F.lit(n - k))
+    return merges.join(counts, keys).where(F.col("step") <= F.col("_n") - F.lit(k)).drop("_n")
