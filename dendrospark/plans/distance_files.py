@@ -208,3 +208,84 @@ def write_distance_lines(spark: SparkSession, data_dir: str, dest: str | None =
     )
     parsed = DT.parse_lines(back)
     return parsed.select("src", "dst", "dist", "line")
+
+
+# Reference SQL (DuckDB dialect) for the reading and profiling jobs.
+PARSED_LINES_SQL = r"""
+WITH l AS (SELECT matrix_id, file_name, line_no, any_value(line) AS line FROM distance_lines GROUP BY 1, 2, 3),
+f AS (SELECT *, list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^[ \t\r]+|[ \t\r]+$', '', 'g')) AS fs
+      FROM l),
+g AS (SELECT *, len(fs) >= 3 AND list_bool_and(list_transform(fs,
+          lambda x: regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))) AS fmt,
+        coalesce(TRY_CAST(fs[1] AS DECIMAL(38,18)), TRY_CAST(TRY_CAST(fs[1] AS DOUBLE) AS DECIMAL(38,18))) AS a,
+        coalesce(TRY_CAST(fs[2] AS DECIMAL(38,18)), TRY_CAST(TRY_CAST(fs[2] AS DOUBLE) AS DECIMAL(38,18))) AS b,
+        TRY_CAST(fs[3] AS DOUBLE) AS d FROM f),
+p AS (SELECT matrix_id, file_name, line_no, line,
+        CASE WHEN fmt AND a = floor(a) THEN TRY_CAST(a AS BIGINT) END AS src,
+        CASE WHEN fmt AND b = floor(b) THEN TRY_CAST(b AS BIGINT) END AS dst,
+        CASE WHEN fmt AND isfinite(d) THEN d END AS dist, fmt FROM g)
+SELECT *, NOT coalesce(fmt AND src IS NOT NULL AND dst IS NOT NULL AND dist IS NOT NULL, false) AS malformed FROM p
+"""
+
+READ_DISTANCES_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT matrix_id, file_name, line_no, src, dst, dist FROM p
+WHERE matrix_id NOT IN (SELECT matrix_id FROM p WHERE malformed)
+"""
+
+MALFORMED_LINES_SQL = f"""
+SELECT matrix_id, file_name, line_no, line FROM ({PARSED_LINES_SQL}) WHERE malformed
+"""
+
+CANONICAL_MATRIX_PAIRS_SQL = f"""
+SELECT matrix_id, src, dst, min(dist) AS dist FROM ({READ_DISTANCES_SQL}) WHERE src < dst GROUP BY 1, 2, 3
+"""
+
+LOAD_DISTANCE_MATRICES_SQL = CANONICAL_MATRIX_PAIRS_SQL
+
+CLOSEST_PAIR_PER_MATRIX_SQL = f"""
+SELECT matrix_id, arg_min(src, (dist, src, dst)) AS src, arg_min(dst, (dist, src, dst)) AS dst, min(dist) AS dist
+FROM ({CANONICAL_MATRIX_PAIRS_SQL}) GROUP BY matrix_id
+"""
+
+FARTHEST_PAIRS_PER_MATRIX_SQL = f"""
+WITH c AS (SELECT matrix_id, src, dst, max(dist) AS dist FROM ({READ_DISTANCES_SQL}) WHERE src < dst GROUP BY 1, 2, 3),
+n AS (SELECT matrix_id, count(DISTINCT p) AS n FROM (SELECT matrix_id, src AS p FROM c UNION ALL
+      SELECT matrix_id, dst FROM c) GROUP BY 1),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY matrix_id ORDER BY dist DESC, src, dst) AS rank FROM c)
+SELECT r.matrix_id, rank, src, dst, dist FROM r JOIN n USING (matrix_id) WHERE rank <= n - 2
+"""
+
+PARSE_NUMERIC_SQL = r"""
+WITH l AS (SELECT matrix_id, file_name, line_no, any_value(line) AS line FROM distance_lines GROUP BY 1, 2, 3),
+f AS (SELECT *, string_split(line, ',') AS raw FROM l WHERE len(string_split(line, ',')) >= 3),
+t AS (SELECT *, regexp_replace(raw[3], '^[ \t\r]+|[ \t\r]+$', '', 'g') AS x FROM f),
+v AS (SELECT matrix_id, file_name, line_no,
+        CASE WHEN x = '' THEN 0.0
+             WHEN regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  AND isfinite(TRY_CAST(x AS DOUBLE)) THEN TRY_CAST(x AS DOUBLE) END AS value FROM t)
+SELECT matrix_id, file_name, line_no, value, value IS NOT NULL AS valid FROM v
+"""
+
+COMPACT_DISTANCE_FILES_SQL = """
+SELECT matrix_id, any_value(line) AS line FROM distance_lines GROUP BY matrix_id, file_name, line_no
+"""
+
+MATRIX_SUMMARY_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL}),
+v AS (SELECT matrix_id, count(*) AS lines, sum(CASE WHEN malformed THEN 1 ELSE 0 END) AS malformed FROM p GROUP BY 1),
+r AS (SELECT matrix_id, src, dst, min(dist) AS dist, count(*) AS n_rows FROM p
+      WHERE matrix_id IN (SELECT matrix_id FROM v WHERE malformed = 0) AND src < dst GROUP BY 1, 2, 3),
+pts AS (SELECT matrix_id, count(DISTINCT q) AS points FROM (SELECT matrix_id, src AS q FROM r UNION ALL
+        SELECT matrix_id, dst FROM r) GROUP BY 1),
+s AS (SELECT matrix_id, count(*) AS pairs, sum(CASE WHEN n_rows >= 2 THEN 1 ELSE 0 END) AS repeated_pairs,
+        min(dist) AS min_dist, max(dist) AS max_dist, median(dist) AS median_dist FROM r GROUP BY 1)
+SELECT v.matrix_id, v.lines, v.malformed,
+  CASE WHEN v.malformed = 0 THEN coalesce(pts.points, 0) END AS points,
+  CASE WHEN v.malformed = 0 THEN coalesce(s.pairs, 0) END AS pairs,
+  CASE WHEN v.malformed = 0 THEN coalesce(pts.points, 0) * (coalesce(pts.points, 0) - 1) // 2
+       - coalesce(s.pairs, 0) END AS missing_pairs,
+  CASE WHEN v.malformed = 0 THEN coalesce(s.repeated_pairs, 0) END AS repeated_pairs,
+  s.min_dist, s.max_dist, s.median_dist
+FROM v LEFT JOIN pts USING (matrix_id) LEFT JOIN s USING (matrix_id)
+"""

@@ -168,3 +168,95 @@ def median_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_median_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median pair distance inside every group (bounded rank error)."""
     return G.approx_median_distance(_canonical(spark, data_dir), _groups(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the simpler jobs return; the
+# tests run it over the same tables and compare.
+CANONICAL_PAIRS_SQL = """
+SELECT src, dst, min(dist) AS dist FROM pair_distances WHERE src < dst GROUP BY src, dst
+"""
+
+UPPER_TRIANGLE_SQL = "SELECT src, dst, dist FROM pair_distances WHERE src < dst"
+
+CLOSEST_PAIR_SQL = f"""
+SELECT src, dst, dist FROM ({CANONICAL_PAIRS_SQL}) ORDER BY dist, src, dst LIMIT 1
+"""
+
+FARTHEST_PAIRS_SQL = """
+SELECT row_number() OVER (ORDER BY dist DESC, src, dst) AS rank, src, dst, dist
+FROM (SELECT src, dst, max(dist) AS dist FROM pair_distances WHERE src < dst GROUP BY src, dst)
+ORDER BY dist DESC, src, dst LIMIT 10
+"""
+
+NEAREST_NEIGHBOUR_SQL = f"""
+WITH c AS ({CANONICAL_PAIRS_SQL}),
+b AS (SELECT src AS point_id, dst AS nb, dist FROM c UNION ALL SELECT dst, src, dist FROM c)
+SELECT point_id, arg_min(nb, (dist, nb)) AS neighbour_id, min(dist) AS dist FROM b GROUP BY point_id
+"""
+
+INIT_CLUSTERS_SQL = """
+SELECT DISTINCT point_id, point_id AS cluster_id FROM (
+  SELECT src AS point_id FROM pair_distances UNION ALL SELECT dst FROM pair_distances
+  UNION ALL SELECT point_id FROM point_groups)
+"""
+
+CROSS_CLUSTER_PAIRS_SQL = f"""
+SELECT c.src, c.dst, c.dist, a.group_id AS src_group, b.group_id AS dst_group
+FROM ({CANONICAL_PAIRS_SQL}) c
+LEFT JOIN point_groups a ON a.point_id = c.src LEFT JOIN point_groups b ON b.point_id = c.dst
+WHERE a.group_id IS NULL OR b.group_id IS NULL OR a.group_id <> b.group_id
+"""
+
+MERGE_CLUSTERS_SQL = """
+SELECT point_id, CASE WHEN group_id % 2 = 1 THEN group_id - 1 ELSE group_id END AS cluster_id FROM point_groups
+"""
+
+_RELABELLED_SQL = f"""
+SELECT least(coalesce(a.group_id, c.src), coalesce(b.group_id, c.dst)) AS cluster_a,
+       greatest(coalesce(a.group_id, c.src), coalesce(b.group_id, c.dst)) AS cluster_b, c.dist
+FROM ({CANONICAL_PAIRS_SQL}) c
+LEFT JOIN point_groups a ON a.point_id = c.src LEFT JOIN point_groups b ON b.point_id = c.dst
+WHERE coalesce(a.group_id, c.src) <> coalesce(b.group_id, c.dst)
+"""
+
+CONTRACT_DISTANCES_SQL = f"""
+SELECT cluster_a, cluster_b, min(dist) AS dist, count(*) AS pairs FROM ({_RELABELLED_SQL}) GROUP BY 1, 2
+"""
+
+CONTRACT_DISTANCES_MAX_SQL = f"""
+SELECT cluster_a, cluster_b, max(dist) AS dist, count(*) AS pairs FROM ({_RELABELLED_SQL}) GROUP BY 1, 2
+"""
+
+CONTRACT_DISTANCES_AVG_SQL = f"""
+SELECT cluster_a, cluster_b, sum(dist) AS sum_dist, count(*) AS pairs, sum(dist) / count(*) AS dist
+FROM ({_RELABELLED_SQL}) GROUP BY 1, 2
+"""
+
+_BETWEEN_GROUPS_SQL = f"""
+SELECT least(a.group_id, b.group_id) AS group_a, greatest(a.group_id, b.group_id) AS group_b, c.dist
+FROM ({CANONICAL_PAIRS_SQL}) c
+JOIN point_groups a ON a.point_id = c.src JOIN point_groups b ON b.point_id = c.dst
+WHERE a.group_id IS NOT NULL AND b.group_id IS NOT NULL AND a.group_id <> b.group_id
+"""
+
+CLUSTER_DISTANCE_MIN_SQL = f"SELECT group_a, group_b, min(dist) AS min_dist FROM ({_BETWEEN_GROUPS_SQL}) GROUP BY 1, 2"
+CLUSTER_DISTANCE_MAX_SQL = f"SELECT group_a, group_b, max(dist) AS max_dist FROM ({_BETWEEN_GROUPS_SQL}) GROUP BY 1, 2"
+CLUSTER_DISTANCE_AVG_SQL = f"""
+SELECT group_a, group_b, avg(dist) AS avg_dist, count(*) AS pairs FROM ({_BETWEEN_GROUPS_SQL}) GROUP BY 1, 2
+"""
+
+MEDIAN_DISTANCE_SQL = f"""
+SELECT a.group_id, count(*) AS pairs, median(c.dist) AS median_dist
+FROM ({CANONICAL_PAIRS_SQL}) c
+JOIN point_groups a ON a.point_id = c.src JOIN point_groups b ON b.point_id = c.dst
+WHERE a.group_id = b.group_id GROUP BY a.group_id
+"""
+
+FLAT_CLUSTERS_AT_HEIGHT_SQL = f"""
+WITH RECURSIVE c AS ({CANONICAL_PAIRS_SQL}),
+pts AS (SELECT src AS p FROM c UNION SELECT dst FROM c),
+e AS (SELECT src AS u, dst AS v FROM c WHERE dist <= 5.0 UNION ALL SELECT dst, src FROM c WHERE dist <= 5.0),
+reach(p, q) AS (SELECT p, p FROM pts UNION SELECT reach.p, e.v FROM reach JOIN e ON e.u = reach.q),
+lab AS (SELECT p AS point_id, min(q) AS cluster_id FROM reach GROUP BY p)
+SELECT point_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM lab
+"""

@@ -91,3 +91,37 @@ def cut_tree_assign(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 def cluster_sizes_at_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Size of every flat cluster when each valid tree is cut at k clusters."""
     return TR.cluster_sizes(_cut_assignment(spark, data_dir, k), ["tree_id"])
+
+
+# Reference SQL (DuckDB dialect) for validation and the cuts of saved trees.
+VALID_MERGES_SQL = """
+WITH l AS (SELECT DISTINCT tree_id, line FROM saved_dendrograms),
+p AS (SELECT tree_id, line,
+        CASE WHEN regexp_full_match(line, '[0-9]+,[0-9]+,[0-9]+') THEN TRY_CAST(split_part(line, ',', 1) AS BIGINT) END c,
+        CASE WHEN regexp_full_match(line, '[0-9]+,[0-9]+,[0-9]+') THEN TRY_CAST(split_part(line, ',', 2) AS BIGINT) END a,
+        CASE WHEN regexp_full_match(line, '[0-9]+,[0-9]+,[0-9]+') THEN TRY_CAST(split_part(line, ',', 3) AS BIGINT) END b
+      FROM l),
+t AS (SELECT tree_id, count(*) AS m, min(c) - 1 AS n, max(c) AS mx, count(DISTINCT c) AS ids,
+        sum(CASE WHEN c IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL AND a >= 1 AND b >= 1 AND a < c AND b < c
+            THEN 0 ELSE 1 END) AS bad FROM p GROUP BY 1),
+ch AS (SELECT tree_id, count(x) AS nc, count(DISTINCT x) AS dc FROM (SELECT tree_id, a AS x FROM p UNION ALL
+       SELECT tree_id, b FROM p) GROUP BY 1),
+v AS (SELECT t.*, (bad = 0 AND ids = m AND mx = n + m AND nc = dc) AS valid FROM t JOIN ch USING (tree_id))
+SELECT p.tree_id, v.n AS leaves, v.m AS merges, p.c AS cluster_id, least(p.a, p.b) AS left_id,
+       greatest(p.a, p.b) AS right_id FROM p JOIN v USING (tree_id) WHERE v.valid
+"""
+
+STOP_AT_K_CLUSTERS_SQL = f"""
+SELECT tree_id, cluster_id - leaves AS step, cluster_id, left_id, right_id FROM ({VALID_MERGES_SQL})
+WHERE cluster_id - leaves <= leaves - 3
+"""
+
+IS_CLUSTER_SQL = f"""
+WITH t AS (SELECT DISTINCT tree_id, leaves, merges FROM ({VALID_MERGES_SQL}))
+SELECT tree_id, i AS node_id, i > leaves AS is_cluster FROM t, range(1, leaves + merges + 1) r(i)
+"""
+
+WRITE_DENDROGRAM_SQL = f"""
+SELECT tree_id, cluster_id - leaves AS line_no, concat_ws(',', cluster_id, left_id, right_id) AS line
+FROM ({VALID_MERGES_SQL})
+"""
