@@ -1,9 +1,259 @@
-"""Placeholder; replaced below."""
+"""Structured Streaming jobs over arriving distance lines and clustering requests.
 
+Distance lines
+--------------
+Lines arrive in any order and any split into micro-batches. Each batch
 
-def _todo(spark, data_dir):
-    raise NotImplementedError
+1. drops lines already seen (stateful ``dropDuplicates`` on the line key, kept
+   in the stream's checkpoint);
+2. upserts its lines into a line store (Parquet, partitioned by matrix):
+   only the matrices the batch touched are rewritten, with dynamic partition
+   overwrite, deduplicated on the line key;
+3. recomputes every output only for the touched matrices from their full set
+   of stored lines, and overwrites those matrices' partitions. A touched
+   matrix always writes a marker row, so a matrix that became rejected has
+   its earlier rows replaced by nothing.
 
+Every step is a deterministic function of the stored lines, so replaying a
+micro-batch after a failure, or restarting the query from its checkpoint,
+ends in the same tables. The final tables equal the batch jobs over all
+lines, whatever the order of arrival.
 
-stream_read_distances = stream_load_distance_matrices = stream_request_status = _todo
-stream_compact_distance_files = stream_closest_pair_per_matrix = stream_single_link_clustering_per_matrix = _todo
+Requests
+--------
+The latest submission of each request is kept by a streaming aggregation
+(max of (submitted_at, ...) per request_id), so late and repeated rows are
+handled by Spark's state store. Each batch re-validates only the requests
+whose latest submission changed and rewrites their buckets of the status
+table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dendrospark.operators import pairs as P
+from dendrospark.operators.linkage import spanning_merges
+from dendrospark.plans.requests import run_requests
+from dendrospark.session import cut_lineage, work_dir
+from dendrospark.sources import distance_text as DT
+from dendrospark.sources.tables import read_table
+
+LINE_KEY = DT.LINE_KEY
+STATUS_BUCKETS = 16
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of table ``name`` in ``data_dir``."""
+    base = data_dir.rstrip("/")
+    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema).option("basePath", base)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A one-character class makes the path a pattern that matches exactly this table.
+    return reader.parquet(f"{base}/{name}.parque[t]")
+
+
+def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over Parquet files dropped into ``folder``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
+    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != key][:2] or [key]), F.lit(4))
+    (
+        df.repartition(key, spread)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .parquet(path)
+    )
+
+
+def upsert_lines(batch: DataFrame, store: str) -> DataFrame:
+    """Merge a batch of lines into the line store; returns the touched matrix ids."""
+    spark = batch.sparkSession
+    new = batch.select("matrix_id", "file_name", "line_no", "line").dropDuplicates(LINE_KEY)
+    touched = cut_lineage(new.select("matrix_id").distinct())
+    old = _read_or_none(spark, store)
+    merged = new
+    if old is not None:
+        merged = old.select(*new.columns).join(touched, "matrix_id", "left_semi").unionByName(new)
+    merged = cut_lineage(merged.dropDuplicates(LINE_KEY))
+    _overwrite_partitions(merged, store, "matrix_id")
+    return touched
+
+
+def _write_output(result: DataFrame, touched: DataFrame, path: str) -> None:
+    marked = result.withColumn("_present", F.lit(True)).unionByName(
+        touched.withColumn("_present", F.lit(False)), allowMissingColumns=True
+    )
+    _overwrite_partitions(cut_lineage(marked), path, "matrix_id")
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """Current content of a streamed output table, without the marker rows."""
+    df = spark.read.parquet(path)
+    return df.where("_present").drop("_present").withColumn("matrix_id", F.col("matrix_id").cast("bigint"))
+
+
+def run_line_stream(
+    lines: DataFrame,
+    root: str,
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    text_output: str | None = None,
+) -> None:
+    """Run a distance-line stream until the available input is consumed.
+
+    ``outputs`` maps an output name to a function from the stored lines of
+    the touched matrices to that output's rows (with ``matrix_id``); each is
+    kept at ``root/<name>``. ``text_output`` names a folder that holds one
+    compacted text file per matrix.
+    """
+    store = f"{root}/lines"
+
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        touched = upsert_lines(batch, store)
+        current = spark.read.parquet(store).join(touched, "matrix_id", "left_semi")
+        current = cut_lineage(current.withColumn("matrix_id", F.col("matrix_id").cast("bigint")))
+        for name, fn in outputs.items():
+            _write_output(fn(current), touched, f"{root}/{name}")
+        if text_output:
+            (
+                current.repartition("matrix_id")
+                .sortWithinPartitions("matrix_id", "file_name", "line_no")
+                .select("matrix_id", "line")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("lineSep", "\n")
+                .partitionBy("matrix_id")
+                .text(text_output)
+            )
+
+    query = (
+        lines.dropDuplicates(LINE_KEY)
+        .writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def _line_job(spark: SparkSession, data_dir: str, name: str, fn, root: str | None) -> DataFrame:
+    root = root or work_dir(spark, f"stream-{name}")
+    run_line_stream(table_stream(spark, data_dir, "distance_lines"), root, {name: fn})
+    return read_output(spark, f"{root}/{name}")
+
+
+def stream_read_distances(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Typed rows of accepted matrices, kept current as lines stream in.
+
+    Rejected matrices are reported in ``root/rejections`` as their malformed
+    lines arrive.
+    """
+    root = root or work_dir(spark, "stream-read")
+    run_line_stream(
+        table_stream(spark, data_dir, "distance_lines"), root,
+        {"rows": DT.read_distances, "rejections": DT.malformed_lines},
+    )
+    return read_output(spark, f"{root}/rows").select(*LINE_KEY, "src", "dst", "dist")
+
+
+def stream_load_distance_matrices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Canonical pairs per accepted matrix, upserted as lines stream in; rejected matrices are quarantined."""
+    root = root or work_dir(spark, "stream-load")
+    run_line_stream(
+        table_stream(spark, data_dir, "distance_lines"), root,
+        {"pairs": DT.load_distance_matrices, "quarantine": DT.quarantined_lines},
+    )
+    return read_output(spark, f"{root}/pairs").select("matrix_id", "src", "dst", "dist")
+
+
+def stream_compact_distance_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One compacted text file per matrix, kept current as part files arrive."""
+    root = root or work_dir(spark, "stream-compact")
+    text = f"{root}/compacted"
+    run_line_stream(table_stream(spark, data_dir, "distance_lines"), root, {}, text_output=text)
+    return spark.read.option("lineSep", "\n").text(text).select(
+        F.col("matrix_id").cast("bigint").alias("matrix_id"), F.col("value").alias("line")
+    )
+
+
+def stream_closest_pair_per_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Closest canonical pair of every accepted matrix, kept current."""
+
+    def closest(lines: DataFrame) -> DataFrame:
+        return P.closest_pair_per_group(DT.load_distance_matrices(lines), ["matrix_id"])
+
+    return _line_job(spark, data_dir, "closest", closest, root).select("matrix_id", "src", "dst", "dist")
+
+
+def stream_single_link_clustering_per_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Single-linkage tree of every accepted matrix, rebuilt when its pairs change."""
+
+    def trees(lines: DataFrame) -> DataFrame:
+        return spanning_merges(DT.load_distance_matrices(lines), ["matrix_id"])
+
+    out = _line_job(spark, data_dir, "trees", trees, root)
+    return out.select("matrix_id", "step", "cluster_id", "left_id", "right_id", "height", "size")
+
+
+def run_request_stream(requests: DataFrame, lines: DataFrame, root: str) -> None:
+    """Keep ``root/status`` current as request submissions stream in."""
+    latest = requests.groupBy("request_id").agg(
+        F.max(F.struct("submitted_at", "matrix_id", "method", "k", "num_partitions", "dest_path")).alias("r")
+    )
+    path = f"{root}/status"
+
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        changed = cut_lineage(batch.select("request_id", "r.*"))
+        _, status = run_requests(changed, lines)
+        status = status.drop("matrix_id", "dest_path").withColumn(
+            "bucket", F.pmod(F.xxhash64("request_id"), F.lit(STATUS_BUCKETS))
+        )
+        old = _read_or_none(spark, path)
+        if old is not None:
+            buckets = status.select("bucket").distinct()
+            kept = old.join(buckets, "bucket", "left_semi").join(changed.select("request_id"), "request_id", "left_anti")
+            status = kept.unionByName(status.select(*kept.columns))
+        status = cut_lineage(status)
+        status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+    query = (
+        latest.writeStream.outputMode("update").foreachBatch(per_batch)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def stream_request_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Status of every clustering request, kept current as submissions stream in."""
+    root = root or work_dir(spark, "stream-requests")
+    run_request_stream(table_stream(spark, data_dir, "cluster_requests"),
+                       read_table(spark, data_dir, "distance_lines"), root)
+    return spark.read.parquet(f"{root}/status").select(
+        "request_id", "submitted_at", "method", "k", "status", "reason", "merges"
+    )
