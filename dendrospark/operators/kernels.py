@@ -108,52 +108,51 @@ def _exact_scale(values: np.ndarray) -> tuple[list[int], int]:
     return [n << (shift - (d.bit_length() - 1)) for n, d in ratios], shift
 
 
-def greedy_linkage(
-    points: np.ndarray,
-    src: np.ndarray,
-    dst: np.ndarray,
-    dist: np.ndarray,
+def greedy_log(
+    sizes: np.ndarray,
+    i_idx: np.ndarray,
+    j_idx: np.ndarray,
+    values: np.ndarray,
     method: str,
-    id_base: int,
-) -> dict[str, np.ndarray]:
-    """Complete or average linkage over a full pair table of one group.
-
-    The cluster distance is the largest member pair distance (complete) or
-    the exact mean of member pair distances (average). At every step the pair
-    of clusters with the smallest (distance, smaller name, larger name) merges,
-    where a cluster's name is its smallest point id.
-
-    Implemented with the nearest-neighbour chain, which finds the same merges
-    for these reducible criteria; the merges are then numbered in the greedy
-    order, which for these criteria is ascending (distance, names) order.
-    Means are compared exactly (sums of the doubles as integers over a common
-    power of two), so ties are decided on exact values.
+) -> list[tuple]:
+    """Merges of complete or average linkage between weighted clusters 0..n-1.
+
+    Clusters are indexed in name order (index order equals name order) and
+    have ``sizes`` points. Every two clusters i, j need one entry: for
+    complete linkage the largest member pair distance, for average linkage
+    the sum of the member pair distances (the mean is that sum over
+    ``sizes[i] * sizes[j]``). At every step the pair with the smallest
+    (distance, smaller name, larger name) merges and keeps the smaller name.
+
+    Uses the nearest-neighbour chain, which finds the same merges for these
+    reducible criteria. Returns (height, lo, hi, merged size) in the greedy
+    order, which for these criteria is ascending (height, lo, hi). Means are
+    compared exactly: sums become integers over one power of two.
     """
     if method not in ("complete", "average"):
         raise ValueError(f"unknown method {method!r}")
-    pts = np.unique(points)
-    n = len(pts)
-    empty = {k: np.zeros(0, dtype=np.float64 if k == "height" else np.int64)
-             for k in ("step", "cluster_id", "left_id", "right_id", "height", "size")}
+    n = len(sizes)
     if n < 2:
-        return empty
-    i_idx = np.searchsorted(pts, src)
-    j_idx = np.searchsorted(pts, dst)
-    if len(src) != n * (n - 1) // 2:
-        raise ValueError("complete and average linkage need a distance for every two points")
+        return []
+    if len(values) != n * (n - 1) // 2:
+        raise ValueError("complete and average linkage need a distance for every two clusters")
     inf = np.inf
+    count = np.asarray(sizes, dtype=np.int64).copy()
     approx = np.full((n, n), inf)
-    approx[i_idx, j_idx] = dist
-    approx[j_idx, i_idx] = dist
-    if method == "average":
-        ints, shift = _exact_scale(dist)
+    if method == "complete":
+        approx[i_idx, j_idx] = values
+        approx[j_idx, i_idx] = values
+    else:
+        ints, shift = _exact_scale(values)
         scale = 1 << shift
         # Whole sums below 2**53 are exact in float64; otherwise use Python ints.
         fits = shift == 0 and sum(abs(v) for v in ints) < 2 ** 53
         exact = np.zeros((n, n), dtype=np.float64 if fits else object)
         exact[i_idx, j_idx] = ints
         exact[j_idx, i_idx] = ints
-    count = np.ones(n, dtype=np.int64)
+        means = np.asarray(values, dtype=np.float64) / (count[i_idx] * count[j_idx])
+        approx[i_idx, j_idx] = means
+        approx[j_idx, i_idx] = means
     active = np.ones(n, dtype=bool)
 
     def exact_value(a: int, b: int):
@@ -186,9 +185,10 @@ def greedy_linkage(
             chain.pop()
             chain.pop()
             lo, hi = (a, b) if a < b else (b, a)
-            log.append((exact_value(lo, hi), lo, hi))
+            height = exact_value(lo, hi)
             if method == "complete":
                 merged = np.maximum(approx[lo], approx[hi])
+                count[lo] += count[hi]
             else:
                 exact[lo] = exact[lo] + exact[hi]
                 exact[:, lo] = exact[lo]
@@ -198,6 +198,7 @@ def greedy_linkage(
                     merged = np.array([int(v) / (scale * int(c)) for v, c in zip(exact[lo], denom)])
                 else:
                     merged = exact[lo] / denom
+            log.append((height, lo, hi, int(count[lo])))
             merged[lo] = inf
             merged[~active] = inf
             merged[hi] = inf
@@ -209,18 +210,38 @@ def greedy_linkage(
             remaining -= 1
         else:
             chain.append(b)
-    log.sort()
-    node = pts.tolist()
-    size = [1] * n
+    log.sort(key=lambda e: (e[0], e[1], e[2]))
+    return log
+
+
+def greedy_linkage(
+    points: np.ndarray,
+    src: np.ndarray,
+    dst: np.ndarray,
+    dist: np.ndarray,
+    method: str,
+    id_base: int,
+) -> dict[str, np.ndarray]:
+    """Complete or average linkage merge table over a full pair table of one group.
+
+    Clusters are named by their smallest point id; see :func:`greedy_log`.
+    """
+    pts = np.unique(points)
+    n = len(pts)
     out = {k: [] for k in ("step", "cluster_id", "left_id", "right_id", "height", "size")}
-    for step, (h, lo, hi) in enumerate(log, start=1):
-        left, right = sorted((node[lo], node[hi]))
-        size[lo] += size[hi]
-        node[lo] = id_base + step
-        out["step"].append(step)
-        out["cluster_id"].append(id_base + step)
-        out["left_id"].append(left)
-        out["right_id"].append(right)
-        out["height"].append(float(h))
-        out["size"].append(size[lo])
+    if n >= 2:
+        if len(src) != n * (n - 1) // 2:
+            raise ValueError("complete and average linkage need a distance for every two points")
+        log = greedy_log(np.ones(n, dtype=np.int64), np.searchsorted(pts, src), np.searchsorted(pts, dst),
+                         np.asarray(dist, dtype=np.float64), method)
+        node = pts.tolist()
+        for step, (h, lo, hi, size) in enumerate(log, start=1):
+            left, right = sorted((node[lo], node[hi]))
+            node[lo] = id_base + step
+            out["step"].append(step)
+            out["cluster_id"].append(id_base + step)
+            out["left_id"].append(left)
+            out["right_id"].append(right)
+            out["height"].append(float(h))
+            out["size"].append(size)
     return {k: np.asarray(v, dtype=np.float64 if k == "height" else np.int64) for k, v in out.items()}

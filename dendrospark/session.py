@@ -23,9 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dendrospark") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dendrospark", driver_memory: str = "16g"
+) -> SparkSession:
     """A session with the settings the operators are tuned for."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -53,10 +55,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    Iterative operators call this once per round, so plans stay short and a
-    lost executor recomputes at most one round.
+    Iterative operators call this once per round. Reading the written table
+    starts a fresh plan (a file scan), so neither the lineage nor the logical
+    plan grows with the number of rounds, and a lost executor recomputes at
+    most one round. The table lives in the cluster's shared checkpoint folder.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/table-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
