@@ -1,0 +1,101 @@
+"""Merge trees on hand-checked matrices, through the Spark operators."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from dendrospark.operators.linkage import agglomerate, greedy_merges, resolve_method, spanning_merges
+
+from samples import NINE_EXPECTED, NINE_POINTS, SEVEN_EXPECTED, SEVEN_POINTS
+
+
+def _pairs(spark, rows):
+    return spark.createDataFrame(rows, "src long, dst long, dist double")
+
+
+def _tree(df):
+    return [(r.cluster_id, r.left_id, r.right_id, round(r.height, 6)) for r in df.orderBy("step").collect()]
+
+
+def _expected(rows):
+    return [(c, lo, hi, round(float(h), 6)) for c, lo, hi, h in rows]
+
+
+@pytest.mark.parametrize("method", ["single", "farthest", "complete", "average"])
+@pytest.mark.parametrize("rows,expected", [(NINE_POINTS, NINE_EXPECTED), (SEVEN_POINTS, SEVEN_EXPECTED)],
+                         ids=["nine", "seven"])
+def test_sample_trees(spark, method, rows, expected):
+    pairs = _pairs(spark, rows)
+    if method in ("single", "farthest"):
+        got = spanning_merges(pairs, descending=(method == "farthest"))
+    else:
+        got = greedy_merges(pairs, method)
+    assert _tree(got) == _expected(expected[method])
+
+
+def test_distributed_paths_match(spark):
+    pairs = _pairs(spark, NINE_POINTS)
+    assert _tree(spanning_merges(pairs, local_limit=3)) == _expected(NINE_EXPECTED["single"])
+    assert _tree(greedy_merges(pairs, "average", local_points=3)) == _expected(NINE_EXPECTED["average"])
+
+
+def test_stop_at_k_and_sizes(spark):
+    pairs = _pairs(spark, NINE_POINTS)
+    merges = agglomerate(pairs, "min", k=3).orderBy("step").collect()
+    assert len(merges) == 6
+    assert merges[-1].cluster_id == 15 and merges[-1].size == 7
+
+
+def test_edge_cases(spark):
+    one = _pairs(spark, [(1, 2, 5.0)])
+    assert _tree(spanning_merges(one)) == [(3, 1, 2, 5.0)]
+    middle = _pairs(spark, [(1, 2, 5.0), (1, 3, 1.0), (2, 3, 4.0)])
+    assert _tree(spanning_merges(middle)) == [(4, 1, 3, 1.0), (5, 2, 4, 4.0)]
+    assert _tree(greedy_merges(middle, "complete")) == [(4, 1, 3, 1.0), (5, 2, 4, 5.0)]
+    assert _tree(greedy_merges(middle, "average")) == [(4, 1, 3, 1.0), (5, 2, 4, 4.5)]
+    ties = _pairs(spark, [(i, j, 1.0) for i in range(1, 5) for j in range(i + 1, 5)])
+    for method in ("single", "complete", "average"):
+        got = spanning_merges(ties) if method == "single" else greedy_merges(ties, method)
+        assert [t[:3] for t in _tree(got)] == [(5, 1, 2), (6, 3, 5), (7, 4, 6)]
+    apart = _pairs(spark, [(1, 2, 1.0), (3, 4, 2.0)])
+    assert len(_tree(spanning_merges(apart))) == 2
+    with pytest.raises(Exception):
+        greedy_merges(apart, "complete").collect()
+
+
+def test_deep_chain(spark):
+    chain = _pairs(spark, [(i, i + 1, float(i)) for i in range(1, 300)])
+    rows = spanning_merges(chain).orderBy("step").collect()
+    assert len(rows) == 299 and rows[-1].cluster_id == 599 and rows[-1].size == 300
+    assert all(r.left_id == (r.cluster_id - 1 if r.step > 1 else 1) for r in rows[:1])
+
+
+def test_method_names():
+    assert resolve_method(" AVG ") == "average"
+    assert resolve_method("min") == "single"
+    with pytest.raises(ValueError, match="farthest"):
+        resolve_method("max")
+    with pytest.raises(ValueError):
+        resolve_method("ward")
+
+
+def test_points_widen_id_base(spark):
+    pairs = _pairs(spark, [(1, 2, 1.0)])
+    points = spark.createDataFrame([(1,), (2,), (10,)], "point_id long")
+    rows = spanning_merges(pairs, points=points).collect()
+    assert [(r.cluster_id, r.left_id, r.right_id) for r in rows] == [(11, 1, 2)]
+
+
+def test_embedding_heights(spark, sf001):
+    from dendrospark.plans import embeddings as emb
+
+    expected = {
+        emb.single_link_clustering_embeddings: (3543502, 6245, 7631),
+        emb.complete_link_clustering: (4030973, 6245, 11633),
+        emb.average_link_clustering: (3840159.235791, 6245, 9072.727773),
+        emb.farthest_first_clustering_embeddings: (5404738, 10317, 11633),
+    }
+    for job, (total, low, high) in expected.items():
+        got = job(spark, sf001).agg(F.sum("height"), F.min("height"), F.max("height"), F.count("*")).first()
+        assert got[3] == 499
+        assert got[0] == pytest.approx(total, rel=1e-9)
+        assert got[1] == pytest.approx(low) and got[2] == pytest.approx(high, rel=1e-9)
