@@ -88,6 +88,24 @@ def matrix_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def matrix_completeness(lines: DataFrame) -> DataFrame:
+    """Per matrix: malformed line count and, for accepted matrices, missing pairs."""
+    parsed = DT.parse_lines(lines)
+    verdicts = DT.matrix_verdicts(parsed)
+    accepted = verdicts.where(~F.col("rejected")).select("matrix_id")
+    canon = DT.canonical_matrix_pairs(parsed.join(accepted, "matrix_id", "left_semi"))
+    canon = cut_lineage(canon)
+    points = P.points_of(canon, ["matrix_id"]).groupBy("matrix_id").agg(F.count(F.lit(1)).alias("_p"))
+    pairs = canon.groupBy("matrix_id").agg(F.count(F.lit(1)).alias("_m"))
+    missing = points.join(pairs, "matrix_id").select(
+        "matrix_id", (F.col("_p") * (F.col("_p") - 1) / 2 - F.col("_m")).cast("bigint").alias("missing_pairs")
+    )
+    return verdicts.join(missing, "matrix_id", "left").select(
+        "matrix_id", "malformed",
+        F.when(~F.col("rejected"), F.coalesce("missing_pairs", F.lit(0))).alias("missing_pairs"),
+    )
+
+
 def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every distance matrix."""
     return matrix_profile(_lines(spark, data_dir))
