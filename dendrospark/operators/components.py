@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dendrospark.session import cut_lineage
 
@@ -51,15 +54,81 @@ def resolve_roots(parents: DataFrame, key_cols: Sequence[str], max_rounds: int =
     raise RuntimeError("pointer jumping did not settle; the parent table has a cycle")
 
 
-def connected_components(edges: DataFrame, key_cols: Sequence[str] = (), max_rounds: int = 200) -> DataFrame:
+def _forest_edges(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Per partition and group, drop edges that close a cycle (components are unchanged)."""
+    from dendrospark.operators.kernels import spanning_forest_mask
+
+    def keep(batches):
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        groups = pdf.groupby(keys, sort=False) if keys else [(None, pdf)]
+        for _, g in groups:
+            s, d = g["src"].to_numpy(np.int64), g["dst"].to_numpy(np.int64)
+            yield g[spanning_forest_mask(s, d, np.zeros(len(s)))]
+
+    return edges.mapInPandas(keep, edges.schema)
+
+
+def _label_small(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Union-find per group in one task; the label is the smallest id of the component."""
+    schema = T.StructType([edges.schema[k] for k in keys] + [
+        T.StructField("point_id", T.LongType(), False), T.StructField("component_id", T.LongType(), False)])
+
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
+        s, d = pdf["src"].to_numpy(np.int64), pdf["dst"].to_numpy(np.int64)
+        ids, inv = np.unique(np.concatenate([s, d]), return_inverse=True)
+        parent = list(range(len(ids)))
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        m = len(s)
+        for a, b in zip(inv[:m].tolist(), inv[m:].tolist()):
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        roots = np.array([find(i) for i in range(len(ids))], dtype=np.int64)
+        out = pd.DataFrame({"point_id": ids, "component_id": ids[roots]})
+        for k in reversed(keys):
+            out.insert(0, k, pdf[k].iloc[0])
+        return out[schema.names]
+
+    return edges.groupBy(*keys).applyInPandas(label, schema)
+
+
+def connected_components(
+    edges: DataFrame, key_cols: Sequence[str] = (), max_rounds: int = 200, local_limit: int = 4_000_000
+) -> DataFrame:
     """Label every endpoint with the smallest point id of its component.
 
-    Returns (keys, point_id, component_id). Each round hooks every current
-    label to the smallest label among its neighbours' labels (roots only hook
-    to smaller roots, so no cycles form) and then compresses the label forest
-    by pointer jumping.
+    Returns (keys, point_id, component_id). Every partition first keeps only
+    a spanning forest of its edges; groups whose remaining edges fit
+    ``local_limit`` are labelled in one task each. Larger groups run rounds
+    that hook every current label to the smallest label among its
+    neighbours' labels (roots only hook to smaller roots, so no cycles form)
+    and then compress the label forest by pointer jumping.
     """
     keys = list(key_cols)
+    synthetic = not keys
+    if synthetic:
+        edges = edges.withColumn("_cg", F.lit(0).cast("bigint"))
+        keys = ["_cg"]
+    forest = cut_lineage(_forest_edges(edges.select(*keys, "src", "dst"), keys))
+    sizes = forest.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    large = cut_lineage(sizes.where(F.col("_m") > local_limit).select(*keys))
+    result = _label_small(forest.join(large, keys, "left_anti"), keys)
+    if not large.isEmpty():
+        result = result.unionByName(_label_rounds(forest.join(large, keys, "left_semi"), keys, max_rounds))
+    return result.drop("_cg") if synthetic else result
+
+
+def _label_rounds(edges: DataFrame, keys: list[str], max_rounds: int) -> DataFrame:
+    """Distributed hook-and-jump rounds for groups too large for one task."""
     ends = edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(*keys, F.col("dst").alias("u"), F.col("src").alias("v"))
     )
