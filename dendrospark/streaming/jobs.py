@@ -45,6 +45,9 @@ from dendrospark.sources.tables import read_table
 
 LINE_KEY = DT.LINE_KEY
 STATUS_BUCKETS = 16
+# Rows per writer task when a matrix partition is rewritten: small matrices get one file,
+# a dominant matrix is spread over as many writers as its size needs.
+ROWS_PER_WRITER = 1_000_000
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,9 +77,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
-    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != key][:2] or [key]), F.lit(4))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    writers = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(ROWS_PER_WRITER)))
+    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != key][:2] or [key]), writers)
     (
-        df.repartition(key, spread)
+        df.join(counts, key).withColumn("_w", spread).drop("_rows")
+        .repartition(key, "_w").drop("_w")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
