@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dendrospark.llm import language_id, quality, toxicity
+from dendrospark.llm import language_id, near_duplicates, quality, toxicity
 from dendrospark.llm.learning import held_out
 
 
@@ -37,3 +37,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~out).select("doc_id", F.col("toxic").alias("label"))
     found = toxicity.score(documents, toxicity.train(documents, labels))
     return found.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to: 80 % of five-word shingles in common."""
+    return near_duplicates.groups(documents_of(spark, data_dir))

@@ -15,12 +15,14 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 def bounded_sample(labelled: DataFrame, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each class of (doc_id, label), chosen by a hash of the id.
 
-    Rows with a null label are left out. Classes with fewer rows are taken whole.
+    Rows with a null label are left out. Classes with fewer rows are taken whole. The result is
+    marked for broadcast: it holds ids and labels of ``per_class`` rows times the number of classes.
     """
     rows = labelled.where(F.col("label").isNotNull())
     sizes = rows.groupBy("label").agg(F.count("*").alias("class_rows"))
     unit = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(sizes, "label").where(unit * F.col("class_rows") < per_class).select("doc_id", "label")
+    chosen = rows.join(F.broadcast(sizes), "label").where(unit * F.col("class_rows") < per_class)
+    return F.broadcast(chosen.select("doc_id", "label"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
