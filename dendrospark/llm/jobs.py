@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dendrospark.llm import language_id, near_duplicates, quality, toxicity
+from dendrospark.llm import decontamination, language_id, near_duplicates, quality, sentencepiece_codec, toxicity
 from dendrospark.llm.learning import held_out
 
 
@@ -42,3 +44,27 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to: 80 % of five-word shingles in common."""
     return near_duplicates.groups(documents_of(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of every document lie in passages of benchmark items, and which items those are."""
+    phrases = decontamination.phrases_of(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    found = decontamination.find(documents_of(spark, data_dir), phrases)
+    names = F.array_join(F.array_sort(F.transform("item_ids", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as ids of a SentencePiece model, and whether they decode to exactly its text."""
+    vocabulary = sentencepiece_codec.load(default_model())
+    encoded = sentencepiece_codec.encode(documents_of(spark, data_dir).select("doc_id", "text"), vocabulary)
+    decoded = sentencepiece_codec.decode(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+
+
+def default_model() -> str:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

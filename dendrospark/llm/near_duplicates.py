@@ -10,6 +10,8 @@ shingle reject most other pairs, and the sets themselves decide the rest.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -158,14 +160,41 @@ def linked(pairs: DataFrame, documents: DataFrame, owners: DataFrame, width: int
     def run(batches):
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                sets = [s.view(np.int64) for s in shingle_sets(block, width)]
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(s.view(np.uint64)) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+                sets = shingle_sets(block, width)
+                columns = [[set_id(s) for s in sets], [fine_sketch(s) for s in sets], [s.view(np.int64) for s in sets]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "sketch", "shingles"])
 
-    sets = cut_lineage(texts.select("text").mapInArrow(run, "id long, shingles array<long>").dropDuplicates(["id"]))
-    left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+    types = [pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    sets = cut_lineage(texts.select("text").mapInArrow(run, "id long, sketch binary, shingles array<long>").dropDuplicates(["id"]))
+    close = cut_lineage(_beside(pairs, sets, "sketch").mapInArrow(lambda batches: _within_bound(batches, percent), "a long, b long"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - both
-    return cut_lineage(pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b"))
+    return cut_lineage(_beside(close, sets, "shingles").where(100 * both >= percent * union).select("a", "b"))
+
+
+def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"of_{side}")), side)
+    return pairs.select("a", "b", "of_a", "of_b")
+
+
+def fine_sketch(shingles: np.ndarray) -> bytes:
+    """The set's size and a parity bit sketch of two to four bits per shingle."""
+    bits = 64 << max(len(shingles) // 32, 1).bit_length()
+    flips = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
+    return len(shingles).to_bytes(8, "little") + np.packbits(flips.astype(np.uint8)).tobytes()
+
+
+def _within_bound(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches differ in no more bits than linked sets can; a longer sketch is folded to the other's length."""
+    for batch in batches:
+        kept = []
+        for left, right in zip(batch.column("of_a"), batch.column("of_b")):
+            x, y = (np.frombuffer(side.as_py(), np.uint64) for side in (left, right))
+            total, bits = int(x[0]) + int(y[0]), min(len(x), len(y)) - 1
+            x, y = (np.bitwise_xor.reduce(side[1:].reshape(-1, bits)) for side in (x, y))
+            kept.append(int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= (100 - percent) * total)
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
