@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dendrospark.llm import decontamination, language_id, near_duplicates, quality, sentencepiece_codec, toxicity
+from dendrospark.llm import decontamination, language_id, licences, near_duplicates, nearest_vectors, quality, sentencepiece_codec, shards, toxicity
 from dendrospark.llm.learning import held_out
 
 
@@ -68,3 +68,19 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_model() -> str:
     """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of at most 64 MB of text that every document goes to."""
+    return shards.assign(documents_of(spark, data_dir)).select("doc_id", "shard", "depth", "n_bytes", "shard_bytes")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, among all of them."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def licence_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that mentions licensing, with its licence family."""
+    return licences.find(documents_of(spark, data_dir), licences.train(spark))
