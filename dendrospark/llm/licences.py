@@ -67,7 +67,7 @@ def grams(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda pair: F.contains(pair, F.lit(" ")))))
 
 
-def train(spark: SparkSession, buckets: int = 1 << 14, variants: int = 12) -> LicenceModel:
+def train(spark: SparkSession, buckets: int = 1 << 12, variants: int = 11) -> LicenceModel:
     """Learn from variants of the notices and of the other sentences, each with some of its words left out."""
     families = [UNKNOWN, *NOTICES]
     known = [(families.index(family), text) for family, texts in NOTICES.items() for text in texts]
@@ -76,7 +76,7 @@ def train(spark: SparkSession, buckets: int = 1 << 14, variants: int = 12) -> Li
     stays = lambda word, place: (F.col("variant") == 0) | (F.pmod(F.xxhash64(word, place, "variant"), F.lit(8)) > 0)
     rows = rows.withColumn("grams", grams(F.array_join(F.filter(F.split("text", " "), stays), " "))).persist()
     terms = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="terms")
-    regression = LogisticRegression(featuresCol="terms", family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60)
+    regression = LogisticRegression(featuresCol="terms", family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=25)
     learned = rows.where("variant % 4 != 3")
     stages = PipelineModel([terms, regression.fit(terms.transform(learned))])
     chances = F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES)))
