@@ -33,8 +33,15 @@ def whole_number(c: Column) -> Column:
     ``12``, ``12.0`` and ``1.2E1`` all give 12, also above 2**53; a fractional
     value or one outside the BIGINT range gives NULL.
     """
-    dec = c.try_cast("decimal(38,18)")
-    return F.when(is_decimal(c) & (dec == F.floor(dec)), dec.try_cast("bigint"))
+    return F.when(is_decimal(c) & _is_whole(c), c.try_cast("decimal(38,18)").try_cast("bigint"))
+
+
+def _is_whole(c: Column) -> Column:
+    """Whether a decimal text has no fraction, judged by its digits: a cast would round a very small one away."""
+    fraction = F.length(F.regexp_replace(F.regexp_extract(c, r"\.([0-9]*)", 1), "0+$", ""))
+    zeros = F.length(F.regexp_extract(c, r"^[+-]?[0-9]*?(0*)(\.|[eE]|$)", 1))
+    exponent = F.coalesce(F.regexp_extract(c, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    return c.rlike(r"^[+-]?[0.]+([eE]|$)") | F.when(fraction > 0, exponent >= fraction).otherwise(exponent >= -zeros)
 
 
 def finite_double(c: Column) -> Column:

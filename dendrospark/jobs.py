@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dendrospark.operators.linkage import resolve_method
+from dendrospark.operators.merging import resolve_method
 from dendrospark.plans.distance_files import clustering_lines, compact_lines
 from dendrospark.plans.requests import run_requests
 from dendrospark.sources.dendrogram_text import dendrogram_lines, write_lines_per_key

@@ -1 +1 @@
-"""DataFrame operators: pairs, groupings, vectors, spanning forests, linkage and trees."""
+"""DataFrame operators: pairs, groupings, vectors, spanning forests, merging and trees."""

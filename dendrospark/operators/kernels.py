@@ -61,7 +61,7 @@ def kruskal_merges(
     id_base: int,
     descending: bool = False,
 ) -> dict[str, np.ndarray]:
-    """Merge table of single linkage (or farthest-first) over one edge list.
+    """Merge table of single-link merging (or farthest-first) over one edge list.
 
     Returns step, cluster_id, left_id, right_id, height, size and the merging
     edge (src, dst). Step s gets cluster id ``id_base + s``; the children are
@@ -115,11 +115,11 @@ def greedy_log(
     values: np.ndarray,
     method: str,
 ) -> list[tuple]:
-    """Merges of complete or average linkage between weighted clusters 0..n-1.
+    """Merges of complete or average-link merging between weighted clusters 0..n-1.
 
     Clusters are indexed in name order (index order equals name order) and
     have ``sizes`` points. Every two clusters i, j need one entry: for
-    complete linkage the largest member pair distance, for average linkage
+    complete-link merging the largest member pair distance, for average-link merging
     the sum of the member pair distances (the mean is that sum over
     ``sizes[i] * sizes[j]``). At every step the pair with the smallest
     (distance, smaller name, larger name) merges and keeps the smaller name.
@@ -135,7 +135,7 @@ def greedy_log(
     if n < 2:
         return []
     if len(values) != n * (n - 1) // 2:
-        raise ValueError("complete and average linkage need a distance for every two clusters")
+        raise ValueError("complete and average-link merging need a distance for every two clusters")
     inf = np.inf
     count = np.asarray(sizes, dtype=np.int64).copy()
     approx = np.full((n, n), inf)
@@ -214,7 +214,7 @@ def greedy_log(
     return log
 
 
-def greedy_linkage(
+def greedy_merging(
     points: np.ndarray,
     src: np.ndarray,
     dst: np.ndarray,
@@ -222,7 +222,7 @@ def greedy_linkage(
     method: str,
     id_base: int,
 ) -> dict[str, np.ndarray]:
-    """Complete or average linkage merge table over a full pair table of one group.
+    """Complete or average-link merging merge table over a full pair table of one group.
 
     Clusters are named by their smallest point id; see :func:`greedy_log`.
     """
@@ -231,7 +231,7 @@ def greedy_linkage(
     out = {k: [] for k in ("step", "cluster_id", "left_id", "right_id", "height", "size")}
     if n >= 2:
         if len(src) != n * (n - 1) // 2:
-            raise ValueError("complete and average linkage need a distance for every two points")
+            raise ValueError("complete and average-link merging need a distance for every two points")
         log = greedy_log(np.ones(n, dtype=np.int64), np.searchsorted(pts, src), np.searchsorted(pts, dst),
                          np.asarray(dist, dtype=np.float64), method)
         node = pts.tolist()

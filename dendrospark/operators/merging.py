@@ -8,7 +8,7 @@ Result contract (shared by every method):
   for a singleton, else the cluster id that formed it);
 * ``height`` is the merging distance and ``size`` the points in the new cluster.
 
-Single linkage and farthest-first take pairs in (dist, src, dst) order, or
+Single-link merging and farthest-first take pairs in (dist, src, dst) order, or
 (-dist, src, dst), and merge whenever a pair joins two clusters: Kruskal's
 algorithm. The merges are the spanning forest's edges, so the plan is
 
@@ -21,7 +21,7 @@ algorithm. The merges are the spanning forest's edges, so the plan is
    cheapest outgoing pair with a min-of-struct aggregate, clusters merge by
    pointer jumping) until only the forest is left, then go through step 2.
 
-Complete and average linkage merge by the (distance, smaller name, larger
+Complete and average-link merging merge by the (distance, smaller name, larger
 name) order, a cluster's name being its smallest point id. Groups within
 ``local_points`` points run in one task each (nearest-neighbour chain, exact
 means). Larger groups run mutual-nearest-neighbour rounds as DataFrame joins
@@ -197,7 +197,7 @@ def spanning_merges(
     id_base: DataFrame | None = None,
     local_limit: int = 4_000_000,
 ) -> DataFrame:
-    """Single-linkage (or farthest-first) merges of canonical pairs, per group.
+    """Single-link (or farthest-first) merges of canonical pairs, per group.
 
     ``pairs`` has the group columns, ``src < dst`` and ``dist``, one row per
     pair. ``points`` (group columns and ``point_id``) only widens
@@ -268,7 +268,7 @@ def greedy_merges(
     group_cols: Sequence[str] = (),
     local_points: int = 3_000,
 ) -> DataFrame:
-    """Complete or average linkage merges of full canonical pair tables, per group.
+    """Complete or average-link merging merges of full canonical pair tables, per group.
 
     Every two points of a group must have a pair. Groups of at most
     ``local_points`` points are solved in one task each; larger groups are
@@ -276,7 +276,7 @@ def greedy_merges(
     """
     method = resolve_method(method)
     if method not in GREEDY_METHODS:
-        raise ValueError(f"greedy_merges handles complete and average linkage, not {method!r}")
+        raise ValueError(f"greedy_merges handles complete and average-link merging, not {method!r}")
     pairs, keys, synthetic = _with_group_key(pairs, group_cols)
     pts = pairs.select(*keys, F.explode(F.array("src", "dst")).alias("p")).groupBy(*keys).agg(
         F.countDistinct("p").alias("_n"), F.max("p").alias("id_base"), F.count(F.lit(1)).alias("_e")
@@ -284,7 +284,7 @@ def greedy_merges(
     pts = cut_lineage(pts)
     incomplete = pts.where(F.col("_e") / 2 != F.col("_n") * (F.col("_n") - 1) / 2)
     if not incomplete.isEmpty():
-        raise ValueError("complete and average linkage need a distance for every two points of a group")
+        raise ValueError("complete and average-link merging need a distance for every two points of a group")
     large = pts.where(F.col("_n") > local_points).select(*keys)
     small_pairs = pairs.join(large, keys, "left_anti").join(pts.select(*keys, "id_base"), keys)
     schema = T.StructType(_group_fields(pairs, keys) + MERGE_FIELDS)
@@ -292,7 +292,7 @@ def greedy_merges(
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         src = pdf["src"].to_numpy(np.int64)
         dst = pdf["dst"].to_numpy(np.int64)
-        r = kernels.greedy_linkage(
+        r = kernels.greedy_merging(
             np.concatenate([src, dst]), src, dst, pdf["dist"].to_numpy(np.float64), method, int(pdf["id_base"].iloc[0])
         )
         out = pd.DataFrame({c: r[c] for c in MERGE_COLS})
@@ -318,7 +318,7 @@ def agglomerate(
     group_cols: Sequence[str] = (),
     points: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge tree of canonical pairs with the given linkage, stopped at ``k`` clusters.
+    """Merge tree of canonical pairs with the given merging, stopped at ``k`` clusters.
 
     Keeps the merges with step at most n - k, where n counts the points of the
     group (the pairs' ends, plus ``points`` when given).

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
+from dendrospark.session import cut_lineage
 from pyspark.sql.window import Window
 
 
@@ -61,7 +63,8 @@ def running_total(
                 carried[g] = int(v)
             yield pdf
 
-    summed = tagged.mapInPandas(accumulate, out_schema)
+    # Written once: both reads below must see the same partitions.
+    summed = cut_lineage(tagged.mapInPandas(accumulate, out_schema))
     totals = summed.groupBy(*keys, "_part").agg(F.max("_local").alias("_tot"))
     w = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).drop("_tot")

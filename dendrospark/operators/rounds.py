@@ -1,6 +1,6 @@
-"""Complete and average linkage for groups too large for one task.
+"""Complete and average-link merging for groups too large for one task.
 
-Mutual-nearest-neighbour rounds (reducible linkages merge all mutually
+Mutual-nearest-neighbour rounds (reducible-link mergings merge all mutually
 nearest cluster pairs at once and still find the greedy merges):
 
 1. every cluster finds its nearest other cluster by (distance, name), a

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dendrospark.operators import vectors as V
-from dendrospark.operators.linkage import spanning_merges
+from dendrospark.operators.merging import spanning_merges
 from dendrospark.sources.tables import read_table
 
 

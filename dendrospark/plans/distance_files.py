@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dendrospark.operators import pairs as P
-from dendrospark.operators.linkage import greedy_merges, spanning_merges
+from dendrospark.operators.merging import greedy_merges, spanning_merges
 from dendrospark.session import cut_lineage, work_dir
 from dendrospark.sources import distance_text as DT
 from dendrospark.sources.dendrogram_text import dendrogram_lines as render_lines
@@ -143,7 +143,7 @@ def complete_matrices(lines: DataFrame) -> DataFrame:
 
 
 def per_matrix_merges(lines: DataFrame, method: str) -> DataFrame:
-    """Merge tree of every accepted matrix with the given linkage."""
+    """Merge tree of every accepted matrix with the given merging."""
     if method == "single":
         return spanning_merges(accepted_pairs(lines), ["matrix_id"])
     if method == "farthest":
@@ -152,7 +152,7 @@ def per_matrix_merges(lines: DataFrame, method: str) -> DataFrame:
 
 
 def single_link_clustering_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-linkage tree of every accepted matrix."""
+    """Single-link tree of every accepted matrix."""
     return per_matrix_merges(_lines(spark, data_dir), "single")
 
 
@@ -162,12 +162,12 @@ def farthest_first_clustering_per_matrix(spark: SparkSession, data_dir: str) ->
 
 
 def complete_link_clustering_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete-linkage tree of every accepted matrix with no missing pair."""
+    """Complete-link tree of every accepted matrix with no missing pair."""
     return per_matrix_merges(_lines(spark, data_dir), "complete")
 
 
 def average_link_clustering_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average-linkage tree of every accepted matrix with no missing pair."""
+    """Average-link tree of every accepted matrix with no missing pair."""
     return per_matrix_merges(_lines(spark, data_dir), "average")
 
 
@@ -189,7 +189,7 @@ def clustering_lines(lines: DataFrame, method: str = "single", k: int = 1) -> Da
     merges = per_matrix_merges(lines, method)
     if k > 1:
         pairs = accepted_pairs(lines, largest=(method == "farthest"))
-        from dendrospark.operators.linkage import stop_at_k
+        from dendrospark.operators.merging import stop_at_k
 
         merges = stop_at_k(merges, pairs, ["matrix_id"], k)
     return render_lines(merges, ["matrix_id", "step"]).select(
@@ -198,7 +198,7 @@ def clustering_lines(lines: DataFrame, method: str = "single", k: int = 1) -> Da
 
 
 def cluster_distance_files(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """The clustering job with its defaults (single linkage, k = 1) over every folder.
+    """The clustering job with its defaults (single-link merging, k = 1) over every folder.
 
     Writes one dendrogram file per matrix and returns the lines.
     """

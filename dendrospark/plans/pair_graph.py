@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dendrospark.operators import groups as G
 from dendrospark.operators import pairs as P
 from dendrospark.operators.components import connected_components as components_of
-from dendrospark.operators.linkage import spanning_forest_edges, spanning_merges, stop_at_k
+from dendrospark.operators.merging import spanning_forest_edges, spanning_merges, stop_at_k
 from dendrospark.sources.dendrogram_text import dendrogram_lines as render_lines
 from dendrospark.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def init_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-linkage merge tree of the whole graph."""
+    """Single-link merge tree of the whole graph."""
     return spanning_merges(_canonical(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ def farthest_first_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that cause a single-linkage merge."""
+    """The pairs that cause a single-link merge."""
     return spanning_forest_edges(_canonical(spark, data_dir))
 
 
@@ -82,7 +82,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_clusters_at_height(spark: SparkSession, data_dir: str, h: float = 5.0) -> DataFrame:
-    """Flat clusters of the single-linkage tree cut at height ``h``."""
+    """Flat clusters of the single-link tree cut at height ``h``."""
     canon = _canonical(spark, data_dir)
     points = P.points_of(canon)
     labels = components_of(canon.where(F.col("dist") <= h))
@@ -94,7 +94,7 @@ def flat_clusters_at_height(spark: SparkSession, data_dir: str, h: float = 5.0)
 
 
 def dendrogram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single-linkage merges as ``cluster_id,left_id,right_id`` text lines."""
+    """The single-link merges as ``cluster_id,left_id,right_id`` text lines."""
     merges = spanning_merges(_canonical(spark, data_dir))
     return render_lines(merges.select("step", "cluster_id", "left_id", "right_id"), ["step"]).select(
         F.col("step").alias("line_no"), "line"
@@ -102,13 +102,13 @@ def dendrogram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_link_clustering_at_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """Single-linkage merges stopped when k clusters remain."""
+    """Single-link merges stopped when k clusters remain."""
     canon = _canonical(spark, data_dir)
     return stop_at_k(spanning_merges(canon), canon, [], k)
 
 
 def single_link_clustering_with_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-linkage tree where the groups table adds points without pairs."""
+    """Single-link tree where the groups table adds points without pairs."""
     points = _groups(spark, data_dir).select("point_id")
     return spanning_merges(_canonical(spark, data_dir), points=points)
 

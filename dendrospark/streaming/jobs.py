@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dendrospark.operators import pairs as P
-from dendrospark.operators.linkage import spanning_merges
+from dendrospark.operators.merging import spanning_merges
 from dendrospark.plans.requests import run_requests
 from dendrospark.session import cut_lineage, work_dir
 from dendrospark.sources import distance_text as DT
@@ -213,7 +213,7 @@ def stream_closest_pair_per_matrix(spark: SparkSession, data_dir: str, root: str
 
 
 def stream_single_link_clustering_per_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Single-linkage tree of every accepted matrix, rebuilt when its pairs change."""
+    """Single-link tree of every accepted matrix, rebuilt when its pairs change."""
 
     def trees(lines: DataFrame) -> DataFrame:
         return spanning_merges(DT.load_distance_matrices(lines), ["matrix_id"])

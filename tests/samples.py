@@ -1,7 +1,7 @@
 """Small distance matrices with hand-checked dendrograms.
 
 NINE_POINTS is a nine-point matrix with many tied distances (100 appears 16
-times); SEVEN_POINTS is a seven-point matrix without ties on the single-linkage
+times); SEVEN_POINTS is a seven-point matrix without ties on the single-link
 path. Both list the upper triangle as (src, dst, dist).
 """
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from dendrospark.operators.linkage import greedy_merges, spanning_merges
+from dendrospark.operators.merging import greedy_merges, spanning_merges
 
 from brute import brute_merges
 

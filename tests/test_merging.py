@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dendrospark.operators.linkage import agglomerate, greedy_merges, resolve_method, spanning_merges
+from dendrospark.operators.merging import agglomerate, greedy_merges, resolve_method, spanning_merges
 
 from samples import NINE_EXPECTED, NINE_POINTS, SEVEN_EXPECTED, SEVEN_POINTS
 

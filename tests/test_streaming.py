@@ -5,7 +5,7 @@ import tempfile
 
 import pandas as pd
 
-from dendrospark.operators.linkage import spanning_merges
+from dendrospark.operators.merging import spanning_merges
 from dendrospark.sources import distance_text as DT
 from dendrospark.streaming import jobs as S
 
