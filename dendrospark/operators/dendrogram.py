@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +43,18 @@ def _solve_schema(keys_fields: list[T.StructField]) -> T.StructType:
 
 def _solve_small(edges: DataFrame, verts: DataFrame, keys: list[str]) -> DataFrame:
     """Union-find over each small instance; children are the nodes the clusters stand for."""
-    rows = edges.select(*keys, "inst", "src", "dst", "rank", F.lit(None).cast("boolean").alias("is_edge"),
-                        F.lit(None).cast("bigint").alias("ref"), F.lit(None).cast("bigint").alias("w")).unionByName(
-        verts.select(*keys, "inst", F.col("v").alias("src"), F.lit(None).cast("bigint").alias("dst"),
-                     F.lit(None).cast("bigint").alias("rank"), "is_edge", "ref", "w")
+    # No column holds NULL: whole numbers with gaps would reach pandas as floats and lose digits.
+    none = F.lit(0).cast("bigint")
+    rows = edges.select(*keys, "inst", "src", "dst", "rank", F.lit(False).alias("is_vertex"),
+                        F.lit(False).alias("is_edge"), none.alias("ref"), none.alias("w")).unionByName(
+        verts.select(*keys, "inst", F.col("v").alias("src"), none.alias("dst"), none.alias("rank"),
+                     F.lit(True).alias("is_vertex"), "is_edge", "ref", "w")
     )
     schema = _solve_schema([edges.schema[k] for k in keys])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        vx = pdf[pdf["rank"].isna()]
-        ex = pdf[pdf["rank"].notna()].sort_values("rank")
+        vx = pdf[pdf["is_vertex"]]
+        ex = pdf[~pdf["is_vertex"]].sort_values("rank")
         info = {int(v): (bool(e), int(r), int(w)) for v, e, r, w in
                 zip(vx["src"], vx["is_edge"], vx["ref"], vx["w"])}
         parent: dict[int, int] = {}
@@ -72,7 +73,7 @@ def _solve_small(edges: DataFrame, verts: DataFrame, keys: list[str]) -> DataFra
             return x
 
         out = {"rank": [], "a_edge": [], "a_ref": [], "b_edge": [], "b_ref": [], "size": []}
-        for s, d, r in zip(ex["src"].astype(np.int64), ex["dst"].astype(np.int64), ex["rank"].astype(np.int64)):
+        for s, d, r in zip(ex["src"], ex["dst"], ex["rank"]):
             ra, rb = find(int(s)), find(int(d))
             (ae, ar), (be, br) = node[ra], node[rb]
             size = weight[ra] + weight[rb]

@@ -11,6 +11,7 @@ for "closest first" and the negated distance for "farthest first".
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -108,12 +109,22 @@ def _exact_scale(values: np.ndarray) -> tuple[list[int], int]:
     return [n << (shift - (d.bit_length() - 1)) for n, d in ratios], shift
 
 
+def _shortest(ints: Sequence[int], shift: int) -> tuple[list[int], int]:
+    """The same numbers over the smallest power of two that keeps them whole."""
+    used = 0
+    for v in ints:
+        used |= abs(v)
+    spare = min(shift, (used & -used).bit_length() - 1) if used else shift
+    return [v >> spare for v in ints], shift - spare
+
+
 def greedy_log(
     sizes: np.ndarray,
     i_idx: np.ndarray,
     j_idx: np.ndarray,
-    values: np.ndarray,
+    values: Sequence[float] | Sequence[int],
     method: str,
+    shift: int | None = None,
 ) -> list[tuple]:
     """Merges of complete or average-link merging between weighted clusters 0..n-1.
 
@@ -121,7 +132,8 @@ def greedy_log(
     have ``sizes`` points. Every two clusters i, j need one entry: for
     complete-link merging the largest member pair distance, for average-link merging
     the sum of the member pair distances (the mean is that sum over
-    ``sizes[i] * sizes[j]``). At every step the pair with the smallest
+    ``sizes[i] * sizes[j]``), as a double or, with ``shift``, as a whole number
+    of ``2**-shift``. At every step the pair with the smallest
     (distance, smaller name, larger name) merges and keeps the smaller name.
 
     Uses the nearest-neighbour chain, which finds the same merges for these
@@ -143,14 +155,14 @@ def greedy_log(
         approx[i_idx, j_idx] = values
         approx[j_idx, i_idx] = values
     else:
-        ints, shift = _exact_scale(values)
+        ints, shift = _exact_scale(values) if shift is None else _shortest(values, shift)
         scale = 1 << shift
         # Whole sums below 2**53 are exact in float64; otherwise use Python ints.
         fits = shift == 0 and sum(abs(v) for v in ints) < 2 ** 53
         exact = np.zeros((n, n), dtype=np.float64 if fits else object)
         exact[i_idx, j_idx] = ints
         exact[j_idx, i_idx] = ints
-        means = np.asarray(values, dtype=np.float64) / (count[i_idx] * count[j_idx])
+        means = np.array([v / scale for v in ints]) / (count[i_idx] * count[j_idx])
         approx[i_idx, j_idx] = means
         approx[j_idx, i_idx] = means
     active = np.ones(n, dtype=bool)

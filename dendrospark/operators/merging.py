@@ -184,6 +184,8 @@ def boruvka_forest(edges: DataFrame, group_cols: Sequence[str], descending: bool
         ).select(*keys, "v", F.coalesce("_r", "c").alias("c"))
         labels = cut_lineage(labels)
         cur = cut_lineage(e.select(*keys, "src", "dst", "dist", "_k"))
+    else:
+        raise RuntimeError("the spanning forest did not settle")
     if picked_all is None:
         return edges.limit(0).select(*keys, "src", "dst", "dist")
     return cut_lineage(picked_all)

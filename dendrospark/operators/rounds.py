@@ -8,7 +8,7 @@ nearest cluster pairs at once and still find the greedy merges):
 2. a self-join keeps the mutual pairs, which are logged;
 3. the pair table is contracted: both ends relabelled to the surviving
    (smaller) name, self pairs dropped, and the rows of one cluster pair
-   combined with ``max`` (complete) or ``sum`` of distance sums (average).
+   combined with ``max`` (complete) or exact sums (average).
 
 Each round is checkpointed. Once a group has at most ``local_points``
 clusters, its contracted table (a proven size bound of local_points squared
@@ -20,30 +20,61 @@ distributed rank; children are found by joins on the surviving names.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from dendrospark.operators import kernels
+from dendrospark.operators.exact_means import ExactDigits
 from dendrospark.operators.ranking import rank_within_groups
 from dendrospark.session import cut_lineage
 
-LOG_COLS = ["lo", "hi", "height", "size"]
+@dataclass(frozen=True)
+class Measure:
+    """How cluster distances are stored, combined and ordered.
 
+    Complete-link distances are doubles and combine by ``max``. Average-link distances are exact sums in
+    digit columns; the exact mean orders them, so the trees do not depend on rounding or shuffle order.
+    """
+
+    digits: ExactDigits | None
+
+    @property
+    def columns(self) -> list[str]:
+        return self.digits.columns if self.digits else ["v"]
+
+    def stored(self, dist: str) -> list[Column]:
+        return self.digits.split(dist) if self.digits else [F.col(dist).alias("v")]
+
+    def combined(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
+        if self.digits is None:
+            return pairs.groupBy(*keys).agg(F.max("v").alias("v"))
+        return pairs.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.columns]).select(*keys, *self.digits.carried())
 
-def _contract(pairs: DataFrame, renames: DataFrame, keys: list[str], method: str) -> DataFrame:
+    def order(self, n: Column) -> Column:
+        return self.digits.mean(n) if self.digits else F.col("v")
+
+    def height(self) -> Column:
+        """The distance as a double, from a merge's ``order``."""
+        if self.digits is None:
+            return F.col("order")
+        nearest = self.digits.nearest_double
+        return F.pandas_udf(lambda orders: orders.map(nearest).astype("float64"), "double")("order")
+
+
+def _contract(pairs: DataFrame, renames: DataFrame, keys: list[str], measure: Measure) -> DataFrame:
     ren = renames.select(*keys, F.col("hi").alias("_old"), F.col("lo").alias("_new"))
     a = pairs.join(ren.withColumnRenamed("_old", "a"), [*keys, "a"], "left").withColumn(
         "a", F.coalesce("_new", "a")).drop("_new")
     b = a.join(ren.withColumnRenamed("_old", "b"), [*keys, "b"], "left").withColumn(
         "b", F.coalesce("_new", "b")).drop("_new")
-    b = b.where(F.col("a") != F.col("b"))
-    agg = F.max("v") if method == "complete" else F.sum("v")
-    return b.groupBy(*keys, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(agg.alias("v"))
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return measure.combined(b.where(F.col("a") != F.col("b")).select(*keys, *ends, *measure.columns), [*keys, "a", "b"])
 
 
 def mutual_nearest_merges(
@@ -52,33 +83,37 @@ def mutual_nearest_merges(
     method: str,
     bases: DataFrame,
     local_points: int = 3_000,
-    max_rounds: int = 100_000,
 ) -> DataFrame:
     """Merge table (keys + step, cluster_id, left_id, right_id, height, size) of every group.
 
     ``pairs`` holds every two points of each group once (src < dst, dist);
-    ``bases`` gives each group's ``id_base``.
+    ``bases`` gives each group's ``id_base``. Every round merges at least the closest two clusters of
+    each group, so the rounds end.
     """
     keys = list(keys)
-    d = cut_lineage(pairs.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), F.col("dist").alias("v")))
     c = cut_lineage(
-        d.select(*keys, F.explode(F.array("a", "b")).alias("name")).distinct().withColumn("size", F.lit(1).cast("bigint"))
+        pairs.select(*keys, F.explode(F.array("src", "dst")).alias("name")).distinct()
+        .withColumn("size", F.lit(1).cast("bigint"))
     )
+    largest = c.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    measure = Measure(ExactDigits.of(pairs, "dist", largest) if method == "average" else None)
+    d = cut_lineage(pairs.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), *measure.stored("dist")))
     logs = []
-    for _ in range(max_rounds):
-        counts = c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        big = cut_lineage(counts.where(F.col("_n") > local_points).select(*keys))
+    while True:
+        counts = cut_lineage(c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+        small = counts.where(F.col("_n") <= local_points).select(*keys)
+        if not small.isEmpty():
+            logs.append(_finish_locally(d.join(small, keys, "left_semi"), c.join(small, keys, "left_semi"), keys, measure))
+        big = counts.where(F.col("_n") > local_points).select(*keys)
         if big.isEmpty():
             break
-        dd = d.join(big, keys, "left_semi")
-        sizes = c.join(big, keys, "left_semi")
-        with_sizes = dd.join(sizes.select(*keys, F.col("name").alias("a"), F.col("size").alias("sa")), [*keys, "a"]).join(
-            sizes.select(*keys, F.col("name").alias("b"), F.col("size").alias("sb")), [*keys, "b"]
-        )
-        h = F.col("v") if method == "complete" else F.col("v") / (F.col("sa") * F.col("sb"))
-        both = with_sizes.select(*keys, F.col("a").alias("c"), F.col("b").alias("x"), h.alias("h"),
+        d, c = d.join(big, keys, "left_semi"), c.join(big, keys, "left_semi")
+        with_sizes = d.join(c.select(*keys, F.col("name").alias("a"), F.col("size").alias("sa")), [*keys, "a"]).join(
+            c.select(*keys, F.col("name").alias("b"), F.col("size").alias("sb")), [*keys, "b"]
+        ).withColumn("h", measure.order(F.col("sa") * F.col("sb")))
+        both = with_sizes.select(*keys, F.col("a").alias("c"), F.col("b").alias("x"), "h",
                                  F.col("sa").alias("sc"), F.col("sb").alias("sx")).unionByName(
-            with_sizes.select(*keys, F.col("b").alias("c"), F.col("a").alias("x"), h.alias("h"),
+            with_sizes.select(*keys, F.col("b").alias("c"), F.col("a").alias("x"), "h",
                               F.col("sb").alias("sc"), F.col("sa").alias("sx"))
         )
         nn = both.groupBy(*keys, "c").agg(F.min(F.struct("h", "x", "sc", "sx")).alias("n")).select(
@@ -87,46 +122,50 @@ def mutual_nearest_merges(
         nn = cut_lineage(nn)
         back = nn.select(*keys, F.col("c").alias("x"), F.col("x").alias("c"))
         merges = nn.join(back, [*keys, "c", "x"]).where(F.col("c") < F.col("x")).select(
-            *keys, F.col("c").alias("lo"), F.col("x").alias("hi"), F.col("h").alias("height"),
+            *keys, F.col("c").alias("lo"), F.col("x").alias("hi"), F.col("h").alias("order"),
             (F.col("sc") + F.col("sx")).alias("size"),
         )
         merges = cut_lineage(merges)
         logs.append(merges)
-        d = cut_lineage(_contract(d, merges, keys, method))
+        d = cut_lineage(_contract(d, merges, keys, measure))
         ren = merges.select(*keys, F.col("hi").alias("name"), F.col("lo").alias("_new"))
         c = cut_lineage(
             c.join(ren, [*keys, "name"], "left").groupBy(*keys, F.coalesce("_new", "name").alias("name")).agg(
                 F.sum("size").alias("size")
             )
         )
-    logs.append(_finish_locally(d, c, keys, method))
     log = logs[0]
     for part in logs[1:]:
         log = log.unionByName(part)
-    return number_merges(cut_lineage(log), keys, bases)
+    return number_merges(cut_lineage(log.withColumn("height", measure.height())), keys, bases)
 
 
-def _finish_locally(d: DataFrame, c: DataFrame, keys: list[str], method: str) -> DataFrame:
+def _finish_locally(d: DataFrame, c: DataFrame, keys: list[str], measure: Measure) -> DataFrame:
     """Greedy merges of each group's remaining clusters, one task per group."""
     clusters = c.select(*keys, F.col("name").alias("a"), F.col("size").alias("sa"))
-    data = d.join(clusters, [*keys, "a"], "right")
+    # A cluster without pairs of its own is written as a pair with itself: ids with gaps would become floats.
+    data = d.join(clusters, [*keys, "a"], "right").withColumn("b", F.coalesce("b", "a"))
+    order = T.DoubleType() if measure.digits is None else T.ArrayType(T.LongType(), False)
     schema = T.StructType([c.schema[k] for k in keys] + [
         T.StructField("lo", T.LongType(), False), T.StructField("hi", T.LongType(), False),
-        T.StructField("height", T.DoubleType(), False), T.StructField("size", T.LongType(), False),
+        T.StructField("order", order, False), T.StructField("size", T.LongType(), False),
     ])
+    digits, columns = measure.digits, measure.columns
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = np.unique(np.concatenate([pdf["a"].to_numpy(np.int64), pdf["b"].dropna().to_numpy(np.int64)]))
-        size_of = dict(zip(pdf["a"].to_numpy(np.int64).tolist(), pdf["sa"].to_numpy(np.int64).tolist()))
-        sizes = np.array([size_of[n] for n in names.tolist()], dtype=np.int64)
-        rows = pdf.dropna(subset=["b"])
-        log = kernels.greedy_log(
-            sizes, np.searchsorted(names, rows["a"].to_numpy(np.int64)),
-            np.searchsorted(names, rows["b"].to_numpy(np.int64)), rows["v"].to_numpy(np.float64), method,
-        )
+        names, first = np.unique(pdf["a"].to_numpy(), return_index=True)
+        rows = pdf[pdf["a"] != pdf["b"]]
+        ends = np.searchsorted(names, rows["a"].to_numpy()), np.searchsorted(names, rows["b"].to_numpy())
+        sizes = pdf["sa"].to_numpy()[first]
+        if digits is None:
+            log = kernels.greedy_log(sizes, *ends, rows["v"].to_numpy(np.float64), "complete")
+        else:
+            sums = [digits.number(row) for row in rows[columns].itertuples(index=False)]
+            log = kernels.greedy_log(sizes, *ends, sums, "average", -digits.low)
         out = pd.DataFrame({
             "lo": [int(names[e[1]]) for e in log], "hi": [int(names[e[2]]) for e in log],
-            "height": [float(e[0]) for e in log], "size": [e[3] for e in log],
+            "order": [float(e[0]) if digits is None else digits.mean_digits(e[0]) for e in log],
+            "size": [e[3] for e in log],
         })
         for k in reversed(keys):
             out.insert(0, k, pdf[k].iloc[0])
@@ -138,11 +177,11 @@ def _finish_locally(d: DataFrame, c: DataFrame, keys: list[str], method: str) ->
 def number_merges(log: DataFrame, keys: list[str], bases: DataFrame) -> DataFrame:
     """Turn a merge log (lo, hi names) into the numbered merge table.
 
-    Step = rank by (height, lo, hi) in the group; the left child is the
+    Step = rank by (exact height, lo, hi) in the group; the left child is the
     previous merge that kept name ``lo`` (or the point ``lo``), the right
     child the last merge that kept name ``hi`` (or the point ``hi``).
     """
-    ranked = rank_within_groups(log, keys, ["height", "lo", "hi"], "step").join(bases, keys)
+    ranked = rank_within_groups(log, keys, ["order", "lo", "hi"], "step").join(bases, keys)
     ranked = cut_lineage(ranked.withColumn("cluster_id", F.col("id_base") + F.col("step")))
     w = Window.partitionBy(*keys, "lo").orderBy("step")
     with_left = ranked.withColumn("_prev", F.lag("cluster_id").over(w))

@@ -56,3 +56,24 @@ def test_grouped_and_distributed(spark):
     got_avg = greedy_merges(pairs, "average", ["g"], local_points=4)
     for g in (1, 2):
         assert _got(got_avg.where(f"g = {g}")) == want_avg
+
+
+@pytest.mark.parametrize("method", ["single", "farthest", "complete", "average"])
+def test_large_groups_give_the_same_trees(spark, method):
+    """Tied decimal distances and ids that no double holds: tiny in-task limits change nothing."""
+    want, rows = {}, []
+    for g in range(12):
+        ids, found = _matrix(40 + g, 8, [0.1, 0.2, 0.3, 0.7, 1e-3, 1234.1])
+        found = [(2**60 + s, 2**60 + d, w) for s, d, w in found]
+        want[g] = [(c, lo, hi, h, n) for c, lo, hi, h, n in brute_merges([2**60 + i for i in ids], found, method)]
+        rows += [(g, *r) for r in found]
+    pairs = spark.createDataFrame(rows, "g long, src long, dst long, dist double")
+    for limit in (3, 4_000):
+        if method in ("single", "farthest"):
+            merges = spanning_merges(pairs, ["g"], descending=(method == "farthest"), local_limit=limit)
+        else:
+            merges = greedy_merges(pairs, method, ["g"], local_points=limit)
+        got = {g: [] for g in want}
+        for r in merges.orderBy("g", "step").collect():
+            got[r.g].append((r.cluster_id, r.left_id, r.right_id, r.height, r.size))
+        assert got == want
