@@ -8,15 +8,13 @@ run-requests     validate and run a table of clustering requests, one dendrogram
 from __future__ import annotations
 
 import argparse
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dendrospark.operators.merging import resolve_method
 from dendrospark.plans.distance_files import clustering_lines, compact_lines
-from dendrospark.plans.requests import run_requests
-from dendrospark.sources.dendrogram_text import dendrogram_lines, write_lines_per_key
+from dendrospark.plans.requests import publish_requests
+from dendrospark.sources.dendrogram_text import write_lines_per_key
 from dendrospark.sources.distance_text import lines_from_text
 
 
@@ -40,46 +38,6 @@ def compact_folders(spark: SparkSession, source: str, dest: str) -> None:
     compact_lines(lines_from_text(spark, source), dest)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def publish_requests(spark: SparkSession, requests: DataFrame, lines: DataFrame, out_root: str) -> DataFrame:
-    """Run every valid request and write its dendrogram as one file under ``out_root/<dest_path>``.
-
-    Requests whose folder already holds a ``_SUCCESS`` marker are skipped, so
-    a rerun after a stop finishes the rest and writes nothing twice. The
-    status table is written to ``out_root/_status``. Returns the status.
-    """
-    root = out_root.rstrip("/")
-    merges, status = run_requests(requests, lines)
-    status.drop("bucket").write.mode("overwrite").parquet(f"{root}/_status")
-    done = status.where(F.col("status") == "done").select("request_id", "dest_path").collect()
-    pending = []
-    for row in done:
-        fs, target, _ = _fs(spark, f"{root}/{row.dest_path.strip('/')}/_SUCCESS")
-        if not fs.exists(target):
-            pending.append((row.request_id, row.dest_path))
-    if not pending:
-        return status
-    todo = spark.createDataFrame(pending, "request_id long, dest_path string")
-    text = dendrogram_lines(merges.join(todo.select("request_id"), "request_id"), ["request_id"])
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    write_lines_per_key(text, "request_id", "cluster_id", staging)
-    for request_id, dest_path in pending:
-        fs, src, jvm = _fs(spark, f"{staging}/request_id={request_id}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{root}/{dest_path.strip('/')}")
-        fs.mkdirs(target.getParent())
-        if fs.exists(src):
-            fs.rename(src, target)
-        else:
-            fs.mkdirs(target)
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{root}/{dest_path.strip('/')}/_SUCCESS")).close()
-    return status
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dendrospark")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -102,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "compact":
         compact_folders(spark, args.source, args.dest)
     else:
-        publish_requests(spark, spark.read.parquet(args.requests), spark.read.parquet(args.lines), args.out)
+        publish_requests(spark.read.parquet(args.requests), spark.read.parquet(args.lines), args.out)
 
 
 if __name__ == "__main__":

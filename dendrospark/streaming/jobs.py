@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from dendrospark.operators import pairs as P
 from dendrospark.operators.merging import spanning_merges
-from dendrospark.plans.requests import run_requests
+from dendrospark.plans.requests import request_status
 from dendrospark.session import cut_lineage, work_dir
 from dendrospark.sources import distance_text as DT
 from dendrospark.sources.tables import read_table
@@ -234,8 +234,7 @@ def run_request_stream(requests: DataFrame, lines: DataFrame, root: str) -> None
             return
         spark = batch.sparkSession
         changed = cut_lineage(batch.select("request_id", "r.*"))
-        _, status = run_requests(changed, lines)
-        status = status.drop("matrix_id", "dest_path").withColumn(
+        status = request_status(changed, lines).drop("matrix_id", "dest_path").withColumn(
             "bucket", F.pmod(F.xxhash64("request_id"), F.lit(STATUS_BUCKETS))
         )
         old = _read_or_none(spark, path)

@@ -3,10 +3,10 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from dendrospark import jobs
-from dendrospark.sources.tables import read_table
+from dendrospark.plans import requests as req
 
 from samples import NINE_POINTS, SEVEN_POINTS
 
@@ -36,16 +36,74 @@ def test_cluster_folders_round_trip(spark):
     assert spark.read.text(compacted).count() == 2 * (len(NINE_POINTS) + len(SEVEN_POINTS)) + 2
 
 
-def test_publish_requests_rerun(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="requests-")
-    requests = read_table(spark, sf0001, "cluster_requests")
-    lines = read_table(spark, sf0001, "distance_lines")
-    status = jobs.publish_requests(spark, requests, lines, out)
-    done = status.where(F.col("status") == "done").collect()
-    files = sorted(os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs
-                   if not f.startswith(".") and "_staging" not in d and "_status" not in d)
-    jobs.publish_requests(spark, requests, lines, out)
-    again = sorted(os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs
-                   if not f.startswith(".") and "_staging" not in d and "_status" not in d)
-    assert files == again
-    assert sum(1 for f in files if f.endswith("_SUCCESS")) == len(done)
+LINES = [(1, f"{s},{d},{w}") for s, d, w in SEVEN_POINTS] + [(2, "1,2,x"), (3, "1,2,5"), (3, "2,3,4")]
+
+
+def _requests(spark, rows):
+    return spark.createDataFrame(
+        [(i, m, method, k, 8, f"out/run-{i}/", at) for i, m, method, k, at in rows],
+        "request_id long, matrix_id long, method string, k long, num_partitions long, dest_path string, submitted_at long",
+    )
+
+
+def _lines(spark):
+    return spark.createDataFrame([(m, "part-0", i, text) for i, (m, text) in enumerate(LINES)],
+                                 "matrix_id long, file_name string, line_no long, line string")
+
+
+def test_request_status_reasons(spark):
+    sent = [(1, 1, " MIN ", None, 1), (2, 1, "ward", 1, 1), (3, 1, "max", 1, 1), (4, 1, "avg", 0, 1), (5, 9, None, 1, 1),
+            (6, 2, "single", 1, 1), (7, 3, "complete", 1, 1), (8, 3, "farthest", 2, 1), (9, 1, "complete", 50, 1),
+            (10, 1, "max", 1, 1), (10, 1, "average", 3, 2)]
+    got = {r.request_id: (r.status, r.reason, r.method, r.k, r.merges)
+           for r in req.request_status(_requests(spark, sent), _lines(spark)).collect()}
+    assert got == {
+        1: ("done", None, "single", 1, 6), 2: ("rejected", "unknown_method", None, 1, None),
+        3: ("rejected", "ambiguous_method", None, 1, None), 4: ("rejected", "bad_k", "average", 0, None),
+        5: ("rejected", "no_matrix", "single", 1, None), 6: ("rejected", "malformed_matrix", "single", 1, None),
+        7: ("rejected", "incomplete_matrix", "complete", 1, None), 8: ("done", None, "farthest", 2, 1),
+        9: ("done", None, "complete", 50, 0), 10: ("done", None, "average", 3, 4),
+    }
+
+
+def _trees(root):
+    found = {}
+    for folder, _, names in os.walk(os.path.join(root, "out")):
+        for name in names:
+            if not name.startswith("."):
+                with open(os.path.join(folder, name)) as f:
+                    found[name] = f.read().splitlines()
+    return found
+
+
+def test_publishing_survives_stops_and_resubmissions(spark, monkeypatch):
+    root, lines = tempfile.mkdtemp(prefix="requests-"), _lines(spark)
+    first = _requests(spark, [(1, 1, "min", 1, 1), (2, 1, "avg", 50, 1), (3, 2, "min", 1, 1)])
+
+    put, calls = req.files.put_file, []
+
+    def stop_after_one(*args):
+        put(*args)
+        calls.append(args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(req.files, "put_file", stop_after_one)
+    with pytest.raises(RuntimeError, match="stopped"):
+        req.publish_requests(first, lines, root)
+    monkeypatch.setattr(req.files, "put_file", put)
+    merges = req.publish_requests(first, lines, root)
+    assert merges.count() == 6 and {r.request_id for r in merges.collect()} == {1}
+    trees = _trees(root)
+    assert set(trees) == {"dendrogram-1.txt", "dendrogram-2.txt"}
+    assert trees["dendrogram-1.txt"][0] == "8,1,2" and len(trees["dendrogram-1.txt"]) == 6
+    assert trees["dendrogram-2.txt"] == []
+
+    build = req.request_merges
+    monkeypatch.setattr(req, "request_merges", None)  # A clean rerun clusters nothing.
+    assert req.publish_requests(first, lines, root).count() == 6 and _trees(root) == trees
+    monkeypatch.setattr(req, "request_merges", build)
+
+    again = _requests(spark, [(1, 1, "min", 1, 1), (1, 1, "min", 4, 2), (2, 1, "avg", 50, 1)])
+    assert req.publish_requests(again, lines, root).count() == 3
+    assert _trees(root) == {"dendrogram-1.txt": trees["dendrogram-1.txt"][:3], "dendrogram-2.txt": []}
+    assert spark.read.parquet(f"{root}/_status").count() == 2
