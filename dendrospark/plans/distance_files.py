@@ -111,12 +111,20 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_profile(_lines(spark, data_dir))
 
 
-def compact_lines(lines: DataFrame, dest: str) -> None:
-    """Write each matrix's distinct lines, unparsed and unchanged, as one text file."""
-    distinct = DT.distinct_lines(lines).select("matrix_id", "line")
-    distinct.repartition("matrix_id").write.mode("overwrite").option("lineSep", "\n").partitionBy(
-        "matrix_id"
-    ).text(dest)
+def compact_lines(lines: DataFrame, dest: str, files: int = 1, only_given: bool = False) -> None:
+    """Write each matrix's distinct lines, unparsed and unchanged, as ``files`` text files.
+
+    The files of one matrix are written side by side. ``only_given`` leaves other matrices in ``dest``
+    as they are; otherwise ``dest`` is replaced.
+    """
+    part = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(files))
+    distinct = DT.distinct_lines(lines).select("matrix_id", "line", part.alias("_part"))
+    spread = distinct.repartition("matrix_id", "_part") if files > 1 else distinct.repartition("matrix_id")
+    (
+        spread.drop("_part").write.mode("overwrite").option("lineSep", "\n")
+        .option("partitionOverwriteMode", "dynamic" if only_given else "static")
+        .partitionBy("matrix_id").text(dest)
+    )
 
 
 def compact_distance_files(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:

@@ -1,53 +1,35 @@
 """Structured Streaming jobs over arriving distance lines and clustering requests.
 
-Distance lines
---------------
-Lines arrive in any order and any split into micro-batches. Each batch
-
-1. drops lines already seen (stateful ``dropDuplicates`` on the line key, kept
-   in the stream's checkpoint);
-2. upserts its lines into a line store (Parquet, partitioned by matrix):
-   only the matrices the batch touched are rewritten, with dynamic partition
-   overwrite, deduplicated on the line key;
-3. recomputes every output only for the touched matrices from their full set
-   of stored lines, and overwrites those matrices' partitions. A touched
-   matrix always writes a marker row, so a matrix that became rejected has
-   its earlier rows replaced by nothing.
-
-Every step is a deterministic function of the stored lines, so replaying a
-micro-batch after a failure, or restarting the query from its checkpoint,
-ends in the same tables. The final tables equal the batch jobs over all
-lines, whatever the order of arrival.
-
-Requests
---------
-The latest submission of each request is kept by a streaming aggregation
-(max of (submitted_at, ...) per request_id), so late and repeated rows are
-handled by Spark's state store. Each batch re-validates only the requests
-whose latest submission changed and rewrites their buckets of the status
-table.
+Lines arrive in any order and any split into micro-batches. Every batch appends to the job's tables, each
+in its own folder ``<table>/batch=<id>``; no batch touches what another wrote. A batch replayed after a stop
+writes its own folders again and reads earlier batches only, so it ends in the same tables.
+
+What a batch writes grows with the batch, not with the matrices that it touches: typed rows, the smallest
+distance of its pairs, the closest pair so far, or a new spanning forest made from the old one and the new
+pairs. Reading a table removes lines that came twice, keeps the newest version of what was replaced, and
+leaves out matrices with a malformed line, however late it came. The final tables equal the batch jobs.
+
+Of a request, the latest submission counts: a streaming aggregation keeps it, and a batch appends the new
+status of the requests that it changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dendrospark.operators import pairs as P
-from dendrospark.operators.merging import spanning_merges
-from dendrospark.plans.requests import request_status
+from dendrospark.operators.merging import spanning_forest_edges, spanning_merges
+from dendrospark.plans.distance_files import compact_lines
+from dendrospark.plans.requests import latest_requests, request_status
 from dendrospark.session import cut_lineage, work_dir
 from dendrospark.sources import distance_text as DT
+from dendrospark.sources import files
 from dendrospark.sources.tables import read_table
 
 LINE_KEY = DT.LINE_KEY
-STATUS_BUCKETS = 16
-# Rows per writer task when a matrix partition is rewritten: small matrices get one file,
-# a dominant matrix is spread over as many writers as its size needs.
-ROWS_PER_WRITER = 1_000_000
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,93 +51,34 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    writers = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(ROWS_PER_WRITER)))
-    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != key][:2] or [key]), writers)
-    (
-        df.join(counts, key).withColumn("_w", spread).drop("_rows")
-        .repartition(key, "_w").drop("_w")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
+def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Write what a batch adds to table ``name``; a replay of the batch writes it again."""
+    df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
 
 
-def upsert_lines(batch: DataFrame, store: str) -> DataFrame:
-    """Merge a batch of lines into the line store; returns the touched matrix ids."""
-    spark = batch.sparkSession
-    new = batch.select("matrix_id", "file_name", "line_no", "line").dropDuplicates(LINE_KEY)
-    touched = cut_lineage(new.select("matrix_id").distinct())
-    old = _read_or_none(spark, store)
-    merged = new
-    if old is not None:
-        merged = old.select(*new.columns).join(touched, "matrix_id", "left_semi").unionByName(new)
-    merged = cut_lineage(merged.dropDuplicates(LINE_KEY))
-    _overwrite_partitions(merged, store, "matrix_id")
-    return touched
+def read_batches(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame | None:
+    """Table ``name`` with its ``batch`` column, from finished batches (before one of them); None without any."""
+    done = [path.rsplit("/", 1)[0] for path in files.matches(spark, f"{root}/{name}/batch=*/_SUCCESS")]
+    done = [path for path in done if before is None or int(path.rsplit("=", 1)[1]) < before]
+    return spark.read.option("basePath", f"{root}/{name}").parquet(*done) if done else None
 
 
-def _write_output(result: DataFrame, touched: DataFrame, path: str) -> None:
-    marked = result.withColumn("_present", F.lit(True)).unionByName(
-        touched.withColumn("_present", F.lit(False)), allowMissingColumns=True
-    )
-    _overwrite_partitions(cut_lineage(marked), path, "matrix_id")
-
+def newest(table: DataFrame, key: str) -> DataFrame:
+    """Of every ``key``, the rows that the last batch with any wrote."""
+    last = table.groupBy(key).agg(F.max("batch").alias("batch"))
+    return table.join(last, [key, "batch"], "left_semi").drop("batch")
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Current content of a streamed output table, without the marker rows."""
-    df = spark.read.parquet(path)
-    return df.where("_present").drop("_present").withColumn("matrix_id", F.col("matrix_id").cast("bigint"))
 
+def accepted(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` without the matrices that any batch rejected."""
+    rejected = read_batches(spark, root, "rejections").select("matrix_id").distinct()
+    return read_batches(spark, root, name).join(rejected, "matrix_id", "left_anti")
 
-def run_line_stream(
-    lines: DataFrame,
-    root: str,
-    outputs: dict[str, Callable[[DataFrame], DataFrame]],
-    text_output: str | None = None,
-) -> None:
-    """Run a distance-line stream until the available input is consumed.
-
-    ``outputs`` maps an output name to a function from the stored lines of
-    the touched matrices to that output's rows (with ``matrix_id``); each is
-    kept at ``root/<name>``. ``text_output`` names a folder that holds one
-    compacted text file per matrix.
-    """
-    store = f"{root}/lines"
-
-    def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        touched = upsert_lines(batch, store)
-        current = spark.read.parquet(store).join(touched, "matrix_id", "left_semi")
-        current = cut_lineage(current.withColumn("matrix_id", F.col("matrix_id").cast("bigint")))
-        for name, fn in outputs.items():
-            _write_output(fn(current), touched, f"{root}/{name}")
-        if text_output:
-            (
-                current.repartition("matrix_id")
-                .sortWithinPartitions("matrix_id", "file_name", "line_no")
-                .select("matrix_id", "line")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .option("lineSep", "\n")
-                .partitionBy("matrix_id")
-                .text(text_output)
-            )
 
+def run_stream(stream: DataFrame, root: str, update: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Give every micro-batch to ``update`` until the available input is consumed."""
     query = (
-        lines.dropDuplicates(LINE_KEY)
-        .writeStream.foreachBatch(per_batch)
+        stream.writeStream.outputMode(mode).foreachBatch(update)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -163,102 +86,127 @@ def run_line_stream(
     query.awaitTermination()
 
 
-def _line_job(spark: SparkSession, data_dir: str, name: str, fn, root: str | None) -> DataFrame:
-    root = root or work_dir(spark, f"stream-{name}")
-    run_line_stream(table_stream(spark, data_dir, "distance_lines"), root, {name: fn})
-    return read_output(spark, f"{root}/{name}")
+def _parsed(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The well-formed lines of a batch; the malformed ones go to the table of rejections."""
+    parsed = cut_lineage(DT.parse_lines(batch))
+    append_batch(parsed.where("malformed").select(*LINE_KEY, "line"), root, "rejections", batch_id)
+    return parsed.where("not malformed")
 
 
-def stream_read_distances(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Typed rows of accepted matrices, kept current as lines stream in.
+def keep_rows(lines: DataFrame, root: str) -> DataFrame:
+    """Typed rows of accepted matrices; ``root/rejections`` names malformed lines as they arrive."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = _parsed(batch, root, batch_id)
+        append_batch(rows.select(*LINE_KEY, "src", "dst", "dist"), root, "rows", batch_id)
+
+    run_stream(lines, root, update)
+    return accepted(lines.sparkSession, root, "rows").drop("batch").dropDuplicates(LINE_KEY)
+
+
+def keep_pairs(lines: DataFrame, root: str) -> DataFrame:
+    """Canonical pairs of accepted matrices, with the smallest distance seen."""
 
-    Rejected matrices are reported in ``root/rejections`` as their malformed
-    lines arrive.
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_batch(DT.canonical_matrix_pairs(_parsed(batch, root, batch_id)), root, "pairs", batch_id)
+
+    run_stream(lines, root, update)
+    return DT.canonical_matrix_pairs(accepted(lines.sparkSession, root, "pairs"))
+
+
+def _with_earlier(pairs: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """A batch's canonical pairs and the pairs kept earlier for the same matrices, smallest distance first."""
+    old = read_batches(pairs.sparkSession, root, name, before=batch_id)
+    if old is not None:
+        touched = pairs.select("matrix_id").distinct()
+        pairs = pairs.unionByName(newest(old, "matrix_id").join(touched, "matrix_id", "left_semi").select(*pairs.columns))
+    return cut_lineage(DT.canonical_matrix_pairs(pairs))
+
+
+def keep_closest(lines: DataFrame, root: str) -> DataFrame:
+    """Closest canonical pair of every accepted matrix: the earlier one or one of the batch."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        pairs = cut_lineage(DT.canonical_matrix_pairs(_parsed(batch, root, batch_id)))
+        closest = P.closest_pair_per_group(_with_earlier(pairs, root, "closest", batch_id), ["matrix_id"])
+        append_batch(closest, root, "closest", batch_id)
+
+    run_stream(lines, root, update)
+    return newest(accepted(lines.sparkSession, root, "closest"), "matrix_id").select("matrix_id", "src", "dst", "dist")
+
+
+def keep_trees(lines: DataFrame, root: str) -> DataFrame:
+    """Single-link trees of accepted matrices, made anew from the old spanning forest and the new pairs.
+
+    A pair that an earlier forest left out closes a cycle of closer pairs, and it does so for ever.
     """
-    root = root or work_dir(spark, "stream-read")
-    run_line_stream(
-        table_stream(spark, data_dir, "distance_lines"), root,
-        {"rows": DT.read_distances, "rejections": DT.malformed_lines},
-    )
-    return read_output(spark, f"{root}/rows").select(*LINE_KEY, "src", "dst", "dist")
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        pairs = cut_lineage(DT.canonical_matrix_pairs(_parsed(batch, root, batch_id)))
+        forest = spanning_forest_edges(_with_earlier(pairs, root, "forest", batch_id), ["matrix_id"])
+        append_batch(forest, root, "forest", batch_id)
+        written = lines.sparkSession.read.parquet(f"{root}/forest/batch={batch_id}")
+        append_batch(spanning_merges(written, ["matrix_id"]), root, "trees", batch_id)
 
-def stream_load_distance_matrices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Canonical pairs per accepted matrix, upserted as lines stream in; rejected matrices are quarantined."""
-    root = root or work_dir(spark, "stream-load")
-    run_line_stream(
-        table_stream(spark, data_dir, "distance_lines"), root,
-        {"pairs": DT.load_distance_matrices, "quarantine": DT.quarantined_lines},
+    run_stream(lines, root, update)
+    return newest(accepted(lines.sparkSession, root, "trees"), "matrix_id").select(
+        "matrix_id", "step", "cluster_id", "left_id", "right_id", "height", "size"
     )
-    return read_output(spark, f"{root}/pairs").select("matrix_id", "src", "dst", "dist")
 
 
-def stream_compact_distance_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """One compacted text file per matrix, kept current as part files arrive."""
-    root = root or work_dir(spark, "stream-compact")
-    text = f"{root}/compacted"
-    run_line_stream(table_stream(spark, data_dir, "distance_lines"), root, {}, text_output=text)
-    return spark.read.option("lineSep", "\n").text(text).select(
+def keep_text(lines: DataFrame, root: str) -> DataFrame:
+    """One compacted text file per matrix in ``root/compacted``, written anew from all its lines when some arrive."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        append_batch(batch.select(*LINE_KEY, "line"), root, "lines", batch_id)
+        touched = spark.read.parquet(f"{root}/lines/batch={batch_id}").select("matrix_id").distinct()
+        current = read_batches(spark, root, "lines", before=batch_id + 1).join(touched, "matrix_id", "left_semi")
+        compact_lines(current, f"{root}/compacted", only_given=True)
+
+    run_stream(lines, root, update)
+    return lines.sparkSession.read.option("lineSep", "\n").text(f"{root}/compacted").select(
         F.col("matrix_id").cast("bigint").alias("matrix_id"), F.col("value").alias("line")
     )
 
 
-def stream_closest_pair_per_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Closest canonical pair of every accepted matrix, kept current."""
+def keep_request_status(requests: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Status of every request by its latest submission, however late it arrived."""
 
-    def closest(lines: DataFrame) -> DataFrame:
-        return P.closest_pair_per_group(DT.load_distance_matrices(lines), ["matrix_id"])
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_batch(request_status(cut_lineage(batch), lines), root, "status", batch_id)
 
-    return _line_job(spark, data_dir, "closest", closest, root).select("matrix_id", "src", "dst", "dist")
+    run_stream(latest_requests(requests), root, update, mode="update")
+    return newest(read_batches(lines.sparkSession, root, "status"), "request_id").drop("matrix_id", "dest_path")
 
 
-def stream_single_link_clustering_per_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Single-link tree of every accepted matrix, rebuilt when its pairs change."""
+def stream_read_distances(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Typed rows of accepted matrices, kept current as lines stream in."""
+    return keep_rows(table_stream(spark, data_dir, "distance_lines"), root or work_dir(spark, "stream-rows"))
 
-    def trees(lines: DataFrame) -> DataFrame:
-        return spanning_merges(DT.load_distance_matrices(lines), ["matrix_id"])
 
-    out = _line_job(spark, data_dir, "trees", trees, root)
-    return out.select("matrix_id", "step", "cluster_id", "left_id", "right_id", "height", "size")
+def stream_load_distance_matrices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Canonical pairs per accepted matrix, kept current as lines stream in."""
+    return keep_pairs(table_stream(spark, data_dir, "distance_lines"), root or work_dir(spark, "stream-pairs"))
 
 
-def run_request_stream(requests: DataFrame, lines: DataFrame, root: str) -> None:
-    """Keep ``root/status`` current as request submissions stream in."""
-    latest = requests.groupBy("request_id").agg(
-        F.max(F.struct("submitted_at", "matrix_id", "method", "k", "num_partitions", "dest_path")).alias("r")
-    )
-    path = f"{root}/status"
-
-    def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        changed = cut_lineage(batch.select("request_id", "r.*"))
-        status = request_status(changed, lines).drop("matrix_id", "dest_path").withColumn(
-            "bucket", F.pmod(F.xxhash64("request_id"), F.lit(STATUS_BUCKETS))
-        )
-        old = _read_or_none(spark, path)
-        if old is not None:
-            buckets = status.select("bucket").distinct()
-            kept = old.join(buckets, "bucket", "left_semi").join(changed.select("request_id"), "request_id", "left_anti")
-            status = kept.unionByName(status.select(*kept.columns))
-        status = cut_lineage(status)
-        status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+def stream_compact_distance_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One compacted text file per matrix, kept current as part files arrive."""
+    return keep_text(table_stream(spark, data_dir, "distance_lines"), root or work_dir(spark, "stream-text"))
+
+
+def stream_closest_pair_per_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Closest canonical pair of every accepted matrix, kept current."""
+    return keep_closest(table_stream(spark, data_dir, "distance_lines"), root or work_dir(spark, "stream-closest"))
 
-    query = (
-        latest.writeStream.outputMode("update").foreachBatch(per_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+def stream_single_link_clustering_per_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Single-link tree of every accepted matrix, kept current."""
+    return keep_trees(table_stream(spark, data_dir, "distance_lines"), root or work_dir(spark, "stream-trees"))
 
 
 def stream_request_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Status of every clustering request, kept current as submissions stream in."""
-    root = root or work_dir(spark, "stream-requests")
-    run_request_stream(table_stream(spark, data_dir, "cluster_requests"),
-                       read_table(spark, data_dir, "distance_lines"), root)
-    return spark.read.parquet(f"{root}/status").select(
-        "request_id", "submitted_at", "method", "k", "status", "reason", "merges"
-    )
+    lines = read_table(spark, data_dir, "distance_lines")
+    return keep_request_status(table_stream(spark, data_dir, "cluster_requests"), lines,
+                               root or work_dir(spark, "stream-requests"))

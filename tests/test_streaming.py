@@ -1,40 +1,74 @@
-"""Streaming jobs end in the batch result whatever the arrival order and batch split."""
+"""Streaming jobs end in the batch result whatever the arrival order, batch split, and stops."""
 
 import os
 import tempfile
 
 import pandas as pd
+import pytest
 
+from dendrospark.operators import pairs as P
 from dendrospark.operators.merging import spanning_merges
+from dendrospark.plans.requests import request_status
 from dendrospark.sources import distance_text as DT
 from dendrospark.streaming import jobs as S
 
+BATCH_JOBS = {
+    "keep_rows": DT.read_distances,
+    "keep_pairs": DT.load_distance_matrices,
+    "keep_closest": lambda ls: P.closest_pair_per_group(DT.load_distance_matrices(ls), ["matrix_id"]),
+    "keep_trees": lambda ls: spanning_merges(DT.load_distance_matrices(ls), ["matrix_id"]),
+    "keep_text": lambda ls: DT.distinct_lines(ls).select("matrix_id", "line"),
+}
+
 
 def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_line_stream_matches_batch(spark, sf0001):
+@pytest.fixture(scope="module")
+def arrivals(sf0001):
+    """Lines over three files; every malformed line, and some lines a second time, in the last."""
     lines = pd.read_parquet(os.path.join(sf0001, "distance_lines.parquet"))
     bad = lines["line"].str.contains("[a-zA-Z;]", regex=True) | (lines["line"].str.count(",") < 2)
     good = lines[~bad].sample(frac=1.0, random_state=7)
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    # Four arrival batches; the malformed lines arrive in the last one, after their matrices' other lines.
-    for i, chunk in enumerate([good.iloc[j::3] for j in range(3)] + [lines[bad]]):
-        chunk.to_parquet(os.path.join(src, f"part-{i}.parquet"), index=False)
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    for i, chunk in enumerate([good.iloc[::2], good.iloc[1::2], pd.concat([lines[bad], good.iloc[:50]])]):
+        chunk.to_parquet(os.path.join(folder, f"part-{i}.parquet"), index=False)
+    return folder
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS)
+def test_streams_match_batch_jobs_after_a_stop(spark, sf0001, arrivals, monkeypatch, job):
+    lines = spark.read.parquet(os.path.join(sf0001, "distance_lines.parquet"))
     root = tempfile.mkdtemp(prefix="stream-root-")
-    stream = S.folder_stream(spark, src, spark.read.parquet(os.path.join(sf0001, "distance_lines.parquet")).schema, 1)
-    outputs = {
-        "rows": DT.read_distances,
-        "trees": lambda ls: spanning_merges(DT.load_distance_matrices(ls), ["matrix_id"]),
-    }
-    S.run_line_stream(stream, root, outputs)
-    batch_lines = spark.read.parquet(os.path.join(sf0001, "distance_lines.parquet"))
-    cols = ["matrix_id", "file_name", "line_no", "src", "dst", "dist"]
-    assert _rows(S.read_output(spark, f"{root}/rows"), cols) == _rows(DT.read_distances(batch_lines), cols)
-    tcols = ["matrix_id", "step", "cluster_id", "left_id", "right_id", "height", "size"]
-    want = spanning_merges(DT.load_distance_matrices(batch_lines), ["matrix_id"])
-    assert _rows(S.read_output(spark, f"{root}/trees"), tcols) == _rows(want, tcols)
-    # A restart over the same checkpoint finds nothing new and leaves the tables as they are.
-    S.run_line_stream(S.folder_stream(spark, src, stream.schema, 1), root, outputs)
-    assert _rows(S.read_output(spark, f"{root}/rows"), cols) == _rows(DT.read_distances(batch_lines), cols)
+    append, written = S.append_batch, []
+
+    def stop_in_second_batch(df, root, name, batch_id):
+        append(df.limit(1) if batch_id == 1 else df, root, name, batch_id)
+        if batch_id == 1:
+            written.append(name)
+            raise RuntimeError("stopped while writing")
+
+    monkeypatch.setattr(S, "append_batch", stop_in_second_batch)
+    with pytest.raises(Exception, match="stopped while writing"):
+        getattr(S, job)(S.folder_stream(spark, arrivals, lines.schema, 1), root)
+    assert written
+    monkeypatch.setattr(S, "append_batch", append)
+    got = getattr(S, job)(S.folder_stream(spark, arrivals, lines.schema, 1), root)
+    want = BATCH_JOBS[job](lines)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_request_stream_takes_the_latest_submission(spark):
+    lines = spark.createDataFrame([(1, "a", 1, "1,2,5"), (1, "a", 2, "2,3,4")],
+                                  "matrix_id long, file_name string, line_no long, line string")
+    schema = "request_id long, matrix_id long, method string, k long, num_partitions long, dest_path string, submitted_at long"
+    batches = [[(1, 1, "min", 1, 8, "a", 5), (2, 1, "max", 1, 8, "b", 1)], [(1, 1, "min", 2, 8, "a", 3), (2, 1, "min", 2, 8, "b", 2)]]
+    folder, root = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-root-")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+    everything = spark.createDataFrame(batches[0] + batches[1], schema)
+    got = S.keep_request_status(S.folder_stream(spark, folder, everything.schema, 1), lines, root)
+    want = request_status(everything, lines)
+    cols = ["request_id", "submitted_at", "k", "status", "merges"]
+    assert _rows(got, cols) == _rows(want, cols) == [(1, 5, 1, "done", 2), (2, 2, 2, "done", 1)]
