@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from dendrospark.operators.merging import resolve_method
 from dendrospark.plans.distance_files import clustering_lines, compact_lines
 from dendrospark.plans.requests import publish_requests
-from dendrospark.sources.dendrogram_text import write_lines_per_key
+from dendrospark.sources.dendrogram_text import with_time, write_lines_per_key
 from dendrospark.sources.distance_text import lines_from_text
 
 
-def cluster_folders(spark: SparkSession, source: str, dest: str, k: int = 1, method: str = "min") -> DataFrame:
-    """Cluster every distance folder under ``source``; one dendrogram file per matrix under ``dest``.
+def cluster_folders(spark: SparkSession, source: str, dest: str, k: int = 1, method: str = "min",
+                    suffix_time: bool = False) -> DataFrame:
+    """Cluster the distance file, folder or folders at ``source``; one dendrogram file per matrix under ``dest``.
+
+    ``suffix_time`` adds the UTC time to the name of ``dest``, so that every run has its own folder.
 
     Method and k are checked before any work. Matrices with a malformed line
     are not clustered. The write replaces ``dest`` as one committed job, so a
@@ -28,14 +31,16 @@ def cluster_folders(spark: SparkSession, source: str, dest: str, k: int = 1, met
     method = resolve_method(method)
     if k is None or k < 1:
         raise ValueError("k must be at least 1")
+    if suffix_time:
+        dest = with_time(dest)
     lines = clustering_lines(lines_from_text(spark, source), method, k)
     write_lines_per_key(lines, "matrix_id", "line_no", dest)
     return lines
 
 
-def compact_folders(spark: SparkSession, source: str, dest: str) -> None:
-    """One text file per distance folder holding all its lines, unparsed."""
-    compact_lines(lines_from_text(spark, source), dest)
+def compact_folders(spark: SparkSession, source: str, dest: str, files: int = 1) -> None:
+    """Up to ``files`` text files per distance folder holding all its lines, unparsed."""
+    compact_lines(lines_from_text(spark, source), dest, files)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -46,9 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--dest", required=True)
     c.add_argument("--k", type=int, default=1)
     c.add_argument("--method", default="min")
+    c.add_argument("--suffix-time", action="store_true", help="add the time to the name of the output folder")
     p = sub.add_parser("compact")
     p.add_argument("--source", required=True)
     p.add_argument("--dest", required=True)
+    p.add_argument("--files", type=int, default=1, help="text files per matrix, at most")
     r = sub.add_parser("run-requests")
     r.add_argument("--requests", required=True, help="Parquet table of clustering requests")
     r.add_argument("--lines", required=True, help="Parquet table of distance lines")
@@ -56,9 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"dendrospark-{args.cmd}").getOrCreate()
     if args.cmd == "cluster-folders":
-        cluster_folders(spark, args.source, args.dest, args.k, args.method)
+        cluster_folders(spark, args.source, args.dest, args.k, args.method, args.suffix_time)
     elif args.cmd == "compact":
-        compact_folders(spark, args.source, args.dest)
+        compact_folders(spark, args.source, args.dest, args.files)
     else:
         publish_requests(spark.read.parquet(args.requests), spark.read.parquet(args.lines), args.out)
 

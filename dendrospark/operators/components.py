@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dendrospark.operators.kernels import kept_in_chunks, spanning_forest_mask
 from dendrospark.session import cut_lineage
 
 
@@ -56,19 +57,13 @@ def resolve_roots(parents: DataFrame, key_cols: Sequence[str], max_rounds: int =
 
 def _forest_edges(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Per partition and group, drop edges that close a cycle (components are unchanged)."""
-    from dendrospark.operators.kernels import spanning_forest_mask
-
-    def keep(batches):
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        groups = pdf.groupby(keys, sort=False) if keys else [(None, pdf)]
-        for _, g in groups:
-            s, d = g["src"].to_numpy(np.int64), g["dst"].to_numpy(np.int64)
-            yield g[spanning_forest_mask(s, d, np.zeros(len(s)))]
-
-    return edges.mapInPandas(keep, edges.schema)
+    def forest(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf[spanning_forest_mask(pdf["src"].to_numpy(), pdf["dst"].to_numpy(), np.zeros(len(pdf)))]
+
+    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([forest(g) for _, g in pdf.groupby(keys, sort=False)])
+
+    return edges.mapInPandas(lambda batches: kept_in_chunks(batches, keep), edges.schema)
 
 
 def _label_small(edges: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,10 +11,11 @@ for "closest first" and the negated distance for "farthest first".
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 
 
 def _find(parent: list[int], x: int) -> int:
@@ -55,6 +56,26 @@ def spanning_forest_mask(src: np.ndarray, dst: np.ndarray, dist: np.ndarray, des
     return keep
 
 
+def kept_in_chunks(
+    batches: Iterable[pd.DataFrame], keep: Callable[[pd.DataFrame], pd.DataFrame], chunk_rows: int = 1_000_000
+) -> Iterator[pd.DataFrame]:
+    """Apply a filter such as a spanning forest to a whole partition without holding all of it.
+
+    Rows are filtered together with what earlier chunks left, once ``chunk_rows`` new ones (or as many as
+    were left, if more) have arrived.
+    """
+    held, rows, limit = [], 0, chunk_rows
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= limit:
+            held = [keep(pd.concat(held, ignore_index=True))]
+            rows = len(held[0])
+            limit = rows + max(rows, chunk_rows)
+    if rows:
+        yield keep(pd.concat(held, ignore_index=True))
+
+
 def kruskal_merges(
     src: np.ndarray,
     dst: np.ndarray,

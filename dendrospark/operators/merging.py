@@ -98,24 +98,16 @@ def forest_filter(edges: DataFrame, group_cols: Sequence[str], descending: bool)
     """Keep, per partition and group, only that chunk's spanning-forest edges."""
     keys = list(group_cols)
 
-    def keep_forest(batches):
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if not keys:
-            mask = kernels.spanning_forest_mask(
-                pdf["src"].to_numpy(), pdf["dst"].to_numpy(), pdf["dist"].to_numpy(), descending
-            )
-            yield pdf[mask]
-            return
-        for _, g in pdf.groupby(keys, sort=False):
-            mask = kernels.spanning_forest_mask(
-                g["src"].to_numpy(), g["dst"].to_numpy(), g["dist"].to_numpy(), descending
-            )
-            yield g[mask]
+    def forest(pdf: pd.DataFrame) -> pd.DataFrame:
+        mask = kernels.spanning_forest_mask(
+            pdf["src"].to_numpy(), pdf["dst"].to_numpy(), pdf["dist"].to_numpy(), descending
+        )
+        return pdf[mask]
 
-    return edges.mapInPandas(keep_forest, edges.schema)
+    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([forest(g) for _, g in pdf.groupby(keys, sort=False)]) if keys else forest(pdf)
+
+    return edges.mapInPandas(lambda batches: kernels.kept_in_chunks(batches, keep), edges.schema)
 
 
 def _kruskal_groups(edges: DataFrame, keys: list[str], bases: DataFrame, descending: bool) -> DataFrame:
@@ -209,13 +201,14 @@ def spanning_merges(
     pairs, keys, synthetic = _with_group_key(pairs, group_cols)
     if points is not None and synthetic:
         points = points.withColumn("_g", F.lit(0).cast("bigint"))
+    filtered = cut_lineage(forest_filter(pairs.select(*keys, "src", "dst", "dist"), keys, descending))
     if id_base is None:
-        bases = id_bases(pairs, keys, points)
+        # Every point with a pair has one in the forest too.
+        bases = id_bases(filtered, keys, points)
     else:
         bases = id_base if not synthetic else id_base.withColumn("_g", F.lit(0).cast("bigint"))
     bases = bases.select(*keys, F.col("id_base").cast("bigint").alias("id_base"))
 
-    filtered = cut_lineage(forest_filter(pairs.select(*keys, "src", "dst", "dist"), keys, descending))
     sizes = filtered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
     large = cut_lineage(sizes.where(F.col("_m") > local_limit).select(*keys))
     small_edges = filtered.join(large, keys, "left_anti")
@@ -280,6 +273,7 @@ def greedy_merges(
     if method not in GREEDY_METHODS:
         raise ValueError(f"greedy_merges handles complete and average-link merging, not {method!r}")
     pairs, keys, synthetic = _with_group_key(pairs, group_cols)
+    pairs = cut_lineage(pairs.select(*keys, "src", "dst", "dist"))
     pts = pairs.select(*keys, F.explode(F.array("src", "dst")).alias("p")).groupBy(*keys).agg(
         F.countDistinct("p").alias("_n"), F.max("p").alias("id_base"), F.count(F.lit(1)).alias("_e")
     )

@@ -30,7 +30,7 @@ def pairwise_distances_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_clustering_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collection, merge the most similar vectors first (largest overlap first)."""
-    sims = V.pairwise_overlap(_vectors(spark, data_dir)).withColumnRenamed("overlap", "dist")
+    sims = V.pairwise_overlap(_vectors(spark, data_dir), forest="largest").withColumnRenamed("overlap", "dist")
     return spanning_merges(sims, ["collection_id"], descending=True)
 
 

@@ -39,10 +39,8 @@ def load_distance_matrices(spark: SparkSession, data_dir: str, dest: str | None
     pairs table as written.
     """
     root = dest or work_dir(spark, "matrices")
-    DT.ingest_distance_matrices(spark, _lines(spark, data_dir), f"{root}/pairs", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/pairs").select(
-        F.col("matrix_id").cast("bigint").alias("matrix_id"), "src", "dst", "dist"
-    )
+    DT.ingest_distance_matrices(_lines(spark, data_dir), f"{root}/pairs", f"{root}/quarantine")
+    return DT.ingested(spark, f"{root}/pairs").select("matrix_id", "src", "dst", "dist")
 
 
 def matrix_profile(lines: DataFrame) -> DataFrame:
@@ -112,14 +110,16 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_lines(lines: DataFrame, dest: str, files: int = 1, only_given: bool = False) -> None:
-    """Write each matrix's distinct lines, unparsed and unchanged, as ``files`` text files.
+    """Write each matrix's distinct lines, unparsed and unchanged, as up to ``files`` text files.
 
-    The files of one matrix are written side by side. ``only_given`` leaves other matrices in ``dest``
+    Several files of one matrix are written side by side. ``only_given`` leaves other matrices in ``dest``
     as they are; otherwise ``dest`` is replaced.
     """
     part = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(files))
     distinct = DT.distinct_lines(lines).select("matrix_id", "line", part.alias("_part"))
-    spread = distinct.repartition("matrix_id", "_part") if files > 1 else distinct.repartition("matrix_id")
+    # A stated number of tasks, as small ones would be joined and write one file.
+    tasks = max(files, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = distinct.repartition(tasks, "matrix_id", "_part") if files > 1 else distinct.repartition("matrix_id")
     (
         spread.drop("_part").write.mode("overwrite").option("lineSep", "\n")
         .option("partitionOverwriteMode", "dynamic" if only_given else "static")
@@ -218,8 +218,8 @@ def cluster_distance_files(spark: SparkSession, data_dir: str, dest: str | None
     return result
 
 
-def write_distance_lines(spark: SparkSession, data_dir: str, dest: str | None = None, parts: int = 4) -> DataFrame:
-    """Write canonical pairs as headerless text lines in several part files.
+def write_distance_lines(spark: SparkSession, data_dir: str, dest: str | None = None, parts: int | None = None) -> DataFrame:
+    """Write canonical pairs as headerless text lines: ``parts`` files, or as many as tasks hold pairs.
 
     Returns the pairs with their line, as read back from the written files and
     parsed with the distance-line rules.
@@ -227,7 +227,8 @@ def write_distance_lines(spark: SparkSession, data_dir: str, dest: str | None =
     out = dest or work_dir(spark, "distance-lines")
     pairs = P.canonical_pairs(read_table(spark, data_dir, "pair_distances"))
     text = F.concat_ws(",", F.col("src").cast("string"), F.col("dst").cast("string"), F.col("dist").cast("string"))
-    pairs.select(text.alias("line")).repartition(parts).write.mode("overwrite").text(out)
+    written = pairs.select(text.alias("line"))
+    (written.repartition(parts) if parts else written).write.mode("overwrite").text(out)
     back = spark.read.text(out).select(
         F.lit(0).cast("bigint").alias("matrix_id"), F.input_file_name().alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"),

@@ -39,11 +39,9 @@ def write_dendrogram(spark: SparkSession, data_dir: str, dest: str | None = None
     Files go to ``dest`` (a fresh folder in the work area when not given),
     optionally suffixed with a 24-hour UTC time stamp, one folder per tree.
     """
-    import datetime
-
     out = dest or work_dir(spark, "dendrograms")
     if suffix_time:
-        out = f"{out.rstrip('/')}-{datetime.datetime.now(datetime.timezone.utc):%Y%m%d%H%M%S}"
+        out = D.with_time(out)
     lines = canonical_dendrogram_lines(_saved(spark, data_dir))
     D.write_lines_per_key(lines, "tree_id", "line_no", out)
     back = spark.read.text(out).select(F.col("tree_id").cast("bigint").alias("tree_id"), F.col("value").alias("line"))

@@ -15,30 +15,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dendrospark.functions.numbers import finite_double, is_decimal, split_fields, text_to_double, whole_number
+from dendrospark.session import cut_lineage
+from dendrospark.sources import files
+from dendrospark.sources.tables import overwrite_partitions
 
 LINE_KEY = ["matrix_id", "file_name", "line_no"]
 
 
-def lines_from_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every part file under ``folder/<matrix>/``, as a lines table.
+def lines_from_text(spark: SparkSession, source: str, matrix_id: int = 1) -> DataFrame:
+    """Distance text as a lines table: one file, one folder of part files, or a folder of such folders.
 
-    The matrix id is the name of the folder that holds the file (a number), the
-    line number is the 1-based position inside the file.
+    In a folder of folders every folder is a matrix, named by its number; otherwise all lines belong to
+    ``matrix_id``. ``line_no`` grows along a file and is unique in it: the byte offset of the line's split plus
+    the line's place in its task. So a large file is numbered by many tasks, without a shuffle. Lines
+    end with a newline alone; a carriage return stays part of the line.
     """
-    raw = (
-        spark.read.option("wholetext", "false").text(f"{folder.rstrip('/')}/*/*")
-        .withColumn("path", F.input_file_name())
-    )
-    parts = F.split(F.col("path"), "/")
-    with_pos = raw.withColumn("pos", F.monotonically_increasing_id())
-    w = F.row_number().over(Window.partitionBy("path").orderBy("pos"))
-    return with_pos.select(
-        F.element_at(parts, -2).cast("bigint").alias("matrix_id"),
-        F.element_at(parts, -1).alias("file_name"),
-        w.cast("bigint").alias("line_no"),
+    root = source.rstrip("/")
+    nested = any(not path.rsplit("/", 1)[1].startswith(("_", ".")) for path in files.matches(spark, f"{root}/*/*"))
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    path = F.split("_metadata.file_path", "/")
+    return spark.read.option("lineSep", "\n").text(f"{root}/*" if nested else root).select(
+        (F.element_at(path, -2).cast("bigint") if nested else F.lit(matrix_id).cast("bigint")).alias("matrix_id"),
+        F.element_at(path, -1).alias("file_name"),
+        (F.col("_metadata.file_block_start") + in_task + 1).alias("line_no"),
         F.col("value").alias("line"),
     )
 
@@ -50,8 +51,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each distinct line; adds src, dst, dist and a ``malformed`` flag."""
-    fields = split_fields(F.col("line"))
-    parsed = distinct_lines(lines).withColumn("_f", fields)
+    return _parse(distinct_lines(lines))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    parsed = lines.withColumn("_f", split_fields(F.col("line")))
     src = whole_number(F.get(F.col("_f"), 0))
     dst = whole_number(F.get(F.col("_f"), 1))
     dist = finite_double(F.get(F.col("_f"), 2))
@@ -80,8 +84,9 @@ def matrix_verdicts(parsed: DataFrame) -> DataFrame:
     ).withColumn("rejected", F.col("malformed") > 0)
 
 
-def rejected_matrices(parsed: DataFrame) -> DataFrame:
-    return parsed.where("malformed").select("matrix_id").distinct()
+def rejected_matrices(lines: DataFrame) -> DataFrame:
+    """Matrices with a malformed line; copies of a line need not be removed to find them."""
+    return _parse(lines).where("malformed").select("matrix_id").distinct()
 
 
 def read_distances(lines: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def read_distances(lines: DataFrame) -> DataFrame:
     malformed line give no rows.
     """
     parsed = parse_lines(lines)
-    good = parsed.join(rejected_matrices(parsed), "matrix_id", "left_anti")
+    good = parsed.join(rejected_matrices(lines), "matrix_id", "left_anti")
     return good.select(*LINE_KEY, "src", "dst", "dist")
 
 
@@ -103,7 +108,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Every line of every rejected matrix, malformed or not."""
     parsed = parse_lines(lines)
-    return parsed.join(rejected_matrices(parsed), "matrix_id", "left_semi").select(*LINE_KEY, "line", "malformed")
+    return parsed.join(rejected_matrices(lines), "matrix_id", "left_semi").select(*LINE_KEY, "line", "malformed")
 
 
 def canonical_matrix_pairs(rows: DataFrame, largest: bool = False) -> DataFrame:
@@ -137,27 +142,22 @@ def parse_numeric(lines: DataFrame) -> DataFrame:
     return df.select(*LINE_KEY, value.alias("value"), value.isNotNull().alias("valid"))
 
 
-def ingest_distance_matrices(spark: SparkSession, lines: DataFrame, pairs_path: str, quarantine_path: str) -> None:
+def ingest_distance_matrices(lines: DataFrame, pairs_path: str, quarantine_path: str) -> None:
     """Write canonical pairs partitioned by matrix, and quarantine rejected matrices.
 
-    Both writes use dynamic partition overwrite, so a rerun replaces each
-    matrix's partition instead of appending a second copy.
+    A rerun replaces the partitions of every matrix in ``lines`` in both tables. A matrix that changed
+    sides keeps no rows where it was: an empty row (without src, or without line_no) takes their place.
+    Read the tables with :func:`ingested`.
     """
-    pairs = load_distance_matrices(lines)
-    # Spread each matrix over a few writers so a dominant matrix is not one task.
-    spread = F.pmod(F.xxhash64("src", "dst"), F.lit(8))
-    (
-        pairs.repartition("matrix_id", spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("matrix_id")
-        .parquet(pairs_path)
-    )
-    (
-        quarantined_lines(lines)
-        .repartition("matrix_id", F.pmod(F.xxhash64("file_name", "line_no"), F.lit(8)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("matrix_id")
-        .parquet(quarantine_path)
-    )
+    quarantine = cut_lineage(quarantined_lines(lines))
+    pairs = cut_lineage(load_distance_matrices(lines))
+    for table, path, spread in ((pairs, pairs_path, ["src", "dst"]), (quarantine, quarantine_path, ["file_name", "line_no"])):
+        emptied = lines.select("matrix_id").distinct().join(table.select("matrix_id").distinct(), "matrix_id", "left_anti")
+        overwrite_partitions(table.unionByName(emptied, allowMissingColumns=True), path, "matrix_id", spread)
+
+
+def ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an ingested table of pairs or of quarantined lines."""
+    table = spark.read.parquet(path)
+    present = "src" if "src" in table.columns else "line_no"
+    return table.where(F.col(present).isNotNull()).withColumn("matrix_id", F.col("matrix_id").cast("bigint"))

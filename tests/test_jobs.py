@@ -7,6 +7,7 @@ import pytest
 
 from dendrospark import jobs
 from dendrospark.plans import requests as req
+from dendrospark.sources import distance_text as DT
 
 from samples import NINE_POINTS, SEVEN_POINTS
 
@@ -36,6 +37,35 @@ def test_cluster_folders_round_trip(spark):
     assert spark.read.text(compacted).count() == 2 * (len(NINE_POINTS) + len(SEVEN_POINTS)) + 2
 
 
+def test_one_file_one_folder_and_files_per_matrix(spark):
+    folder = tempfile.mkdtemp(prefix="plain-")
+    for part, rows in enumerate((SEVEN_POINTS[:9], SEVEN_POINTS[9:])):
+        with open(os.path.join(folder, f"part-{part}"), "w", newline="") as f:
+            f.writelines(f"{s},{d},{w}\r\n" for s, d, w in rows)
+    out = tempfile.mkdtemp(prefix="trees-")
+    whole = jobs.cluster_folders(spark, folder, os.path.join(out, "run"), suffix_time=True).orderBy("line_no").collect()
+    assert [r.line for r in whole][:2] == ["8,1,2", "9,3,4"] and len(whole) == 6
+    assert [len(name) for name in os.listdir(out)] == [len("run-20240131235959")]
+    assert jobs.cluster_folders(spark, os.path.join(folder, "part-0"), os.path.join(out, "one")).count() > 0
+    jobs.compact_folders(spark, folder, os.path.join(out, "text"), files=3)
+    parts = [n for n in os.listdir(os.path.join(out, "text", "matrix_id=1")) if n.startswith("part")]
+    assert 1 < len(parts) <= 3
+    back = spark.read.option("lineSep", "\n").text(os.path.join(out, "text")).collect()
+    assert sorted(r.value for r in back) == sorted(f"{s},{d},{w}\r" for s, d, w in SEVEN_POINTS)
+
+
+def test_ingestion_rerun_moves_matrices_between_tables(spark):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    schema = "matrix_id long, file_name string, line_no long, line string"
+
+    def ingest(rows):
+        DT.ingest_distance_matrices(spark.createDataFrame(rows, schema), f"{root}/pairs", f"{root}/quarantine")
+        return [sorted({r.matrix_id for r in DT.ingested(spark, f"{root}/{t}").collect()}) for t in ("pairs", "quarantine")]
+
+    assert ingest([(1, "a", 1, "1,2,3"), (2, "a", 1, "1,2,x"), (3, "a", 1, "1,2,3")]) == [[1, 3], [2]]
+    assert ingest([(1, "a", 1, "1,2,x"), (2, "a", 1, "1,2,3")]) == [[2, 3], [1]]
+
+
 LINES = [(1, f"{s},{d},{w}") for s, d, w in SEVEN_POINTS] + [(2, "1,2,x"), (3, "1,2,5"), (3, "2,3,4")]
 
 
