@@ -31,9 +31,11 @@ def whole_number(c: Column) -> Column:
     """A decimal text that denotes a whole number, read exactly as BIGINT.
 
     ``12``, ``12.0`` and ``1.2E1`` all give 12, also above 2**53; a fractional
-    value or one outside the BIGINT range gives NULL.
+    value or one outside the BIGINT range gives NULL. Plain digits, the usual case,
+    skip the costly look at fraction and exponent.
     """
-    return F.when(is_decimal(c) & _is_whole(c), c.try_cast("decimal(38,18)").try_cast("bigint"))
+    plain = F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.try_cast("bigint"))
+    return plain.when(is_decimal(c) & _is_whole(c), c.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def _is_whole(c: Column) -> Column:
