@@ -47,20 +47,18 @@ def running_total(
     out_schema = T.StructType(tagged.schema.fields + [T.StructField("_local", T.LongType(), False)])
 
     def accumulate(batches):
-        carried: dict = {}
+        last, carried = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
             w = pdf[weight_col].astype("int64") if weight_col else pd.Series(1, index=pdf.index, dtype="int64")
-            if keys:
-                gkey = pd.Series(list(zip(*[pdf[k] for k in keys])), index=pdf.index)
-            else:
-                gkey = pd.Series(0, index=pdf.index)
-            local = w.groupby(gkey, sort=False, dropna=False).cumsum()
-            start = gkey.map(lambda g: carried.get(g, 0)).astype("int64")
-            pdf["_local"] = (local + start).to_numpy()
-            for g, v in pdf.groupby(gkey, sort=False)["_local"].max().items():
-                carried[g] = int(v)
+            group = pdf.groupby(keys, sort=False, dropna=False).ngroup() if keys else pd.Series(0, index=pdf.index)
+            local = w.groupby(group).cumsum().to_numpy(copy=True)
+            first, end = (tuple(None if pd.isna(v) else v for v in pdf[keys].iloc[i]) for i in (0, -1))
+            if first == last:  # rows are sorted, so only the first group can go on from the batch before
+                local[(group == 0).to_numpy()] += carried
+            last, carried = end, int(local[-1])
+            pdf["_local"] = local
             yield pdf
 
     # Written once: both reads below must see the same partitions.

@@ -143,7 +143,11 @@ def accepted_pairs(lines: DataFrame, largest: bool = False) -> DataFrame:
 
 def complete_matrices(lines: DataFrame) -> DataFrame:
     """Canonical pairs of accepted matrices that give a distance for every two points."""
-    pairs = cut_lineage(accepted_pairs(lines))
+    return complete_only(cut_lineage(accepted_pairs(lines)))
+
+
+def complete_only(pairs: DataFrame) -> DataFrame:
+    """The canonical pairs of those matrices in which every two points have one."""
     pts = P.points_of(pairs, ["matrix_id"]).groupBy("matrix_id").agg(F.count(F.lit(1)).alias("_n"))
     cnt = pairs.groupBy("matrix_id").agg(F.count(F.lit(1)).alias("_m"))
     full = pts.join(cnt, "matrix_id").where(F.col("_m") * 2 == F.col("_n") * (F.col("_n") - 1)).select("matrix_id")
@@ -192,6 +196,21 @@ def farthest_pairs_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.farthest_pairs_per_group(pairs, ["matrix_id"], keep)
 
 
+def lost_lower_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances that clustering ignores: they stand only, or with another value, in the lower triangle.
+
+    Clustering reads the lines that name the smaller id first. A matrix whose triangles differ loses these distances.
+    """
+    rows = DT.read_distances(_lines(spark, data_dir)).where("src != dst")
+    lower = F.min(F.when(F.col("src") > F.col("dst"), F.col("dist")))
+    upper = F.min(F.when(F.col("src") < F.col("dst"), F.col("dist")))
+    both = rows.groupBy("matrix_id", F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
+        lower.alias("lower_dist"), upper.alias("upper_dist")
+    )
+    lost = both.where("lower_dist is not null and not (lower_dist <=> upper_dist)")
+    return lost.select("matrix_id", F.col("low").alias("src"), F.col("high").alias("dst"), "lower_dist", "upper_dist")
+
+
 def clustering_lines(lines: DataFrame, method: str = "single", k: int = 1) -> DataFrame:
     """Dendrogram text of every accepted matrix: (matrix_id, line_no, line)."""
     merges = per_matrix_merges(lines, method)
@@ -283,6 +302,13 @@ r AS (SELECT c.*, row_number() OVER (PARTITION BY matrix_id ORDER BY dist DESC,
 SELECT r.matrix_id, rank, src, dst, dist FROM r JOIN n USING (matrix_id) WHERE rank <= n - 2
 """
 
+LOST_LOWER_DISTANCES_SQL = f"""
+SELECT matrix_id, least(src, dst) AS src, greatest(src, dst) AS dst,
+  min(dist) FILTER (WHERE src > dst) AS lower_dist, min(dist) FILTER (WHERE src < dst) AS upper_dist
+FROM ({READ_DISTANCES_SQL}) r WHERE r.src <> r.dst GROUP BY matrix_id, least(r.src, r.dst), greatest(r.src, r.dst)
+HAVING lower_dist IS NOT NULL AND lower_dist IS DISTINCT FROM upper_dist
+"""
+
 PARSE_NUMERIC_SQL = r"""
 WITH l AS (SELECT matrix_id, file_name, line_no, any_value(line) AS line FROM distance_lines GROUP BY 1, 2, 3),
 f AS (SELECT *, string_split(line, ',') AS raw FROM l WHERE len(string_split(line, ',')) >= 3),

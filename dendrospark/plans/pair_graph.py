@@ -118,6 +118,11 @@ def cross_cluster_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.cross_cluster_pairs(_canonical(spark, data_dir), _groups(spark, data_dir))
 
 
+def label_ungrouped_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of the nearest grouped neighbour, for every point of the pairs that has no group."""
+    return G.nearest_group(_canonical(spark, data_dir), _groups(spark, data_dir))
+
+
 def merge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups 2i and 2i + 1 united under 2i, applied to the whole assignment at once."""
     groups = _groups(spark, data_dir)
@@ -260,3 +265,13 @@ reach(p, q) AS (SELECT p, p FROM pts UNION SELECT reach.p, e.v FROM reach JOIN e
 lab AS (SELECT p AS point_id, min(q) AS cluster_id FROM reach GROUP BY p)
 SELECT point_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM lab
 """
+
+LABEL_UNGROUPED_POINTS_SQL = """
+WITH c AS (SELECT src, dst, min(dist) AS dist FROM pair_distances WHERE src < dst GROUP BY 1, 2),
+e AS (SELECT src AS point_id, dst AS nb, dist FROM c UNION ALL SELECT dst, src, dist FROM c),
+g AS (SELECT point_id, group_id FROM point_groups WHERE group_id IS NOT NULL),
+j AS (SELECT e.point_id, CASE WHEN g.group_id IS NOT NULL THEN nb END AS nb, CASE WHEN g.group_id IS NOT NULL THEN dist END AS dist, g.group_id
+      FROM e LEFT JOIN g ON e.nb = g.point_id WHERE e.point_id NOT IN (SELECT point_id FROM g)),
+r AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY dist NULLS LAST, nb) AS place FROM j)
+SELECT point_id, nb AS neighbour_id, dist, group_id FROM r WHERE place = 1
+"""

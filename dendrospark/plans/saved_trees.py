@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dendrospark.operators import trees as TR
+from dendrospark.operators.leaf_order import leaf_positions, node_places, with_sizes
 from dendrospark.operators.ranking import explode_id_range
-from dendrospark.session import work_dir
+from dendrospark.session import cut_lineage, work_dir
 from dendrospark.sources import dendrogram_text as D
 from dendrospark.sources.tables import read_table
 
@@ -73,12 +74,22 @@ def stop_at_k_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
     return kept.select("tree_id", "step", "cluster_id", "left_id", "right_id")
 
 
+def _leaves(trees: DataFrame) -> DataFrame:
+    bounds = trees.select("tree_id", "leaves").distinct().withColumn("_lo", F.lit(1).cast("bigint"))
+    return explode_id_range(bounds, "_lo", "leaves", "point_id").select("tree_id", "point_id")
+
+
 def _cut_assignment(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     trees = _trees(spark, data_dir)
     kept = TR.cut_at_k(trees, ["tree_id"], "leaves", k)
-    bounds = trees.select("tree_id", "leaves").distinct().withColumn("_lo", F.lit(1).cast("bigint"))
-    leaves = explode_id_range(bounds, "_lo", "leaves", "point_id").select("tree_id", "point_id")
-    return TR.flat_assignment(kept, ["tree_id"], leaves)
+    return TR.flat_assignment(kept, ["tree_id"], _leaves(trees))
+
+
+def dendrogram_leaf_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaves of every valid tree from left to right, as a drawing or a sorted heat map needs them."""
+    trees = cut_lineage(_trees(spark, data_dir))
+    leaves = cut_lineage(_leaves(trees))
+    return leaf_positions(node_places(with_sizes(trees, ["tree_id"]), ["tree_id"], leaves), ["tree_id"], leaves)
 
 
 def cut_tree_assign(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
