@@ -109,11 +109,11 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_profile(_lines(spark, data_dir))
 
 
-def compact_lines(lines: DataFrame, dest: str, files: int = 1, only_given: bool = False) -> None:
+def compact_lines(lines: DataFrame, dest: str, files: int = 1) -> None:
     """Write each matrix's distinct lines, unparsed and unchanged, as up to ``files`` text files.
 
-    Several files of one matrix are written side by side. ``only_given`` leaves other matrices in ``dest``
-    as they are; otherwise ``dest`` is replaced.
+    Several files of one matrix are written side by side. They replace what an earlier run wrote for the
+    matrix; everything else under ``dest`` stays.
     """
     part = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(files))
     distinct = DT.distinct_lines(lines).select("matrix_id", "line", part.alias("_part"))
@@ -122,7 +122,7 @@ def compact_lines(lines: DataFrame, dest: str, files: int = 1, only_given: bool
     spread = distinct.repartition(tasks, "matrix_id", "_part") if files > 1 else distinct.repartition("matrix_id")
     (
         spread.drop("_part").write.mode("overwrite").option("lineSep", "\n")
-        .option("partitionOverwriteMode", "dynamic" if only_given else "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("matrix_id").text(dest)
     )
 
@@ -240,6 +240,7 @@ def cluster_distance_files(spark: SparkSession, data_dir: str, dest: str | None
 def write_distance_lines(spark: SparkSession, data_dir: str, dest: str | None = None, parts: int | None = None) -> DataFrame:
     """Write canonical pairs as headerless text lines: ``parts`` files, or as many as tasks hold pairs.
 
+    ``dest`` must not exist yet.
     Returns the pairs with their line, as read back from the written files and
     parsed with the distance-line rules.
     """
@@ -247,7 +248,7 @@ def write_distance_lines(spark: SparkSession, data_dir: str, dest: str | None =
     pairs = P.canonical_pairs(read_table(spark, data_dir, "pair_distances"))
     text = F.concat_ws(",", F.col("src").cast("string"), F.col("dst").cast("string"), F.col("dist").cast("string"))
     written = pairs.select(text.alias("line"))
-    (written.repartition(parts) if parts else written).write.mode("overwrite").text(out)
+    (written.repartition(parts) if parts else written).write.text(out)
     back = spark.read.text(out).select(
         F.lit(0).cast("bigint").alias("matrix_id"), F.input_file_name().alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"),

@@ -162,7 +162,7 @@ def keep_text(lines: DataFrame, root: str) -> DataFrame:
         append_batch(batch.select(*LINE_KEY, "line"), root, "lines", batch_id)
         touched = spark.read.parquet(f"{root}/lines/batch={batch_id}").select("matrix_id").distinct()
         current = read_batches(spark, root, "lines", before=batch_id + 1).join(touched, "matrix_id", "left_semi")
-        compact_lines(current, f"{root}/compacted", only_given=True)
+        compact_lines(current, f"{root}/compacted")
 
     run_stream(lines, root, update)
     return lines.sparkSession.read.option("lineSep", "\n").text(f"{root}/compacted").select(

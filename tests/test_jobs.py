@@ -54,6 +54,21 @@ def test_one_file_one_folder_and_files_per_matrix(spark):
     assert sorted(r.value for r in back) == sorted(f"{s},{d},{w}\r" for s, d, w in SEVEN_POINTS)
 
 
+def test_joining_and_clustering_one_folder(spark, tmp_path):
+    source = tmp_path / "parts"
+    source.mkdir()
+    for part, rows in enumerate((SEVEN_POINTS[:9], SEVEN_POINTS[9:])):
+        (source / f"part-{part}").write_text("".join(f"{s},{d},{w}\r\n" for s, d, w in rows))
+    rows = jobs.compact_and_cluster(spark, str(source), str(tmp_path / "out")).orderBy("line_no").collect()
+    assert [r.line for r in rows][:2] == ["8,1,2", "9,3,4"] and len(rows) == 6
+    written = list((tmp_path / "out" / "tree" / "matrix_id=1").glob("part-*"))
+    assert written[0].read_text().split() == [r.line for r in rows] and len(written) == 1
+    (source / "part-9").write_text("1,2,x\n")  # deliberately malformed
+    with pytest.raises(ValueError, match="1,2,x"):
+        jobs.compact_and_cluster(spark, str(source), str(tmp_path / "again"))
+    assert not (tmp_path / "again" / "tree").exists()
+
+
 def test_ingestion_rerun_moves_matrices_between_tables(spark):
     root = tempfile.mkdtemp(prefix="ingest-")
     schema = "matrix_id long, file_name string, line_no long, line string"

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from dendrospark.operators.merging import spanning_merges
+from dendrospark.operators.merging import greedy_merges, spanning_merges
 from dendrospark.plans import saved_trees, tree_quality
 
 LINES = "matrix_id long, file_name string, line_no long, line string"
@@ -87,3 +87,26 @@ def test_leaf_order_of_saved_trees(spark, tmp_path):
         order.setdefault(r.tree_id, []).append((r.position, r.point_id))
     assert order[2] == list(enumerate([4, 1, 2, 5, 3, 6], 1))
     assert order[1] == list(enumerate([*range(60, 2, -1), 1, 2], 1))
+
+
+def test_silhouettes_equal_their_definition(spark):
+    rng = random.Random(6)
+    rows = [(m, 2**60 + a, 2**60 + b, float(rng.randint(0, 6))) for m, n in ((1, 9), (2, 2), (3, 14)) for a, b in combinations(range(n), 2)]
+    pairs = spark.createDataFrame(rows, "matrix_id long, src long, dst long, dist double")
+    merges = greedy_merges(pairs, "average", ["matrix_id"]).cache()
+    expected = {}
+    for matrix in (1, 3):
+        dist = {frozenset(r[1:3]): r[3] for r in rows if r[0] == matrix}
+        points = frozenset().union(*dist)
+        tree = [(m.cluster_id, m.left_id, m.right_id, m.height) for m in merges.where(f"matrix_id = {matrix}").orderBy("step").collect()]
+        for _, _, members in clusters_after(points, tree):
+            total = 0
+            for own in members.values():
+                for p in own if len(own) > 1 else ():
+                    mean = lambda others: sum(dist[frozenset((p, q))] for q in others) / len(others)
+                    a, b = mean(own - {p}), min((mean(c) for c in members.values() if c is not own), default=0)
+                    total += (b - a) / max(a, b) if max(a, b) else 0
+            if len(members) > 1:
+                expected[matrix, len(members)] = pytest.approx(total / len(points))
+    found = tree_quality.silhouette_profile(pairs, merges, block_points=4)
+    assert {(r.matrix_id, r.k): r.silhouette for r in found.collect()} == expected
