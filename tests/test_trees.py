@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from dendrospark.operators import trees as TR
+from dendrospark.plans import embeddings, saved_trees
 from dendrospark.sources import dendrogram_text as D
 
 
@@ -31,3 +32,27 @@ def test_saved_tree_validation(spark):
     assert out[1].valid and out[1].merges == 2 and out[1].leaves == 3 and out[1].roots == 1 and out[1].depth == 2
     assert not out[2].valid and out[2].leaves is None
     assert not out[3].valid
+
+
+def test_cuts_of_saved_trees(spark, tmp_path):
+    # Made-up saved trees: a balanced one of five leaves, and one that stopped with four clusters left.
+    rows = [(1, "a", line) for line in ("6,1,2", "7,3,4", "8,6,7", "9,5,8")] + [(2, "a", "6,2,3")]
+    spark.createDataFrame(rows, "tree_id long, file_name string, line string").write.parquet(f"{tmp_path}/saved_dendrograms.parquet")
+    flat = {tuple(r) for r in saved_trees.cut_tree_assign(spark, str(tmp_path), 3).select("tree_id", "point_id", "cluster_id").collect()}
+    assert flat == {(1, 1, 6), (1, 2, 6), (1, 3, 7), (1, 4, 7), (1, 5, 5), (2, 1, 1), (2, 2, 6), (2, 3, 6), (2, 4, 4), (2, 5, 5)}
+    sizes = saved_trees.cluster_sizes_at_k(spark, str(tmp_path), 3).where("size > 1").select("tree_id", "cluster_id", "size").collect()
+    assert {tuple(r) for r in sizes} == {(1, 6, 2), (1, 7, 2), (2, 6, 2)}
+
+
+def test_complete_link_clusters_of_vectors(spark, tmp_path):
+    # Two groups on a line, and one vector far away.
+    places = {1: 0.0, 2: 0.001, 3: 0.003, 4: 1.0, 5: 1.004, 6: 9.0}
+    spark.createDataFrame([(i, [x]) for i, x in places.items()], "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    flat = {r.point_id: (r.cluster_id, r.size) for r in embeddings.complete_link_clustering_at_k(spark, str(tmp_path), 3).collect()}
+    low, high = flat[1][0], flat[4][0]
+    assert flat == {1: (low, 3), 2: (low, 3), 3: (low, 3), 4: (high, 2), 5: (high, 2), 6: (6, 1)}
+    between = {(r.cluster_a, r.cluster_b): (r.min_dist, r.max_dist, r.avg_dist) for r in embeddings.between_cluster_distances(spark, str(tmp_path), 3).collect()}
+    distances = [abs(a - b) for a in (0, 1, 3) for b in (1000, 1004)]
+    assert between[min(low, high), max(low, high)] == (997.0, 1004.0, sum(distances) / 6) and len(between) == 3
+    central = {tuple(r) for r in embeddings.cluster_representatives(spark, str(tmp_path), 3).collect()}
+    assert central == {(low, 2, 3, 3.0, 2.0), (high, 4, 2, 4.0, 4.0), (6, 6, 1, 0.0, 0.0)}
