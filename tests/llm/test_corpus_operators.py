@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -156,6 +157,23 @@ def test_licence_families(spark):
     assert {(r.doc_id, r.paragraph, r.licence) for r in rows} == {(1, 1, "mit"), (2, 0, "cc-by-nc"), (3, 0, "unknown")}
 
 
+def test_wrapped_notices_name_their_family(spark):
+    notices = [(family, text) for family, known in licences.NOTICES.items() for text in known]
+    texts = {i: "\n".join([prose(i, 12), *textwrap.wrap(text, width), prose(i + 1, 12)]) for i, (_, text) in enumerate(notices) for width in [(24, 40, 60)[i % 3]]}
+    texts[100] = """ * Copyright 2024 the authors.
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    texts[101] = "Released under\nthe MIT License.\n" * 3 + "The licence fee rose again this year."
+    rows = licences.find(frame(spark, texts), licences.train(spark)).collect()
+    found = {i: {r.licence for r in rows if r.doc_id == i} for i in texts}
+    assert {i: found[i] for i in range(len(notices))} == {i: {family} for i, (family, _) in enumerate(notices)}
+    named = lambda doc: {r.paragraph: r.licence for r in rows if r.doc_id == doc}
+    assert named(100) == {0: "unknown", 1: "gpl", 2: "gpl", 3: "gpl"}
+    assert named(101) == {1: "mit", 3: "mit", 5: "mit", 6: "unknown"}
+
+
 def test_languages_quality_and_toxicity_on_unseen_documents(spark):
     stems = {"aa": "the ing and ou", "bb": "der ung ich ein", "cc": "que ment eau oi"}
     texts, labels = {}, []
