@@ -16,41 +16,31 @@ from dendrospark.llm.jobs import default_model, documents_of
 from dendrospark.session import cut_lineage
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents as a written table with a ``row_key`` that no two rows share; ids can be null or occur again."""
-    return cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
-
-
-def texts_by_key(rows: DataFrame) -> DataFrame:
-    """The texts for an operator that reports by ``doc_id``, which is the row key here."""
-    return rows.select(F.col("row_key").alias("doc_id"), "text")
-
-
-def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is among ``keys``, without the key."""
-    return rows.join(keys, "row_key", "left_semi").drop("row_key")
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """The texts with their whole rows as ``doc_id``, so that each row gets the result of its own text; ids can be null or occur again."""
+    return docs.select(F.struct("*").alias("doc_id"), "text")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: without letters, or between two languages."""
-    found = language_id.identify(docs, language_id.train(documents_of(spark, sf_dir)))
-    return docs.join(found.where("lang_pred != 'und' and not ambiguous").select("doc_id").distinct(), "doc_id", "left_semi")
+    found = language_id.identify(whole_rows(docs), language_id.train(documents_of(spark, sf_dir)))
+    return found.where("lang_pred != 'und' and not ambiguous").select("doc_id.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble the ones labelled as low quality."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    found = quality.score(docs, quality.train(documents_of(spark, sf_dir), labels))
-    return docs.join(found.where("score >= 0.3").select("doc_id").distinct(), "doc_id", "left_semi")
+    found = quality.score(whole_rows(docs), quality.train(documents_of(spark, sf_dir), labels))
+    return found.where("score >= 0.3").select("doc_id.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near copies: of those with the smallest id, the first; null ids come last."""
-    rows = with_row_keys(docs)
-    found = near_duplicates.groups(texts_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    found = near_duplicates.groups(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     first = found.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return only(rows, first.select("first.row_key"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dendrospark.llm.batches import gram_counts, text_blocks
 from dendrospark.llm.learning import bounded_sample, fit_logistic
@@ -90,7 +91,7 @@ def identify(documents: DataFrame, model: LanguageModel, ambiguous_below: float
 
     A null text, a text without letters, or a model that learned from no rows gives ``und`` with
     score 0 and ambiguous true. A document whose best two languages lie within ``ambiguous_below``
-    is ambiguous. Repeated rows each get their own result row.
+    is ambiguous. Repeated rows each get their own result row. ``doc_id`` can have any type.
     """
     rows = documents.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
 
@@ -110,4 +111,5 @@ def identify(documents: DataFrame, model: LanguageModel, ambiguous_below: float
                 ["doc_id", "lang_pred", "score", "ambiguous"],
             )
 
-    return rows.mapInArrow(score, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    columns = StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    return rows.mapInArrow(score, columns)

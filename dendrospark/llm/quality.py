@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from dendrospark.llm.batches import Block, gram_counts, text_blocks
 from dendrospark.llm.learning import bounded_sample
@@ -98,7 +99,7 @@ def score(documents: DataFrame, model: QualityModel, neighbours: int = 15, empty
     """(doc_id, score) for every document from its whole text; higher means label 1 is likelier.
 
     A null or empty text scores ``empty_score``; a model without labelled rows scores everything 0.5.
-    Repeated rows each get their own result row.
+    Repeated rows each get their own result row. ``doc_id`` can have any type.
     """
 
     def run(batches):
@@ -110,4 +111,5 @@ def score(documents: DataFrame, model: QualityModel, neighbours: int = 15, empty
                 out[block.first : block.first + block.rows][np.diff(block.bounds) == 0] = empty_score
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.clip(out, 0, 1))], ["doc_id", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    columns = StructType([documents.schema["doc_id"]]).add("score", "double")
+    return documents.select("doc_id", "text").mapInArrow(run, columns)

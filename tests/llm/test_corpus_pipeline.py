@@ -22,3 +22,19 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(8, a), (7, a), (7, a), (7, a + " more"), (7, b), (None, b), (None, c), (None, c)]
     kept = rows_of(corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCUMENTS), ""))
     assert len(kept) == 3 and {(doc, text.removesuffix(" more")) for doc, text in kept} == {(7, a), (7, b), (None, c)}
+
+
+def test_each_row_is_judged_by_its_own_text(spark, tmp_path):
+    stems, junk = ["the ing and ou", "der ung ich ein"], "XX!! " * 60
+    known = [(i, junk if i % 5 == 0 else prose(i, stems[i % 2]), ["en", "de"][i % 2], int(i % 5 > 0)) for i in range(200)]
+    known = spark.createDataFrame(known, "doc_id long, text string, lang string, quality int")
+    known.where("quality = 1").write.parquet(f"{tmp_path}/languages/documents.parquet")
+    known.write.parquet(f"{tmp_path}/qualities/documents.parquet")
+    known.select("doc_id", "quality").write.parquet(f"{tmp_path}/qualities/labels.parquet")
+    good = [(None, prose(900, stems[0])), (None, prose(901, stems[1])), (5, prose(902, stems[0]))]
+    for stage, folder, bad in (
+        (corpus_pipeline.keep_known_language, "languages", "12 ?!"),
+        (corpus_pipeline.keep_good_quality, "qualities", junk),
+    ):
+        documents = spark.createDataFrame([*good, (5, bad), (None, bad)], DOCUMENTS)
+        assert rows_of(stage(spark, documents, f"{tmp_path}/{folder}")) == sorted(good, key=str)
