@@ -46,6 +46,29 @@ def text_blocks(column: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 256)
         first = last
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], max_bytes: int = 24 << 20) -> Iterator[pa.Table]:
+    """Tables of about ``max_bytes``, or of one larger group, from batches sorted by ``keys``; no group is ever split."""
+    held, size, wanted = [], 0, max_bytes
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size < wanted:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        other = np.zeros(len(table), bool)
+        for key in keys:
+            values = table.column(key).to_numpy()
+            other |= values != values[-1]
+        cut = int(np.flatnonzero(other)[-1]) + 1 if other.any() else 0
+        if cut:
+            yield table.slice(0, cut)
+        rest = table.slice(cut)
+        held, size = rest.to_batches(), rest.nbytes
+        wanted = max(max_bytes, 2 * size)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def gram_counts(block: Block, bits: int, fold_case: bool) -> np.ndarray:
     """Counts of hashed byte pairs and triples per row, ``2**bits`` columns.
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dendrospark.llm import decontamination, language_id, licences, near_duplicates, nearest_vectors, quality, sentencepiece_codec, shards, toxicity
+from dendrospark.llm import decontamination, language_id, licences, near_duplicates, nearest_vectors, quality, repeated_passages
+from dendrospark.llm import sentencepiece_codec, shards, toxicity
 from dendrospark.llm.learning import held_out
 
 
@@ -46,6 +47,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.groups(documents_of(spark, data_dir))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of 13 words that an earlier one has too, and a digest of the others."""
+    kept = repeated_passages.remove_repeats(documents_of(spark, data_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words of every document lie in passages of benchmark items, and which items those are."""
     phrases = decontamination.phrases_of(spark.read.parquet(f"{data_dir}/benchmark.parquet"))

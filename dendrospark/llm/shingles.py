@@ -9,6 +9,8 @@ from dendrospark.llm.batches import LOWER, Block
 #: Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
+#: Codes under which A-Z and a-z are the same.
+FOLDED_CODES = BYTE_CODES[LOWER]
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -19,8 +21,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word with A-Z lower-cased, and how many words stand before each row's first one."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray, codes: np.ndarray = FOLDED_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, by default with A-Z lower-cased, and how many words stand before each row's first one."""
     inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -32,8 +34,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) ->
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), STEP, np.uint64))
-    codes = np.where(inside[starts[0] :], BYTE_CODES[LOWER[data[starts[0] :]]] * powers[place], np.uint64(0))
-    return mixed(np.add.reduceat(codes, starts - starts[0])), np.searchsorted(starts, bounds)
+    values = np.where(inside[starts[0] :], codes[data[starts[0] :]] * powers[place], np.uint64(0))
+    return mixed(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(block: Block, width: int) -> list[np.ndarray]:
