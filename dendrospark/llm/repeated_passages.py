@@ -3,7 +3,8 @@
 Every run of ``width`` words is a window, and its minimiser is the smallest hash among its short
 word runs. Neighbouring windows mostly share it, so they travel together as one packed row to the
 minimiser's bucket. Equal windows have equal minimisers and meet there; sorting a bucket's windows
-shows which of them began in an earlier document.
+shows which of them began in an earlier document. A minimiser with very many rows has several
+buckets, and the first documents of each are compared once more.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dendrospark.llm.batches import Block, text_blocks, whole_groups
@@ -21,8 +23,6 @@ from dendrospark.session import cut_lineage
 
 #: Words in the short runs that minimisers are taken from.
 GRAM = 3
-PACKED = "minimiser long, doc_id long, version int, place int, windows array<long>"
-SALTS = 16
 
 
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -67,8 +67,8 @@ def packed_windows(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np
     return least[fresh], row, at[fresh] - firsts[row], np.append(fresh, len(at)), run_hashes(words, width)[at]
 
 
-def busy_minimisers(documents: DataFrame, width: int, often: int = 4, chunk: int = 1_000_000, share: int = 100_000, least: int = 1_000) -> np.ndarray:
-    """Minimisers with so many rows that one bucket should not take them all.
+def busy_minimisers(documents: DataFrame, width: int, often: int = 4, chunk: int = 1_000_000, share: int = 1_000_000, least: int = 1_000) -> pd.DataFrame:
+    """(minimiser, parts) of minimisers with too many rows for one bucket, and the number of parts to deal them to.
 
     These hold at least a ``share``-th of all packed rows, so there are at most ``share`` of them, and at least
     ``least`` rows. Only those found ``often`` within about ``chunk`` rows are counted; it steers the way that windows
@@ -95,72 +95,77 @@ def busy_minimisers(documents: DataFrame, width: int, often: int = 4, chunk: int
     found = documents.select("text").mapInArrow(run, "minimiser long, found long").groupBy("minimiser").agg(F.sum("found").alias("found"))
     found = cut_lineage(found.where(F.col("minimiser").isNull() | (F.col("found") >= least)))
     total = found.where("minimiser is null").agg(F.sum("found")).first()[0] or 0
-    busy = found.where(F.col("minimiser").isNotNull() & (F.col("found") * share >= total)).select("minimiser").toPandas()
-    return np.sort(busy["minimiser"].to_numpy(np.int64).view(np.uint64))
+    most = max(least, total // share)
+    busy = found.where(F.col("minimiser").isNotNull() & (F.col("found") >= most))
+    return busy.select("minimiser", (1 + F.ceil(F.col("found") / most)).alias("parts")).orderBy("minimiser").toPandas()
 
 
-def packed_rows(texts: DataFrame, width: int, busy: np.ndarray, of_busy: bool) -> DataFrame:
-    """Packed windows of (doc_id, version, text), either those of the busy minimisers or all others."""
+def packed_rows(texts: DataFrame, width: int, busy: pd.DataFrame) -> DataFrame:
+    """Packed windows of (doc_id, version, text). Those of a busy minimiser are dealt to parts by doc_id; other rows have part -1."""
+    known, parts = busy["minimiser"].to_numpy(np.int64), busy["parts"].to_numpy(np.int64)
 
     def run(batches):
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 minimisers, row, place, begins, windows = packed_windows(block, width)
-                kept = np.isin(minimisers, busy) == of_busy
-                sizes = np.diff(begins)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(sizes[kept])), pa.int32()), pa.array(windows[np.repeat(kept, sizes)].view(np.int64))
-                )
-                taken = pa.array(row[kept] + block.first)
-                columns = [pa.array(minimisers[kept].view(np.int64)), *(batch.column(c).take(taken) for c in ("doc_id", "version"))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(place[kept], pa.int32()), lists], names)
+                minimisers, taken = minimisers.view(np.int64), pa.array(row + block.first)
+                doc, version = (batch.column(c).take(taken) for c in ("doc_id", "version"))
+                part = np.full(len(row), -1)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, minimisers), len(known) - 1)
+                    dealt = (mixed(doc.to_numpy().view(np.uint64)) % parts[at].view(np.uint64)).astype(np.int64)
+                    part = np.where(known[at] == minimisers, dealt, -1)
+                lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(windows.view(np.int64)))
+                columns = [pa.array(minimisers), pa.array(part, pa.int32()), doc, version, pa.array(place, pa.int32()), lists]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["minimiser", "doc_id", "version", "place", "windows"]
-    return texts.mapInArrow(run, PACKED)
+    names = ["minimiser", "part", "doc_id", "version", "place", "windows"]
+    return texts.mapInArrow(run, "minimiser long, part int, doc_id long, version int, place int, windows array<long>")
 
 
 def repeats_in_buckets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Word spans (doc_id, version, start, stop) of windows that a smaller doc_id in the same bucket has too."""
-    for table in whole_groups(batches, ["minimiser"]):
+    """Word spans of windows that a smaller doc_id in the same bucket has too: (doc_id, version, start, stop, window).
+
+    ``window`` is null there. Where a minimiser has several parts, windows that begin in no smaller doc_id of theirs
+    follow with their hash, for comparison with the other parts.
+    """
+    for table in whole_groups(batches, ["minimiser", "part"]):
         lists = table.column("windows").combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy())
         windows = lists.flatten().to_numpy()
         row = np.repeat(np.arange(len(table)), sizes)
-        doc = table.column("doc_id").to_numpy()[row]
-        order = np.argsort(windows)
-        begins = np.flatnonzero(np.append(True, np.diff(windows[order]) != 0))
+        part, doc = (table.column(c).to_numpy()[row] for c in ("part", "doc_id"))
+        order = np.lexsort((part, windows)) if (part >= 0).any() else np.argsort(windows)
+        begins = np.flatnonzero(np.append(True, (np.diff(windows[order]) != 0) | (np.diff(part[order]) != 0)))
         first = np.minimum.reduceat(doc[order], begins)
         again = np.zeros(len(windows), bool)
         again[order] = doc[order] > np.repeat(first, np.diff(np.append(begins, len(order))))
 
         # Neighbouring repeated windows of a row make one span.
         hit = np.flatnonzero(again)
-        if not len(hit):
-            continue
         joined = (np.diff(hit) == 1) & (np.diff(row[hit]) == 0)
-        start, stop = hit[np.append(True, ~joined)], hit[np.append(~joined, True)]
+        edge = np.ones(min(len(hit), 1), bool)
+        left = np.flatnonzero(~again & (part >= 0))
+        start, stop = (np.append(side, left) for side in (hit[np.append(edge, ~joined)], hit[np.append(~joined, edge)]))
         owner = row[start]
         offset = table.column("place").to_numpy()[owner] - (np.cumsum(sizes) - sizes)[owner]
         columns = [table.column(c).combine_chunks().take(pa.array(owner)) for c in ("doc_id", "version")]
         spans = [pa.array(start + offset, pa.int32()), pa.array(stop + offset + width, pa.int32())]
-        yield pa.RecordBatch.from_arrays([*columns, *spans], ["doc_id", "version", "start", "stop"])
+        names = pa.array(windows[start], mask=np.arange(len(start)) < len(start) - len(left))
+        yield pa.RecordBatch.from_arrays([*columns, *spans, names], ["doc_id", "version", "start", "stop", "window"])
 
 
 def repeated_spans(documents: DataFrame, width: int) -> DataFrame:
     """(doc_id, version, spans): the word spans of each text to remove; ``version`` tells texts of one doc_id apart."""
     texts = documents.where("doc_id is not null and text is not null")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
-    busy = busy_minimisers(texts, width)
-    packed = packed_rows(texts, width, busy, False).repartition("minimiser").sortWithinPartitions("minimiser")
-    spans = packed.mapInArrow(lambda batches: repeats_in_buckets(batches, width), "doc_id long, version int, start int, stop int")
-    if len(busy):
-        # Windows of busy minimisers go on their own: aggregated where they are, then joined in salted parts.
-        single = packed_rows(texts, width, busy, True).select("doc_id", "version", "place", F.posexplode("windows").alias("further", "window"))
-        first = single.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        first = first.select("window", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-        single = single.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(first, ["window", "salt"]).where("doc_id > first")
-        start = F.col("place") + F.col("further")
-        spans = spans.unionByName(single.select("doc_id", "version", start.alias("start"), (start + width).alias("stop")))
+    packed = packed_rows(texts, width, busy_minimisers(texts, width))
+    packed = packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
+    schema = "doc_id long, version int, start int, stop int, window long"
+    found = cut_lineage(packed.mapInArrow(lambda batches: repeats_in_buckets(batches, width), schema))
+    first = F.min("doc_id").over(Window.partitionBy("window"))  # at most one document for each part
+    late = found.where("window is not null").withColumn("first", first).where("doc_id > first").drop("first")
+    spans = found.where("window is null").unionByName(late)
     return cut_lineage(spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
 

@@ -34,7 +34,7 @@ def without_repeats(texts: list, width: int) -> list:
 def test_repeats_equal_brute_force(spark, monkeypatch, least):
     if least == 2:  # send all repeated minimisers the way of busy ones
         found = repeated_passages.busy_minimisers
-        monkeypatch.setattr(repeated_passages, "busy_minimisers", lambda t, w: found(t, w, often=2, share=10**9, least=2))
+        monkeypatch.setattr(repeated_passages, "busy_minimisers", lambda t, w: found(t, w, often=2, least=2))
     rng = random.Random(5)
     prose = lambda n: " ".join(rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(n))
     common, long = prose(20), prose(9_000)
