@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # fraction), optional exponent.
 DECIMAL_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-# Characters trimmed from both ends of a field: space, tab and carriage return.
-FIELD_BLANKS = r"^[ \t\r]+|[ \t\r]+$"
+# Characters trimmed from both ends of a field: space, tab and carriage return. Patterns here end
+# in \z, as $ also matches before a line break at the end.
+FIELD_BLANKS = r"^[ \t\r]+|[ \t\r]+\z"
 
 
 def trim_field(c: Column) -> Column:
@@ -24,7 +25,7 @@ def split_fields(line: Column) -> Column:
 
 
 def is_decimal(c: Column) -> Column:
-    return c.rlike(f"^{DECIMAL_NUMBER}$")
+    return c.rlike(rf"^({DECIMAL_NUMBER})\z")
 
 
 def whole_number(c: Column) -> Column:
@@ -34,16 +35,16 @@ def whole_number(c: Column) -> Column:
     value or one outside the BIGINT range gives NULL. Plain digits, the usual case,
     skip the costly look at fraction and exponent.
     """
-    plain = F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.try_cast("bigint"))
+    plain = F.when(c.rlike(r"^[+-]?[0-9]{1,18}\z"), c.try_cast("bigint"))
     return plain.when(is_decimal(c) & _is_whole(c), c.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def _is_whole(c: Column) -> Column:
     """Whether a decimal text has no fraction, judged by its digits: a cast would round a very small one away."""
-    fraction = F.length(F.regexp_replace(F.regexp_extract(c, r"\.([0-9]*)", 1), "0+$", ""))
-    zeros = F.length(F.regexp_extract(c, r"^[+-]?[0-9]*?(0*)(\.|[eE]|$)", 1))
-    exponent = F.coalesce(F.regexp_extract(c, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    return c.rlike(r"^[+-]?[0.]+([eE]|$)") | F.when(fraction > 0, exponent >= fraction).otherwise(exponent >= -zeros)
+    fraction = F.length(F.regexp_replace(F.regexp_extract(c, r"\.([0-9]*)", 1), r"0+\z", ""))
+    zeros = F.length(F.regexp_extract(c, r"^[+-]?[0-9]*?(0*)(\.|[eE]|\z)", 1))
+    exponent = F.coalesce(F.regexp_extract(c, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int"), F.lit(0))
+    return c.rlike(r"^[+-]?[0.]+([eE]|\z)") | F.when(fraction > 0, exponent >= fraction).otherwise(exponent >= -zeros)
 
 
 def finite_double(c: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dendrospark.operators.ranking import rank_within_groups, running_total
@@ -46,10 +46,9 @@ def closest_pair_per_group(pairs: DataFrame, group_cols: Sequence[str]) -> DataF
 
 def farthest_pairs(pairs: DataFrame, m: int) -> DataFrame:
     """The ``m`` pairs with the largest distance, ranked (ties: smaller src, then dst)."""
-    top = pairs.orderBy(F.desc("dist"), "src", "dst").limit(m)
-    return rank_within_groups(top, [], [F.desc("dist"), F.col("src"), F.col("dst")], num_partitions=1).select(
-        "rank", "src", "dst", "dist"
-    )
+    order = [F.desc("dist"), F.col("src"), F.col("dst")]
+    top = pairs.orderBy(*order).limit(m)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "src", "dst", "dist")
 
 
 def farthest_pairs_per_group(pairs: DataFrame, group_cols: Sequence[str], keep: DataFrame) -> DataFrame:

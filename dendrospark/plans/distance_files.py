@@ -45,7 +45,7 @@ def load_distance_matrices(spark: SparkSession, data_dir: str, dest: str | None
 
 def matrix_profile(lines: DataFrame) -> DataFrame:
     """Per matrix: lines, malformed, and for accepted matrices the pair statistics."""
-    parsed = DT.parse_lines(lines)
+    parsed = cut_lineage(DT.parse_lines(lines).drop("line"))
     verdicts = DT.matrix_verdicts(parsed)
     rows = parsed.join(verdicts.where(~F.col("rejected")).select("matrix_id"), "matrix_id").select(
         "matrix_id", "src", "dst", "dist"
@@ -88,7 +88,7 @@ def matrix_profile(lines: DataFrame) -> DataFrame:
 
 def matrix_completeness(lines: DataFrame) -> DataFrame:
     """Per matrix: malformed line count and, for accepted matrices, missing pairs."""
-    parsed = DT.parse_lines(lines)
+    parsed = cut_lineage(DT.parse_lines(lines).drop("line"))
     verdicts = DT.matrix_verdicts(parsed)
     accepted = verdicts.where(~F.col("rejected")).select("matrix_id")
     canon = DT.canonical_matrix_pairs(parsed.join(accepted, "matrix_id", "left_semi"))

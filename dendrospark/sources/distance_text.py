@@ -51,11 +51,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each distinct line; adds src, dst, dist and a ``malformed`` flag."""
-    return _parse(distinct_lines(lines))
-
-
-def _parse(lines: DataFrame) -> DataFrame:
-    parsed = lines.withColumn("_f", split_fields(F.col("line")))
+    parsed = distinct_lines(lines).withColumn("_f", split_fields(F.col("line")))
     src = whole_number(F.get(F.col("_f"), 0))
     dst = whole_number(F.get(F.col("_f"), 1))
     dist = finite_double(F.get(F.col("_f"), 2))
@@ -84,9 +80,10 @@ def matrix_verdicts(parsed: DataFrame) -> DataFrame:
     ).withColumn("rejected", F.col("malformed") > 0)
 
 
-def rejected_matrices(lines: DataFrame) -> DataFrame:
-    """Matrices with a malformed line; copies of a line need not be removed to find them."""
-    return _parse(lines).where("malformed").select("matrix_id").distinct()
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows of those matrices in which no line is malformed. Both are read from ``parsed``, so write it first."""
+    rejected = parsed.where("malformed").select("matrix_id").distinct()
+    return parsed.join(rejected, "matrix_id", "left_anti").select(*LINE_KEY, "src", "dst", "dist")
 
 
 def read_distances(lines: DataFrame) -> DataFrame:
@@ -95,9 +92,7 @@ def read_distances(lines: DataFrame) -> DataFrame:
     Diagonal, lower-orientation and repeated pairs are kept; matrices with a
     malformed line give no rows.
     """
-    parsed = parse_lines(lines)
-    good = parsed.join(rejected_matrices(lines), "matrix_id", "left_anti")
-    return good.select(*LINE_KEY, "src", "dst", "dist")
+    return accepted_rows(cut_lineage(parse_lines(lines).drop("line")))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -105,10 +100,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("malformed").select(*LINE_KEY, "line")
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Every line of every rejected matrix, malformed or not."""
-    parsed = parse_lines(lines)
-    return parsed.join(rejected_matrices(lines), "matrix_id", "left_semi").select(*LINE_KEY, "line", "malformed")
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """Every parsed line of every rejected matrix, malformed or not."""
+    rejected = parsed.where("malformed").select("matrix_id").distinct()
+    return parsed.join(rejected, "matrix_id", "left_semi").select(*LINE_KEY, "line", "malformed")
 
 
 def canonical_matrix_pairs(rows: DataFrame, largest: bool = False) -> DataFrame:
@@ -149,8 +144,9 @@ def ingest_distance_matrices(lines: DataFrame, pairs_path: str, quarantine_path:
     sides keeps no rows where it was: an empty row (without src, or without line_no) takes their place.
     Read the tables with :func:`ingested`.
     """
-    quarantine = cut_lineage(quarantined_lines(lines))
-    pairs = cut_lineage(load_distance_matrices(lines))
+    parsed = cut_lineage(parse_lines(lines))
+    quarantine = cut_lineage(quarantined_lines(parsed))
+    pairs = cut_lineage(canonical_matrix_pairs(accepted_rows(parsed)))
     for table, path, spread in ((pairs, pairs_path, ["src", "dst"]), (quarantine, quarantine_path, ["file_name", "line_no"])):
         emptied = lines.select("matrix_id").distinct().join(table.select("matrix_id").distinct(), "matrix_id", "left_anti")
         overwrite_partitions(table.unionByName(emptied, allowMissingColumns=True), path, "matrix_id", spread)

@@ -152,3 +152,15 @@ def test_publishing_survives_stops_and_resubmissions(spark, monkeypatch):
     assert req.publish_requests(again, lines, root).count() == 3
     assert _trees(root) == {"dendrogram-1.txt": trees["dendrogram-1.txt"][:3], "dendrogram-2.txt": []}
     assert spark.read.parquet(f"{root}/_status").count() == 2
+
+
+def test_requests_cannot_write_outside_their_folder(spark, tmp_path):
+    root, lines = tmp_path / "out-root", _lines(spark)
+    paths = {1: "../outside", 2: "in/../../outside", 3: "in/..", 4: "in/..dots/"}
+    sent = _requests(spark, [(i, 1, "min", 1, 1) for i in paths]).drop("dest_path")
+    sent = sent.join(spark.createDataFrame(list(paths.items()), "request_id long, dest_path string"), "request_id")
+    merges = req.publish_requests(sent, lines, str(root))
+    assert {r.request_id for r in merges.collect()} == {4}
+    assert os.listdir(tmp_path) == ["out-root"] and (root / "in/..dots/dendrogram-4.txt").exists()
+    status = spark.read.parquet(f"{root}/_status").collect()
+    assert {r.request_id: (r.status, r.reason) for r in status} == {i: ("rejected", "outside_path") if i < 4 else ("done", None) for i in paths}

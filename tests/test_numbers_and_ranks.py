@@ -1,7 +1,11 @@
 """Whole numbers in text fields, and ranks without shuffle reuse."""
 
-from dendrospark.functions.numbers import whole_number
+from math import ceil
+
+from dendrospark.functions.numbers import finite_double, is_decimal, whole_number
+from dendrospark.operators.groups import approx_median_distance
 from dendrospark.operators.ranking import rank_within_groups
+from dendrospark.sources import dendrogram_text, distance_text
 
 
 def test_whole_numbers(spark):
@@ -22,3 +26,32 @@ def test_ranks_do_not_depend_on_shuffle_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     expected = ranked.sort_values(["g", "v", "id"]).groupby("g").cumcount() + 1
     assert (ranked["rank"] == expected.sort_index()).all() and len(ranked) == 5000
+
+
+def test_line_breaks_make_a_field_malformed(spark):
+    breaks = ["\n", "\r\n", "\u0085", "\u2028", "\u2029"]
+    fields = spark.createDataFrame([(f"5{b}",) for b in breaks], "field string")
+    read = fields.select(is_decimal(fields.field).alias("d"), whole_number(fields.field).alias("w"), finite_double(fields.field).alias("f"))
+    assert {tuple(r) for r in read.collect()} == {(False, None, None)}
+    texts = ["1,2,5", "1,2,5\n", "1,2,5,6\u2028", "1,2\n,5", "1,2,5\r", " 1 ,\t2,5 "]
+    lines = spark.createDataFrame([(i, "part", 1, t) for i, t in enumerate(texts)], "matrix_id long, file_name string, line_no long, line string")
+    assert {r.matrix_id for r in distance_text.read_distances(lines).collect()} == {0, 4, 5}
+    assert {r.matrix_id for r in distance_text.malformed_lines(lines).collect()} == {1, 2, 3}
+    assert {r.matrix_id: r.value for r in distance_text.parse_numeric(lines).collect()} == {0: 5, 1: None, 2: 5, 3: 5, 4: 5, 5: 5}
+    saved = spark.createDataFrame([(1, "4,1,2\n"), (1, "5,3,4")], "tree_id long, line string")
+    assert {r.line: r.cluster_id for r in dendrogram_text.parse_saved_lines(saved).collect()} == {"4,1,2\n": None, "5,3,4": 5}
+
+
+def test_approximate_medians_stay_within_their_rank_error(spark):
+    points = 160
+    pairs = [(a, b, float((a * 7919 + b * 104729) % 3001)) for a in range(points) for b in range(a + 1, points)]
+    pairs += [(1000, 1001, 4.0), (1001, 1002, 4.0), (1000, 1002, 4.0)]
+    groups = [(p, 1 if p < 150 else 2) for p in range(points)] + [(p, 3) for p in (1000, 1001, 1002)]
+    found = approx_median_distance(spark.createDataFrame(pairs, "src long, dst long, dist double"), spark.createDataFrame(groups, "point_id long, group_id long"))
+    of = dict(groups)
+    rows = {r.group_id: r for r in found.collect()}
+    for group in (1, 2, 3):
+        values = sorted(d for a, b, d in pairs if of[a] == of[b] == group)
+        middle, error = ceil(len(values) / 2), max(1, ceil(len(values) / 100))
+        low, high = values[max(1, middle - error) - 1], values[min(len(values), middle + error) - 1]
+        assert rows[group].pairs == len(values) and low <= rows[group].approx_median <= high
