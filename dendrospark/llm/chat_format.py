@@ -1,8 +1,9 @@
 """Conversations as one training text each, with a mask over what the assistant says.
 
 A turn reads ``[INST]role[/INST]text</s>``. Every turn is first written as it is and read back by
-the grammar; where that does not give the same turn, its text is escaped, so the finished
-conversation always parses to its source.
+the grammar, in which a mark always ends what stands before it; where that does not give the same turn,
+its role and text are escaped. So the finished conversation always parses to its source, and no role or
+text holds a mark that a tokenizer could take for the template's.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ def rendered(role: Column, text: Column) -> Column:
     return F.concat(F.lit(OPEN), role, F.lit(CLOSE), text, F.lit(END))
 
 
+def before_marks(text: Column) -> Column:
+    for mark in (OPEN, CLOSE, END):
+        text = F.substring_index(text, mark, 1)
+    return text
+
+
 def parsed(formatted: Column) -> Column:
     """The turns of a formatted conversation, as an array of (role, text): the grammar's only reading."""
     parts = F.split(formatted, END.replace("/", r"\/"))
@@ -39,7 +46,7 @@ def parsed(formatted: Column) -> Column:
     def turn(part: Column) -> Column:
         role = F.substring_index(part, CLOSE, 1)
         text = F.substr(part, F.length(role) + len(CLOSE) + 1)
-        return F.struct(unescaped(F.substr(role, F.lit(len(OPEN) + 1))).alias("role"), unescaped(text).alias("text"))
+        return F.struct(unescaped(before_marks(F.substr(role, F.lit(len(OPEN) + 1)))).alias("role"), unescaped(before_marks(text)).alias("text"))
 
     return F.transform(turns, turn)
 
@@ -84,6 +91,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     back = read_back(format_conversations(turns))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select(
-        "conv_id", "n_turns", F.sha2(lines, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
     )

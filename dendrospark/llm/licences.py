@@ -34,6 +34,8 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ],
+    "agpl": ["This program is licensed under the GNU Affero General Public License, version 3."],
+    "apache-1.1": ["Licensed under the Apache License, Version 1.1.", "Licensed under the Apache Software License, Version 1.1."],
     "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
     "bsd": [
         "Licensed under the BSD 3-Clause License.",
@@ -43,8 +45,25 @@ NOTICES = {
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "public-domain": ["This is free and unencumbered software released into the public domain.", "To the extent possible under law, the author has waived all copyright (CC0 1.0 Universal)."],
 }
+#: How SPDX lines name each family, as far as all its versions agree.
+SPDX_NAMES = {
+    "mit": "MIT", "apache-2.0": "Apache-2.0", "apache-1.1": "Apache-1.1", "gpl": "GPL", "agpl": "AGPL", "lgpl": "LGPL", "bsd": "BSD", "mpl-2.0": "MPL-2.0",
+    "cc-by": "CC-BY", "cc-by-sa": "CC-BY-SA", "cc-by-nc": "CC-BY-NC", "cc-by-nd": "CC-BY-ND", "cc-by-nc-sa": "CC-BY-NC-SA", "cc-by-nc-nd": "CC-BY-NC-ND",
+    "public-domain": "CC0",
+}
+SPDX = "SPDX-License-"
+for _family, _name in SPDX_NAMES.items():
+    NOTICES[_family].append(f"{SPDX}Identifier: {_name}")
+#: Words and pairs of words that tell families with like notices apart. A notice fits no text that has one which its family lacks.
+TELLING = [
+    "affero", "lesser", "version 1", "by sa", "by nc", "by nd", "nc sa", "nc nd", "sharealike", "noncommercial", "noderivatives",
+    "not licensed", "not released", "not distributed", "not covered", "never licensed", "longer licensed", "longer released",
+]
 #: Sentences that speak of licences without granting one.
 OTHERS = [
     "All rights reserved.", "Copyright 2024 the authors.", "See the license file for details.", "You need a driving license to rent a car.",
@@ -97,13 +116,16 @@ def find(documents: DataFrame, model: LicenceModel, least_overlap: float = 0.7)
 
     Paragraphs are the lines of a text, counted from 0. A line that names no licence by itself is judged once more
     together with the lines around it that complete a notice, so each mention in a wrapped notice gets its family.
-    ``licence`` is ``unknown`` when no family passes the threshold or less than ``least_overlap`` of every notice of
-    the proposed family is there; ``chance`` and ``overlap`` are then those of the line alone. Null and empty texts
+    ``licence`` is ``unknown`` when no family passes the threshold, less than ``least_overlap`` of every notice of
+    the proposed family is there, or words tell of another family or of no grant; ``chance`` and ``overlap`` are then those of the line alone. Null and empty texts
     have no paragraphs. Repeated rows are reported each.
     """
     notices = [(family, text) for family, texts in NOTICES.items() for text in texts]
     known = documents.sparkSession.createDataFrame(notices, "family string, notice string")
-    known = known.agg(F.collect_list(F.struct("family", grams(words_of(F.col("notice"))).alias("grams"))).alias("notices"))
+    known = known.withColumn("grams", grams(words_of(F.replace("notice", F.lit(SPDX), F.lit("")))))
+    own = known.groupBy("family").agg(F.flatten(F.collect_list("grams")).alias("own"))
+    known = known.join(own, "family").withColumn("foreign", F.array_except(F.array(*map(F.lit, TELLING)), "own"))
+    known = known.agg(F.collect_list(F.struct("family", "grams", "foreign")).alias("notices"))
     lines = mentions(documents).crossJoin(F.broadcast(known)).withColumn("grams", grams(F.col("words")))
     alone = judged(lines, model, least_overlap).withColumnRenamed("found", "alone")
     whole = judged(alone.withColumn("grams", F.when(F.col("alone.licence") == UNKNOWN, completed(least_overlap))), model, least_overlap)
@@ -168,7 +190,8 @@ def judged(rows: DataFrame, model: LicenceModel, least_overlap: float) -> DataFr
     scored = scored.select(*columns, "grams", chances.alias("chances")).withColumn("chance", F.array_max("chances"))
     family = F.element_at(F.array(*map(F.lit, model.families[1:])), F.array_position("chances", F.col("chance")).cast("int"))
     scored = scored.withColumn("family", family)
-    overlap = F.array_max(F.transform(F.filter("notices", lambda n: n["family"] == F.col("family")), lambda n: share(n, F.col("grams"))))
-    scored = scored.withColumn("overlap", overlap)
+    fitting = F.filter("notices", lambda n: (n["family"] == F.col("family")) & ~F.arrays_overlap(n["foreign"], "grams"))
+    overlap = F.array_max(F.transform(fitting, lambda n: share(n, F.col("grams"))))
+    scored = scored.withColumn("overlap", F.coalesce(overlap, F.lit(0.0)))
     sure = (F.col("chance") >= model.threshold) & (F.col("overlap") >= least_overlap)
     return scored.select(*columns, F.struct(F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("licence"), "chance", "overlap").alias("found"))

@@ -133,9 +133,13 @@ def merged_pieces(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
     ]
 
 
-def merged_long(word: str, vocabulary: Vocabulary) -> bytes:
+def scores_by_text(vocabulary: Vocabulary) -> dict[str, tuple[float, int]]:
+    """The negative score and the id of every piece."""
+    return {vocabulary.texts[i].decode(): (-score, i) for score, i in zip(vocabulary.scores, vocabulary.ids)}
+
+
+def merged_long(word: str, vocabulary: Vocabulary, scores: dict[str, tuple[float, int]]) -> bytes:
     """The same merges for one very long word, with a queue in place of a search over all its neighbours."""
-    scores = {text: (-score, i) for text, score, i in zip((vocabulary.texts[i].decode() for i in vocabulary.ids), vocabulary.scores, vocabulary.ids)}
     ends, before, size = list(range(1, len(word) + 1)), list(range(-1, len(word))), len(word)
     queue = [(scores[word[i : i + 2]][0], i, i + 1, i + 2) for i in range(size - 1) if word[i : i + 2] in scores]
     heapq.heapify(queue)
@@ -213,6 +217,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, remembered: int = 300_000, at_once: int = 1 << 21):
         self.vocabulary, self.remembered, self.at_once = vocabulary, remembered, at_once
         self.known: dict[str, bytes] = {}
+        self.scores: dict[str, tuple[float, int]] = {}  # filled for the first very long word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [WORDS.findall(" " + text) if text else [] for text in texts]
@@ -223,7 +228,8 @@ class Encoder:
             by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
             if self.vocabulary.merges and length > LONG_WORD:
-                self.known.update((word, merged_long(word, self.vocabulary)) for word in words)
+                self.scores = self.scores or scores_by_text(self.vocabulary)
+                self.known.update((word, merged_long(word, self.vocabulary, self.scores)) for word in words)
                 continue
             pieces_of = merged_pieces if self.vocabulary.merges else best_pieces
             step = max(self.at_once // (32 * length), 1)
@@ -255,7 +261,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows with a column ``decoded``: the text that ``token_ids`` stand for."""
+    """The rows with a column ``decoded``, added or replaced: the text that ``token_ids`` stand for."""
+    encoded = encoded.drop("decoded")
     place = encoded.columns.index("token_ids")
 
     def run(batches):

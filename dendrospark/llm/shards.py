@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BITS = 62
-#: The directory is this many bits finer than even shards would need.
+#: The first directory is this many bits finer than even shards would need; what is crowded there uses all bits.
 SPARE_BITS = 4
 
 
-def directory(sizes: DataFrame, max_bytes: int, bits: int) -> DataFrame:
+def directory(sizes: DataFrame, max_bytes: int, bits: int, known_bits: int = 0) -> DataFrame:
     """(cell, depth, shard_bytes) for each hash prefix of ``bits`` bits found in (cell, n_bytes).
 
-    ``depth`` is the number of bits that name the cell's shard: the fewest with which its rows fit, or all.
+    ``depth`` is the number of bits that name the cell's shard: the fewest, from ``known_bits`` on, with which its rows fit, or all.
     """
     cells = sizes.groupBy("cell").agg(F.sum("n_bytes").alias("cell_bytes"))
-    levels = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+    levels = cells.select("*", F.explode(F.sequence(F.lit(known_bits), F.lit(bits))).alias("depth"))
     levels = levels.withColumn("name", F.expr(f"shiftright(cell, {bits} - depth)"))
     totals = levels.groupBy("depth", "name").agg(F.sum("cell_bytes").alias("shard_bytes"))
     fitting = totals.where((F.col("shard_bytes") <= max_bytes) | (F.col("depth") == bits))
@@ -33,7 +33,7 @@ def directory(sizes: DataFrame, max_bytes: int, bits: int) -> DataFrame:
 def assign(documents: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """The documents with ``shard``, ``depth``, ``n_bytes`` and ``shard_bytes``; shards hold at most ``max_bytes`` of text.
 
-    ``shard`` spells the bits of the shard's hash prefix. Where the hash cannot part the rows, as with one doc_id
+    ``shard`` spells the bits of the shard's hash prefix. Where the whole hash cannot part the rows, as with one doc_id
     on very many rows, the shard is dealt out in pieces (``0110-3-0``). A single text beyond the limit is alone in its
     piece. Null and empty texts have no bytes and go where their hash points. Columns of those names are replaced.
     """
@@ -41,12 +41,21 @@ def assign(documents: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     total = documents.agg(F.sum(size)).first()[0] or 0
     bits = min(math.ceil(math.log2(max(total / max_bytes, 1))) + SPARE_BITS, HASH_BITS)
-    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits)
-    rows = documents.withColumns({"n_bytes": size, "cell": cell})
-    placed = rows.join(directory(rows.select("cell", "n_bytes"), max_bytes, bits), "cell")
-    name = F.substring(F.lpad(F.bin("cell"), bits, "0"), F.lit(1), F.col("depth"))
-    placed = placed.withColumn("shard", name)
-    fits = placed.where(F.col("shard_bytes") <= max_bytes).drop("cell")
+    code = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)
+    rows = documents.select(F.struct("*").alias("document"), size.alias("n_bytes"), code.alias("code"))
+    rows = rows.withColumn("cell", F.shiftright("code", HASH_BITS - bits))
+    coarse = directory(rows.select("cell", "n_bytes"), max_bytes, bits)
+
+    # Cells that no shard can take whole split on, by the rest of the hash.
+    crowded = coarse.where(F.col("shard_bytes") > max_bytes).select("cell")
+    inside = rows.join(crowded, "cell", "left_semi")
+    fine = directory(inside.select(F.col("code").alias("cell"), "n_bytes"), max_bytes, HASH_BITS, bits + 1)
+    placed = rows.join(coarse.where(F.col("shard_bytes") <= max_bytes), "cell").drop("cell").unionByName(
+        inside.drop("cell").join(fine.withColumnRenamed("cell", "code"), "code")
+    )
+    name = F.substring(F.lpad(F.bin("code"), HASH_BITS, "0"), F.lit(1), F.col("depth"))
+    placed = placed.select("document", name.alias("shard"), "depth", "n_bytes", "shard_bytes")
+    fits = placed.where(F.col("shard_bytes") <= max_bytes)
 
     # Deal what does not fit to enough tasks, and cut each task's share wherever half the limit is full.
     shares = F.ceil(2 * F.col("shard_bytes") / max_bytes)
@@ -56,7 +65,7 @@ def assign(documents: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     piece = F.when(2 * F.col("n_bytes") > max_bytes, F.concat(F.lit("x"), "place")).otherwise(F.floor(2 * before / max_bytes).cast("string"))
     over = over.withColumn("shard", F.concat_ws("-", "shard", "share", piece))
     over = over.withColumn("shard_bytes", F.sum("n_bytes").over(Window.partitionBy("shard")))
-    return fits.unionByName(over.drop("cell", "place", "share"))
+    return fits.unionByName(over.drop("place", "share")).select("document.*", "shard", "depth", "n_bytes", "shard_bytes")
 
 
 def write(documents: DataFrame, path: str, max_bytes: int = 64 << 20) -> None:
