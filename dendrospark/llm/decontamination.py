@@ -6,15 +6,19 @@ benchmark words; every window of benchmark words is looked up in it by backward
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dendrospark.llm.batches import Block, text_blocks
 from dendrospark.llm.fm_index import FMIndex
 from dendrospark.llm.shingles import word_hashes
+from dendrospark.session import cut_lineage
 
 #: ASCII other than letters and digits stands between words.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -22,7 +26,7 @@ BLOCK_BYTES = 2 << 20
 
 
 class Phrases(NamedTuple):
-    """The distinct windows of all benchmark items."""
+    """The distinct windows of some benchmark items."""
 
     words: np.ndarray  # sorted hashes of the benchmark's words; the word's number is its place plus one
     windows: np.ndarray  # a row of word numbers per window, padded with 0 on the left
@@ -30,35 +34,58 @@ class Phrases(NamedTuple):
     items: np.ndarray
 
 
-def phrases_of(benchmark: DataFrame, width: int = 10, max_words: int = 20_000_000) -> Phrases:
+@dataclass(frozen=True)
+class Benchmark:
+    """Windows of ``width`` words of (item_id, text), in parts of at most ``part_words`` words; there is always a first part."""
+
+    items: DataFrame
+    width: int
+    part_words: int
+
+    def __iter__(self) -> Iterator[Phrases]:
+        held, words, parts = [], 0, 0
+        for item, own in self.pieces():
+            if held and words + len(own) > self.part_words:
+                yield windows_of(held, self.width)
+                held, words, parts = [], 0, parts + 1
+            held.append((item, own))
+            words += len(own)
+        if held or not parts:
+            yield windows_of(held, self.width)
+
+    def pieces(self) -> Iterator[tuple[int, np.ndarray]]:
+        """(item_id, word hashes) of every item with words; a very long item comes in pieces that share ``width - 1`` words."""
+
+        def run(batches):
+            for batch in batches:
+                for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+                    found, firsts = word_hashes(block.data, block.bounds, SEPARATORS)
+                    rows = [found[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
+                    yield pa.RecordBatch.from_arrays([batch.column("item_id").slice(block.first, block.rows), pa.array(rows, pa.binary())], ["item_id", "words"])
+
+        size = max(self.part_words, self.width)
+        items = self.items.select(F.col("item_id").cast("long").alias("item_id"), "text")
+        for row in items.mapInArrow(run, "item_id long, words binary").toLocalIterator():
+            own = np.frombuffer(bytes(row.words), np.uint64)
+            for first in range(0, max(len(own) - self.width + 1, min(len(own), 1)), size - self.width + 1):
+                yield row.item_id, own[first : first + size]
+
+
+def phrases_of(benchmark: DataFrame, width: int = 10, part_words: int = 4_000_000) -> Benchmark:
     """Windows of ``width`` words of each (item_id, text); a shorter item is one window, a null or empty one has none.
 
-    The benchmark travels with every task, so one of more than ``max_words`` words is refused: split it
-    and go over the documents once for each part.
+    A benchmark of more than ``part_words`` words is looked up part by part: each part travels with the tasks of one
+    pass over the documents, and the passes' findings are merged.
     """
-    items, hashes, sizes, words = [], [], [], 0
+    return Benchmark(benchmark, width, part_words)
 
-    def run(batches):
-        for batch in batches:
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                found, firsts = word_hashes(block.data, block.bounds, SEPARATORS)
-                rows = [found[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("item_id").slice(block.first, block.rows), pa.array(rows, pa.binary())], ["item_id", "words"])
-
-    for row in benchmark.select("item_id", "text").mapInArrow(run, "item_id long, words binary").toLocalIterator():
-        own = np.frombuffer(bytes(row.words), np.uint64)
-        words += len(own)
-        if words > max_words:
-            raise ValueError(f"the benchmark has more than {max_words} words")
-        if len(own):
-            items.append(row.item_id)
-            hashes.append(own)
-            sizes.append(len(own))
+
+def windows_of(items: list[tuple[int, np.ndarray]], width: int) -> Phrases:
     if not items:
         return Phrases(np.zeros(0, np.uint64), np.zeros((0, width), np.int32), np.zeros((0, 2), np.int64), np.zeros(0, np.int64))
-    known = np.unique(np.concatenate(hashes))
+    known = np.unique(np.concatenate([own for _, own in items]))
     rows, owner = [], []
-    for place, own in enumerate(hashes):
+    for place, (_, own) in enumerate(items):
         numbers = np.searchsorted(known, own).astype(np.int32) + 1
         short = max(width - len(numbers), 0)
         windows = np.lib.stride_tricks.sliding_window_view(np.append(np.zeros(short, np.int32), numbers), width)
@@ -66,7 +93,7 @@ def phrases_of(benchmark: DataFrame, width: int = 10, max_words: int = 20_000_00
         owner += [place] * len(windows)
     windows, which = np.unique(np.vstack(rows), axis=0, return_inverse=True)
     owners = np.unique(np.column_stack([which.reshape(-1), owner]), axis=0)
-    return Phrases(known, windows, owners, np.array(items))
+    return Phrases(known, windows, owners, np.array([item for item, _ in items]))
 
 
 def hits(block: Block, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,54 +136,83 @@ def hits(block: Block, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.cumsum(change)[:-1] > 0, firsts, np.unique(np.column_stack([pairs[each, 0], phrases.owners[owner, 1]]), axis=0)
 
 
-def find(documents: DataFrame, phrases: Phrases) -> DataFrame:
-    """(doc_id, n_words, n_hit, item_ids) of every document; item_ids are in no set order.
+def marked(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """(document, n_words, n_hit, spans, item_ids): whole rows, with the first and the next free word of every hit span."""
+    place = documents.columns.index("text")
+    none = [F.lit(0).cast("long").alias(c) for c in ("n_words", "n_hit")] + [F.array().cast(t).alias(c) for c, t in (("spans", "array<int>"), ("item_ids", "array<long>"))]
+    rows = documents.select(F.struct("*").alias("document"), *none)
+    for number, phrases in enumerate(benchmark):
+        rows = (cut_lineage(rows) if number else rows).mapInArrow(marker(phrases, place), rows.schema)
+    return rows
 
-    A word is hit when it lies in an occurrence of any benchmark window. A null text has no words.
-    """
+
+def marker(phrases: Phrases, place: int):
+    """The pass that adds one part's hits to those of the parts before it."""
 
     def run(batches):
         for batch in batches:
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES, 1 << 20):
+            for block in text_blocks(batch.column("document").flatten()[place], BLOCK_BYTES, 1 << 20):
+                part = batch.slice(block.first, block.rows)
                 hit, firsts, found = hits(block, phrases)
-                covered = np.append(0, np.cumsum(hit))[firsts]
                 items = np.split(phrases.items[found[:, 1]], np.searchsorted(found[:, 0], np.arange(1, block.rows)))
-                ids = batch.column("doc_id").slice(block.first, block.rows)
-                columns = [ids, pa.array(np.diff(firsts)), pa.array(np.diff(covered)), pa.array(items, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "item_ids"])
+                earlier = part.column("spans").value_lengths().to_numpy()
+                for row in np.flatnonzero(earlier):
+                    for first, after in np.reshape(part.column("spans")[row].as_py(), (-1, 2)) + firsts[row]:
+                        hit[first:after] = True
+                    items[row] = np.union1d(items[row], part.column("item_ids")[row].as_py())
+                # A span begins at a hit word that follows none in its row.
+                fresh = np.zeros(len(hit) + 1, bool)
+                fresh[firsts] = True
+                first = np.flatnonzero(hit & (fresh[:-1] | ~np.append(False, hit[:-1])))
+                after = np.flatnonzero(hit & (fresh[1:] | ~np.append(hit[1:], False))) + 1
+                row = np.searchsorted(firsts, first, "right") - 1
+                edges = np.column_stack([first, after]) - firsts[row][:, None]
+                spans = pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(first, firsts), pa.int32()), pa.array(edges.reshape(-1), pa.int32()))
+                covered = np.append(0, np.cumsum(hit))[firsts]
+                columns = [part.column("document"), pa.array(np.diff(firsts)), pa.array(np.diff(covered)), spans, pa.array(items, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, part.schema.names)
+
+    return run
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, n_hit long, item_ids array<long>")
 
+def find(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """(doc_id, n_words, n_hit, item_ids) of every document; item_ids are in no set order.
 
-def remove(documents: DataFrame, phrases: Phrases) -> DataFrame:
+    A word is hit when it lies in an occurrence of any benchmark window. A null text has no words.
+    """
+    return marked(documents.select("doc_id", "text"), benchmark).select("document.doc_id", "n_words", "n_hit", F.array_distinct("item_ids").alias("item_ids"))
+
+
+def remove(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The documents with every hit span cut out of ``text``, from its first word to its last; other columns stay."""
-    place = documents.columns.index("text")
+    names = documents.columns
+    place = names.index("text")
 
     def run(batches):
         for batch in batches:
-            for block in text_blocks(batch.column(place), BLOCK_BYTES, 1 << 20):
-                part = batch.slice(block.first, block.rows)
-                hit, firsts, _ = hits(block, phrases)
-                if hit.any():
-                    part = part.set_column(place, part.schema.field(place), cut(block, hit, firsts, part.column(place)))
-                yield part
+            columns = batch.column("document").flatten()
+            for block in text_blocks(columns[place], BLOCK_BYTES, 1 << 20):
+                part = [column.slice(block.first, block.rows) for column in columns]
+                spans = batch.column("spans").slice(block.first, block.rows)
+                if spans.value_lengths().to_numpy().any():
+                    part[place] = cut(block, spans, part[place])
+                yield pa.RecordBatch.from_arrays(part, names)
 
-    return documents.mapInArrow(run, documents.schema)
+    return marked(documents, benchmark).select("document", "spans").mapInArrow(run, documents.schema)
 
 
-def cut(block: Block, hit: np.ndarray, firsts: np.ndarray, texts: pa.Array) -> pa.Array:
+def cut(block: Block, spans: pa.Array, texts: pa.Array) -> pa.Array:
+    """The texts without the words inside their spans."""
     inside = ~SEPARATORS[block.data]
-    begins = inside & ~np.append(False, inside[:-1])
-    begins[block.bounds[:-1][np.diff(block.bounds) > 0]] = inside[block.bounds[:-1][np.diff(block.bounds) > 0]]
-    starts = np.flatnonzero(begins)
     out = texts.to_pylist()
-    for row in np.unique(np.searchsorted(firsts, np.flatnonzero(hit), "right") - 1):
-        own = slice(firsts[row], firsts[row + 1])
-        data, pieces, at = block.data[: block.bounds[row + 1]], [], block.bounds[row]
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[own], [0]])))
-        for first, after in edges.reshape(-1, 2) + firsts[row]:
-            pieces.append(data[at : starts[first]].tobytes())
-            rest = np.flatnonzero(~inside[starts[after - 1] : len(data)])
-            at = starts[after - 1] + rest[0] if len(rest) else len(data)
+    for row in np.flatnonzero(spans.value_lengths().to_numpy()):
+        first, last = block.bounds[row], block.bounds[row + 1]
+        data, word = block.data[first:last], inside[first:last]
+        begins = np.flatnonzero(word & ~np.append(False, word[:-1]))
+        ends = np.flatnonzero(word & ~np.append(word[1:], False)) + 1
+        pieces, at = [], 0
+        for start, after in np.reshape(spans[row].as_py(), (-1, 2)):
+            pieces.append(data[at : begins[start]].tobytes())
+            at = ends[after - 1]
         out[row] = b"".join([*pieces, data[at:].tobytes()]).decode()
     return pa.array(out, texts.type)

@@ -149,11 +149,10 @@ def kernel(words: list[str], marks: Landmarks, step: int = 500) -> np.ndarray:
 def labelled_words(texts: DataFrame, toxic_words: int, clean_words: int) -> tuple[list[str], list[str]]:
     """Words typical of toxic texts, and words of clean ones, from a bounded sample of (label, text).
 
-    Copies of one text count once: they nearly always share the word with the smallest hash.
+    Copies count once: texts with the same set of words.
     """
-    words = texts.select("label", F.array_distinct(F.split(F.lower("text"), r"\s+")).alias("words"))
-    copies = words.withColumn("copy", F.array_min(F.transform("words", lambda w: F.xxhash64(w))))
-    each = copies.dropDuplicates(["label", "copy"]).select("label", F.explode("words").alias("word"))
+    words = texts.select("label", F.array_sort(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("words"))
+    each = words.withColumn("copy", F.xxhash64("words")).dropDuplicates(["label", "copy"]).select("label", F.explode("words").alias("word"))
     each = each.withColumn("word", F.regexp_replace("word", r"^[^\p{L}]+|[^\p{L}]+$", "")).where(F.length("word").between(2, LONGEST_WORD))
     counts = each.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     typical = counts.where("toxic >= 4 and toxic > 20 * clean").orderBy(F.desc("toxic"), "word").limit(toxic_words)

@@ -78,6 +78,11 @@ def test_decontamination_equals_brute_force(spark):
     documents = frame(spark, texts)
     rows = decontamination.find(documents, phrases).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, sorted(r.item_ids)) for r in rows} == expected
+    parts = decontamination.phrases_of(spark.createDataFrame(list(items.items()), "item_id int, text string"), part_words=17)
+    assert len(list(parts)) > 3
+    rows = decontamination.find(documents.withColumn("doc_id", F.col("doc_id").cast("int")), parts).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, sorted(r.item_ids)) for r in rows} == expected
+    assert decontamination.remove(documents, parts).exceptAll(decontamination.remove(documents, phrases)).count() == 0
     cleaned = {r.doc_id: r.text for r in decontamination.remove(documents, phrases).collect()}
     assert cleaned[3] == "A  here. tiny" and cleaned[6] == texts[6] and cleaned[1] is None
     assert not decontamination.find(decontamination.remove(documents, phrases), phrases).where("n_hit > 0").count()
@@ -157,7 +162,7 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)] + [(600 + i, [1.0] * 16) for i in range(50)]
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, [1.0]), (905, [])]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    found = nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"), block_rows=300, query_rows=10).toPandas()
+    found = nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"), blocks=2, block_rows=300, query_rows=10).toPandas()
     matrix, hits = np.array([p for _, p in rows], np.float32).astype(float), 0
     assert set(found.query_id) == set(range(0, 650, 20))
     for query, part in found.groupby("query_id"):
@@ -168,6 +173,14 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert hits >= 0.9 * 20 * found.query_id.nunique()
 
 
+def test_tied_vectors_come_in_id_order(spark):
+    vectors = [(1000 - i, [1.0, i / 7]) for i in range(399)] + [(2000, [3.0, 0.0])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest(table, table.where("vec_id = 2000")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(602 + i, 3.0) for i in range(20)]
+    assert nearest_vectors.nearest(table.limit(0), table).count() == 0
+
+
 def test_licence_families(spark):
     texts = {1: "intro\nReleased under the MIT License.", 2: "Licensed under CC BY-NC 4.0.", 3: "You need a driving license here.", 4: None, 5: "", 6: prose(1, 50)}
     rows = licences.find(frame(spark, texts), licences.train(spark)).collect()
