@@ -36,10 +36,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near copies: of those with the smallest id, the first; null ids come last."""
-    rows = cut_lineage(docs.select(F.struct("*").alias("document"), "doc_id", "text", F.monotonically_increasing_id().alias("row_key")))
-    found = near_duplicates.groups(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    rows = cut_lineage(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_key")))
+    found = near_duplicates.groups(rows.select(F.col("row_key").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row_key"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = found.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    first = found.join(rows.select("row_key", "document.doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
     return rows.join(first.select("first.row_key"), "row_key", "left_semi").select("document.*")
 
 
