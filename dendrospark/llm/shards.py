@@ -41,31 +41,35 @@ def assign(documents: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     total = documents.agg(F.sum(size)).first()[0] or 0
     bits = min(math.ceil(math.log2(max(total / max_bytes, 1))) + SPARE_BITS, HASH_BITS)
-    code = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)
-    rows = documents.select(F.struct("*").alias("document"), size.alias("n_bytes"), code.alias("code"))
-    rows = rows.withColumn("cell", F.shiftright("code", HASH_BITS - bits))
-    coarse = directory(rows.select("cell", "n_bytes"), max_bytes, bits)
+    code, cell, place, share = (unused(name, documents) for name in ("code", "cell", "place", "share"))
+    rows = documents.withColumns({"n_bytes": size, code: F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)})
+    rows = rows.withColumn(cell, F.shiftright(code, HASH_BITS - bits))
+    coarse = directory(rows.select(F.col(cell).alias("cell"), "n_bytes"), max_bytes, bits).withColumnRenamed("cell", cell)
 
     # Cells that no shard can take whole split on, by the rest of the hash.
-    crowded = coarse.where(F.col("shard_bytes") > max_bytes).select("cell")
-    inside = rows.join(crowded, "cell", "left_semi")
-    fine = directory(inside.select(F.col("code").alias("cell"), "n_bytes"), max_bytes, HASH_BITS, bits + 1)
-    placed = rows.join(coarse.where(F.col("shard_bytes") <= max_bytes), "cell").drop("cell").unionByName(
-        inside.drop("cell").join(fine.withColumnRenamed("cell", "code"), "code")
-    )
-    name = F.substring(F.lpad(F.bin("code"), HASH_BITS, "0"), F.lit(1), F.col("depth"))
-    placed = placed.select("document", name.alias("shard"), "depth", "n_bytes", "shard_bytes")
+    inside = rows.join(coarse.where(F.col("shard_bytes") > max_bytes).select(cell), cell, "left_semi").drop(cell)
+    fine = directory(inside.select(F.col(code).alias("cell"), "n_bytes"), max_bytes, HASH_BITS, bits + 1).withColumnRenamed("cell", code)
+    placed = rows.join(coarse.where(F.col("shard_bytes") <= max_bytes), cell).drop(cell).unionByName(inside.join(fine, code))
+    placed = placed.withColumn("shard", F.substring(F.lpad(F.bin(code), HASH_BITS, "0"), F.lit(1), F.col("depth"))).drop(code)
     fits = placed.where(F.col("shard_bytes") <= max_bytes)
 
     # Deal what does not fit to enough tasks, and cut each task's share wherever half the limit is full.
     shares = F.ceil(2 * F.col("shard_bytes") / max_bytes)
-    over = placed.where(F.col("shard_bytes") > max_bytes).withColumn("place", F.monotonically_increasing_id())
-    over = over.withColumn("share", F.pmod(F.xxhash64("place"), shares))
-    before = F.sum("n_bytes").over(Window.partitionBy("shard", "share").orderBy("place")) - F.col("n_bytes")
-    piece = F.when(2 * F.col("n_bytes") > max_bytes, F.concat(F.lit("x"), "place")).otherwise(F.floor(2 * before / max_bytes).cast("string"))
-    over = over.withColumn("shard", F.concat_ws("-", "shard", "share", piece))
+    over = placed.where(F.col("shard_bytes") > max_bytes).withColumn(place, F.monotonically_increasing_id())
+    over = over.withColumn(share, F.pmod(F.xxhash64(place), shares))
+    before = F.sum("n_bytes").over(Window.partitionBy("shard", share).orderBy(place)) - F.col("n_bytes")
+    piece = F.when(2 * F.col("n_bytes") > max_bytes, F.concat(F.lit("x"), place)).otherwise(F.floor(2 * before / max_bytes).cast("string"))
+    over = over.withColumn("shard", F.concat_ws("-", "shard", share, piece))
     over = over.withColumn("shard_bytes", F.sum("n_bytes").over(Window.partitionBy("shard")))
-    return fits.unionByName(over.drop("place", "share")).select("document.*", "shard", "depth", "n_bytes", "shard_bytes")
+    return fits.unionByName(over.drop(place, share)).select(*documents.columns, "shard", "depth", "n_bytes", "shard_bytes")
+
+
+def unused(name: str, documents: DataFrame) -> str:
+    """The name, longer by as many underscores as keep it apart from the documents' columns."""
+    taken = {column.lower() for column in documents.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def write(documents: DataFrame, path: str, max_bytes: int = 64 << 20) -> None:
