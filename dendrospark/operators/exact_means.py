@@ -23,6 +23,16 @@ BASE = 1 << BITS
 SMALLEST = -1074
 
 
+def carry(digits: Sequence[Column]) -> list[Column]:
+    """The same number with every digit but the first brought back into 0..BASE-1."""
+    over, out = F.lit(0).cast("bigint"), []
+    for i, digit in reversed(list(enumerate(digits))):
+        total = digit + over
+        out.append(total.bitwiseAND(F.lit(BASE - 1)) if i else total)
+        over = F.shiftright(total, BITS)
+    return out[::-1]
+
+
 @dataclass(frozen=True)
 class ExactDigits:
     """``whole`` digits hold a sum in units of ``2**low``; means carry ``extra`` digits more."""
@@ -57,17 +67,32 @@ class ExactDigits:
         return out
 
     def carried(self) -> list[Column]:
-        """The digit columns with every digit but the first brought back into 0..BASE-1."""
-        carry, out = F.lit(0).cast("bigint"), []
-        for name in reversed(self.columns):
-            total = F.col(name) + carry
-            out.append((total if name == self.columns[0] else total.bitwiseAND(F.lit(BASE - 1))).alias(name))
-            carry = F.shiftright(total, BITS)
-        return out[::-1]
+        """The digit columns, carried."""
+        return [digit.alias(name) for name, digit in zip(self.columns, carry([F.col(c) for c in self.columns]))]
+
+    def squares(self, largest_group: int) -> ExactDigits:
+        """Digits for sums of squared distances and for what they say about merging clusters of such a group.
+
+        Two leading digits are spare, so that sums can be weighted by cluster sizes.
+        """
+        products = (largest_group ** 3 // 4 + 1).bit_length()
+        return ExactDigits(2 * self.low, 2 * self.whole + 2, -(-(2 * products + 2) // BITS))
+
+    def squared(self) -> list[Column]:
+        """The digits of :meth:`squares` for the distance in the digit columns."""
+        out = [F.lit(0).cast("bigint")] * (2 * self.whole + 2)
+        for i, a in enumerate(self.columns):
+            for j, b in enumerate(self.columns):
+                out[i + j + 3] = out[i + j + 3] + F.col(a) * F.col(b)
+        return [digit.alias(f"digit_{i}") for i, digit in enumerate(out)]
 
     def mean(self, n: Column) -> Column:
         """Digits of the carried sum divided by ``n``: an array that orders as the exact means do."""
-        digits = [F.col(c) for c in self.columns] + [F.lit(0).cast("bigint")] * self.extra
+        return self.divided([F.col(c) for c in self.columns], n)
+
+    def divided(self, number: Sequence[Column], n: Column) -> Column:
+        """Digits of any carried number divided by ``n``."""
+        digits = [*number] + [F.lit(0).cast("bigint")] * self.extra
         rest = F.pmod(digits[0], n)
         out = [F.call_function("div", digits[0] - rest, n)]
         for digit in digits[1:]:
@@ -94,3 +119,7 @@ class ExactDigits:
     def nearest_double(self, digits: Sequence[int]) -> float:
         """The double nearest to a mean given by its digits."""
         return self.number(digits) / (1 << (BITS * self.extra - self.low))
+
+    def fraction(self, digits: Sequence[int]) -> Fraction:
+        """The exact value of a mean's digits."""
+        return Fraction(self.number(digits), 1 << (BITS * self.extra - self.low))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -139,6 +140,44 @@ def _shortest(ints: Sequence[int], shift: int) -> tuple[list[int], int]:
     return [v >> spare for v in ints], shift - spare
 
 
+def nearest_root(square: Fraction) -> float:
+    """The square root of a fraction of any size, to the precision of a double."""
+    top, below = square.numerator, square.denominator
+    shift = max(0, below.bit_length() - top.bit_length()) // 2 + 64
+    return isqrt((top << 2 * shift) // below) / (1 << shift)
+
+
+class Spreads:
+    """How much every two clusters' spread grows if they merge, in whole numbers.
+
+    A cluster's spread is the sum of its squared member distances over its size. ``cross`` holds the squared
+    distances summed between clusters, ``inner`` those within each; both are numbers of ``2**-shift``.
+    """
+
+    def __init__(self, count: np.ndarray, cross: np.ndarray, inner: Sequence[int], shift: int):
+        self.count, self.cross, self.shift = count.astype(object), cross, shift
+        self.inner = np.array([int(v) for v in inner], dtype=object)
+        # Doubles compare growths in units of the largest sum, whose square may lie outside their range.
+        self.unit = 1 << max(int(cross.max()), int(self.inner.max())).bit_length()
+
+    def _growth(self, a: int, b: int | slice) -> tuple:
+        m, n = self.count[a], self.count[b]
+        return m * n * self.cross[a, b] - n * n * self.inner[a] - m * m * self.inner[b], m * n * (m + n)
+
+    def exact(self, a: int, b: int) -> Fraction:
+        growth, share = self._growth(a, b)
+        return Fraction(growth, share << self.shift)
+
+    def row(self, a: int) -> np.ndarray:
+        growth, share = self._growth(a, slice(None))
+        return (growth / (share * self.unit)).astype(np.float64)
+
+    def merge(self, kept: int, gone: int) -> None:
+        self.inner[kept] += self.inner[gone] + self.cross[kept, gone]
+        self.cross[kept] = self.cross[:, kept] = self.cross[kept] + self.cross[gone]
+        self.count[kept] += self.count[gone]
+
+
 def greedy_log(
     sizes: np.ndarray,
     i_idx: np.ndarray,
@@ -146,15 +185,19 @@ def greedy_log(
     values: Sequence[float] | Sequence[int],
     method: str,
     shift: int | None = None,
+    inner: Sequence[int] | None = None,
 ) -> list[tuple]:
-    """Merges of complete or average-link merging between weighted clusters 0..n-1.
+    """Merges of complete, average-link or Ward merging between weighted clusters 0..n-1.
 
     Clusters are indexed in name order (index order equals name order) and
     have ``sizes`` points. Every two clusters i, j need one entry: for
     complete-link merging the largest member pair distance, for average-link merging
     the sum of the member pair distances (the mean is that sum over
     ``sizes[i] * sizes[j]``), as a double or, with ``shift``, as a whole number
-    of ``2**-shift``. At every step the pair with the smallest
+    of ``2**-shift``. Ward merging takes distances of single points, or with
+    ``shift`` the sums of squared distances between clusters, and within each as
+    ``inner``; its heights are the growth in spread, half the squared Ward
+    distance. At every step the pair with the smallest
     (distance, smaller name, larger name) merges and keeps the smaller name.
 
     Uses the nearest-neighbour chain, which finds the same merges for these
@@ -162,19 +205,28 @@ def greedy_log(
     order, which for these criteria is ascending (height, lo, hi). Means are
     compared exactly: sums become integers over one power of two.
     """
-    if method not in ("complete", "average"):
+    if method not in ("complete", "average", "ward"):
         raise ValueError(f"unknown method {method!r}")
     n = len(sizes)
     if n < 2:
         return []
     if len(values) != n * (n - 1) // 2:
-        raise ValueError("complete and average-link merging need a distance for every two clusters")
+        raise ValueError(f"{method} merging needs a distance for every two clusters")
     inf = np.inf
     count = np.asarray(sizes, dtype=np.int64).copy()
     approx = np.full((n, n), inf)
     if method == "complete":
         approx[i_idx, j_idx] = values
         approx[j_idx, i_idx] = values
+    elif method == "ward":
+        if shift is None:
+            ints, shift = _exact_scale(values)
+            values, shift = [v * v for v in ints], 2 * shift
+        cross = np.zeros((n, n), dtype=object)
+        cross[i_idx, j_idx] = cross[j_idx, i_idx] = np.array(values, dtype=object)
+        spreads = Spreads(count, cross, [0] * n if inner is None else inner, shift)
+        for a in range(n):
+            approx[a] = spreads.row(a)
     else:
         ints, shift = _exact_scale(values) if shift is None else _shortest(values, shift)
         scale = 1 << shift
@@ -191,6 +243,8 @@ def greedy_log(
     def exact_value(a: int, b: int):
         if method == "complete":
             return approx[a, b]
+        if method == "ward":
+            return spreads.exact(a, b)
         return Fraction(int(exact[a, b]), scale * int(count[a]) * int(count[b]))
 
     def nearest(a: int) -> int:
@@ -222,6 +276,10 @@ def greedy_log(
             if method == "complete":
                 merged = np.maximum(approx[lo], approx[hi])
                 count[lo] += count[hi]
+            elif method == "ward":
+                spreads.merge(lo, hi)
+                merged = spreads.row(lo)
+                count[lo] += count[hi]
             else:
                 exact[lo] = exact[lo] + exact[hi]
                 exact[:, lo] = exact[lo]
@@ -255,7 +313,7 @@ def greedy_merging(
     method: str,
     id_base: int,
 ) -> dict[str, np.ndarray]:
-    """Complete or average-link merging merge table over a full pair table of one group.
+    """Complete, average-link or Ward merge table over a full pair table of one group.
 
     Clusters are named by their smallest point id; see :func:`greedy_log`.
     """
@@ -264,7 +322,7 @@ def greedy_merging(
     out = {k: [] for k in ("step", "cluster_id", "left_id", "right_id", "height", "size")}
     if n >= 2:
         if len(src) != n * (n - 1) // 2:
-            raise ValueError("complete and average-link merging need a distance for every two points")
+            raise ValueError(f"{method} merging needs a distance for every two points")
         log = greedy_log(np.ones(n, dtype=np.int64), np.searchsorted(pts, src), np.searchsorted(pts, dst),
                          np.asarray(dist, dtype=np.float64), method)
         node = pts.tolist()
@@ -275,6 +333,6 @@ def greedy_merging(
             out["cluster_id"].append(id_base + step)
             out["left_id"].append(left)
             out["right_id"].append(right)
-            out["height"].append(float(h))
+            out["height"].append(nearest_root(2 * h) if method == "ward" else float(h))
             out["size"].append(size)
     return {k: np.asarray(v, dtype=np.float64 if k == "height" else np.int64) for k, v in out.items()}

@@ -21,7 +21,7 @@ algorithm. The merges are the spanning forest's edges, so the plan is
    cheapest outgoing pair with a min-of-struct aggregate, clusters merge by
    pointer jumping) until only the forest is left, then go through step 2.
 
-Complete and average-link merging merge by the (distance, smaller name, larger
+Complete-link, average-link and Ward merging merge by the (distance, smaller name, larger
 name) order, a cluster's name being its smallest point id. Groups within
 ``local_points`` points run in one task each (nearest-neighbour chain, exact
 means). Larger groups run mutual-nearest-neighbour rounds as DataFrame joins
@@ -53,7 +53,7 @@ MERGE_FIELDS = [
 MERGE_COLS = [f.name for f in MERGE_FIELDS]
 
 SINGLE_METHODS = {"single": False, "farthest": True}
-GREEDY_METHODS = ("complete", "average")
+GREEDY_METHODS = ("complete", "average", "ward")
 
 # Method names accepted from users: canonical names and their aliases.
 METHOD_ALIASES = {
@@ -263,15 +263,16 @@ def greedy_merges(
     group_cols: Sequence[str] = (),
     local_points: int = 3_000,
 ) -> DataFrame:
-    """Complete or average-link merging merges of full canonical pair tables, per group.
+    """Complete-link, average-link or Ward merges of full canonical pair tables, per group.
 
     Every two points of a group must have a pair. Groups of at most
     ``local_points`` points are solved in one task each; larger groups are
-    contracted by distributed mutual-nearest-neighbour rounds first.
+    contracted by distributed mutual-nearest-neighbour rounds first. ``ward`` always makes the merge
+    that adds least to the spread, the squared distances inside clusters; any distances will do.
     """
-    method = resolve_method(method)
+    method = method if method in GREEDY_METHODS else resolve_method(method)
     if method not in GREEDY_METHODS:
-        raise ValueError(f"greedy_merges handles complete and average-link merging, not {method!r}")
+        raise ValueError(f"greedy_merges handles complete-link, average-link and Ward merging, not {method!r}")
     pairs, keys, synthetic = _with_group_key(pairs, group_cols)
     pairs = cut_lineage(pairs.select(*keys, "src", "dst", "dist"))
     pts = pairs.select(*keys, F.explode(F.array("src", "dst")).alias("p")).groupBy(*keys).agg(
@@ -280,7 +281,7 @@ def greedy_merges(
     pts = cut_lineage(pts)
     incomplete = pts.where(F.col("_e") / 2 != F.col("_n") * (F.col("_n") - 1) / 2)
     if not incomplete.isEmpty():
-        raise ValueError("complete and average-link merging need a distance for every two points of a group")
+        raise ValueError(f"{method} merging needs a distance for every two points of a group")
     large = pts.where(F.col("_n") > local_points).select(*keys)
     small_pairs = pairs.join(large, keys, "left_anti").join(pts.select(*keys, "id_base"), keys)
     schema = T.StructType(_group_fields(pairs, keys) + MERGE_FIELDS)

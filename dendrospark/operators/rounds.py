@@ -1,4 +1,4 @@
-"""Complete and average-link merging for groups too large for one task.
+"""Complete, average-link and Ward merging for groups too large for one task.
 
 Mutual-nearest-neighbour rounds (reducible-link mergings merge all mutually
 nearest cluster pairs at once and still find the greedy merges):
@@ -8,7 +8,7 @@ nearest cluster pairs at once and still find the greedy merges):
 2. a self-join keeps the mutual pairs, which are logged;
 3. the pair table is contracted: both ends relabelled to the surviving
    (smaller) name, self pairs dropped, and the rows of one cluster pair
-   combined with ``max`` (complete) or exact sums (average).
+   combined with ``max`` (complete) or exact sums (average, Ward).
 
 Each round is checkpointed. Once a group has at most ``local_points``
 clusters, its contracted table (a proven size bound of local_points squared
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from dendrospark.operators import kernels
-from dendrospark.operators.exact_means import ExactDigits
+from dendrospark.operators.exact_means import ExactDigits, carry
 from dendrospark.operators.ranking import rank_within_groups
 from dendrospark.session import cut_lineage
 
@@ -40,30 +40,75 @@ class Measure:
 
     Complete-link distances are doubles and combine by ``max``. Average-link distances are exact sums in
     digit columns; the exact mean orders them, so the trees do not depend on rounding or shuffle order.
+    Ward merging sums squared distances in the same way, between clusters and within each (``inner``).
     """
 
-    digits: ExactDigits | None
+    method: str
+    digits: ExactDigits | None = None
+    single: ExactDigits | None = None
+
+    @classmethod
+    def of(cls, method: str, pairs: DataFrame, largest_group: int) -> Measure:
+        if method == "complete":
+            return cls(method)
+        digits = ExactDigits.of(pairs, "dist", largest_group)
+        return cls(method, digits.squares(largest_group), digits) if method == "ward" else cls(method, digits)
 
     @property
     def columns(self) -> list[str]:
         return self.digits.columns if self.digits else ["v"]
 
-    def stored(self, dist: str) -> list[Column]:
-        return self.digits.split(dist) if self.digits else [F.col(dist).alias("v")]
+    @property
+    def inner(self) -> list[str]:
+        """Columns that every cluster carries beside its size."""
+        return [f"inner_{c}" for c in self.columns] if self.method == "ward" else []
+
+    def stored(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
+        ends = [*keys, F.col("src").alias("a"), F.col("dst").alias("b")]
+        if self.method == "complete":
+            return pairs.select(*ends, F.col("dist").alias("v"))
+        if self.method == "average":
+            return pairs.select(*ends, *self.digits.split("dist"))
+        squares = pairs.select(*ends, *self.single.split("dist")).select(*keys, "a", "b", *self.single.squared())
+        return squares.select(*keys, "a", "b", *self.digits.carried())
 
     def combined(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
         if self.digits is None:
             return pairs.groupBy(*keys).agg(F.max("v").alias("v"))
         return pairs.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.columns]).select(*keys, *self.digits.carried())
 
-    def order(self, n: Column) -> Column:
-        return self.digits.mean(n) if self.digits else F.col("v")
+    def ordered(self, pairs: DataFrame) -> DataFrame:
+        """Cluster pairs with ``h``, which sorts them by distance; their sizes are ``sa`` and ``sb``."""
+        if self.method == "complete":
+            return pairs.withColumn("h", F.col("v"))
+        m, n = F.col("sa"), F.col("sb")
+        if self.method == "average":
+            return pairs.withColumn("h", self.digits.mean(m * n))
+        growth = {c: m * n * F.col(c) - n * n * F.col(f"a_{i}") - m * m * F.col(f"b_{i}") for c, i in zip(self.columns, self.inner)}
+        grown = pairs.withColumns(growth)
+        carried = grown.withColumns(dict(zip(self.columns, carry([F.col(c) for c in self.columns]))))
+        return carried.withColumn("h", self.digits.mean(m * n * (m + n)))
+
+    def merged_clusters(self, clusters: DataFrame, merges: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
+        """The clusters left after ``merges``, with what they carry; ``pairs`` are those before."""
+        renames = merges.select(*keys, F.col("hi").alias("name"), F.col("lo").alias("_new"))
+        parts = clusters.join(renames, [*keys, "name"], "left").select(
+            *keys, F.coalesce("_new", "name").alias("name"), "size", *self.inner
+        )
+        if self.inner:
+            joined = pairs.join(merges.select(*keys, F.col("lo").alias("a"), F.col("hi").alias("b")), [*keys, "a", "b"])
+            between = [F.col(c).alias(i) for c, i in zip(self.columns, self.inner)]
+            parts = parts.unionByName(joined.select(*keys, F.col("a").alias("name"), F.lit(0).cast("bigint").alias("size"), *between))
+        summed = parts.groupBy(*keys, "name").agg(*[F.sum(c).alias(c) for c in ["size", *self.inner]])
+        inner = [digit.alias(i) for i, digit in zip(self.inner, carry([F.col(i) for i in self.inner]))]
+        return summed.select(*keys, "name", "size", *inner)
 
     def height(self) -> Column:
         """The distance as a double, from a merge's ``order``."""
         if self.digits is None:
             return F.col("order")
-        nearest = self.digits.nearest_double
+        digits = self.digits
+        nearest = (lambda order: kernels.nearest_root(2 * digits.fraction(order))) if self.method == "ward" else digits.nearest_double
         return F.pandas_udf(lambda orders: orders.map(nearest).astype("float64"), "double")("order")
 
 
@@ -96,8 +141,9 @@ def mutual_nearest_merges(
         .withColumn("size", F.lit(1).cast("bigint"))
     )
     largest = c.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    measure = Measure(ExactDigits.of(pairs, "dist", largest) if method == "average" else None)
-    d = cut_lineage(pairs.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), *measure.stored("dist")))
+    measure = Measure.of(method, pairs, largest)
+    c = c.select("*", *[F.lit(0).cast("bigint").alias(i) for i in measure.inner])
+    d = cut_lineage(measure.stored(pairs, keys))
     logs = []
     while True:
         counts = cut_lineage(c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
@@ -108,9 +154,10 @@ def mutual_nearest_merges(
         if big.isEmpty():
             break
         d, c = d.join(big, keys, "left_semi"), c.join(big, keys, "left_semi")
-        with_sizes = d.join(c.select(*keys, F.col("name").alias("a"), F.col("size").alias("sa")), [*keys, "a"]).join(
-            c.select(*keys, F.col("name").alias("b"), F.col("size").alias("sb")), [*keys, "b"]
-        ).withColumn("h", measure.order(F.col("sa") * F.col("sb")))
+        end = lambda side: c.select(
+            *keys, F.col("name").alias(side), F.col("size").alias(f"s{side}"), *[F.col(i).alias(f"{side}_{i}") for i in measure.inner]
+        )
+        with_sizes = measure.ordered(d.join(end("a"), [*keys, "a"]).join(end("b"), [*keys, "b"]))
         both = with_sizes.select(*keys, F.col("a").alias("c"), F.col("b").alias("x"), "h",
                                  F.col("sa").alias("sc"), F.col("sb").alias("sx")).unionByName(
             with_sizes.select(*keys, F.col("b").alias("c"), F.col("a").alias("x"), "h",
@@ -127,13 +174,8 @@ def mutual_nearest_merges(
         )
         merges = cut_lineage(merges)
         logs.append(merges)
+        c = cut_lineage(measure.merged_clusters(c, merges, d, keys))
         d = cut_lineage(_contract(d, merges, keys, measure))
-        ren = merges.select(*keys, F.col("hi").alias("name"), F.col("lo").alias("_new"))
-        c = cut_lineage(
-            c.join(ren, [*keys, "name"], "left").groupBy(*keys, F.coalesce("_new", "name").alias("name")).agg(
-                F.sum("size").alias("size")
-            )
-        )
     log = logs[0]
     for part in logs[1:]:
         log = log.unionByName(part)
@@ -142,7 +184,7 @@ def mutual_nearest_merges(
 
 def _finish_locally(d: DataFrame, c: DataFrame, keys: list[str], measure: Measure) -> DataFrame:
     """Greedy merges of each group's remaining clusters, one task per group."""
-    clusters = c.select(*keys, F.col("name").alias("a"), F.col("size").alias("sa"))
+    clusters = c.select(*keys, F.col("name").alias("a"), F.col("size").alias("sa"), *measure.inner)
     # A cluster without pairs of its own is written as a pair with itself: ids with gaps would become floats.
     data = d.join(clusters, [*keys, "a"], "right").withColumn("b", F.coalesce("b", "a"))
     order = T.DoubleType() if measure.digits is None else T.ArrayType(T.LongType(), False)
@@ -150,10 +192,11 @@ def _finish_locally(d: DataFrame, c: DataFrame, keys: list[str], measure: Measur
         T.StructField("lo", T.LongType(), False), T.StructField("hi", T.LongType(), False),
         T.StructField("order", order, False), T.StructField("size", T.LongType(), False),
     ])
-    digits, columns = measure.digits, measure.columns
+    digits, columns, method, carried = measure.digits, measure.columns, measure.method, measure.inner
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         names, first = np.unique(pdf["a"].to_numpy(), return_index=True)
+        inner = [digits.number(row) for row in pdf[carried].iloc[first].itertuples(index=False)] if carried else None
         rows = pdf[pdf["a"] != pdf["b"]]
         ends = np.searchsorted(names, rows["a"].to_numpy()), np.searchsorted(names, rows["b"].to_numpy())
         sizes = pdf["sa"].to_numpy()[first]
@@ -161,7 +204,7 @@ def _finish_locally(d: DataFrame, c: DataFrame, keys: list[str], measure: Measur
             log = kernels.greedy_log(sizes, *ends, rows["v"].to_numpy(np.float64), "complete")
         else:
             sums = [digits.number(row) for row in rows[columns].itertuples(index=False)]
-            log = kernels.greedy_log(sizes, *ends, sums, "average", -digits.low)
+            log = kernels.greedy_log(sizes, *ends, sums, method, -digits.low, inner)
         out = pd.DataFrame({
             "lo": [int(names[e[1]]) for e in log], "hi": [int(names[e[2]]) for e in log],
             "order": [float(e[0]) if digits is None else digits.mean_digits(e[0]) for e in log],

@@ -183,6 +183,11 @@ def average_link_clustering_per_matrix(spark: SparkSession, data_dir: str) -> Da
     return per_matrix_merges(_lines(spark, data_dir), "average")
 
 
+def ward_clustering_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ward tree of every accepted matrix with no missing pair: each merge adds the least spread."""
+    return per_matrix_merges(_lines(spark, data_dir), "ward")
+
+
 def closest_pair_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest canonical pair of every accepted matrix."""
     return P.closest_pair_per_group(accepted_pairs(_lines(spark, data_dir)), ["matrix_id"])

@@ -4,7 +4,18 @@ Slow (quartic) and only for small inputs; an independent check of the operators.
 """
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
+from math import sqrt
+
+
+def squared_ward_distance(first, second, dist):
+    """By the formula: mean squared distances between two clusters and within each."""
+    def mean(xs, ys):
+        squares = [Fraction(dist[min(x, y), max(x, y)]) ** 2 if x != y else 0 for x, y in product(xs, ys)]
+        return Fraction(sum(squares)) / len(squares)
+
+    a, b = len(first), len(second)
+    return Fraction(2 * a * b, a + b) * (mean(first, second) - mean(first, first) / 2 - mean(second, second) / 2)
 
 
 def brute_merges(points, pairs, method):
@@ -28,6 +39,8 @@ def brute_merges(points, pairs, method):
                 key = min((-d, s, t) for d, s, t in ds)
             elif method == "complete":
                 key = (max(d for d, _, _ in ds), a, b)
+            elif method == "ward":
+                key = (squared_ward_distance(ma, mb, dist), a, b)
             else:
                 key = (sum(Fraction(d) for d, _, _ in ds) / (len(ma) * len(mb)), a, b)
             if best is None or key < best[0]:
@@ -36,7 +49,7 @@ def brute_merges(points, pairs, method):
             break
         key, a, b = best
         step += 1
-        height = float(-key[0]) if method == "farthest" else float(key[0])
+        height = float(-key[0]) if method == "farthest" else sqrt(key[0]) if method == "ward" else float(key[0])
         members = clusters[a][0] + clusters[b][0]
         lo, hi = sorted((clusters[a][1], clusters[b][1]))
         out.append((id_base + step, lo, hi, height, len(members)))

@@ -77,3 +77,27 @@ def test_large_groups_give_the_same_trees(spark, method):
         for r in merges.orderBy("g", "step").collect():
             got[r.g].append((r.cluster_id, r.left_id, r.right_id, r.height, r.size))
         assert got == want
+
+
+@pytest.mark.parametrize("limit", [3, 4_000])
+def test_ward_trees_follow_the_formula(spark, limit):
+    """Ties, negative and all-zero distances, distances that no plane holds, and any size of number."""
+    kinds = [[1, 2, 3], [0.1, 0.2, 0.3, 0.7, 1234.1], [-2, 0, 2, 5], [0], [1, 1, 1, 50], [0.1, 3e4, 7.25]]
+    want, rows = {}, []
+    for g, values in enumerate(kinds):
+        ids, found = _matrix(70 + g, 9, values)
+        want[g] = brute_merges(ids, found, "ward")
+        rows += [(g, *r) for r in found]
+    pairs = spark.createDataFrame(rows, "g long, src long, dst long, dist double")
+    got = {g: [] for g in want}
+    for r in greedy_merges(pairs, "ward", ["g"], local_points=limit).orderBy("g", "step").collect():
+        got[r.g].append((r.cluster_id, r.left_id, r.right_id, pytest.approx(r.height, rel=1e-12), r.size))
+    assert got == want
+
+
+def test_ward_distances_may_be_huge_or_tiny(spark):
+    """Squares of these distances leave the range of doubles."""
+    rows = [(1, 2, 1e-200), (1, 3, 1e200), (2, 3, 1e200), (1, 4, 1e200), (2, 4, 1e200), (3, 4, 3e-200)]
+    tree = greedy_merges(spark.createDataFrame(rows, "src long, dst long, dist double"), "ward").orderBy("step").collect()
+    assert [(r.left_id, r.right_id) for r in tree] == [(1, 2), (3, 4), (5, 6)]
+    assert [r.height for r in tree] == [pytest.approx(h, rel=1e-12, abs=0) for h in (1e-200, 3e-200, 2 ** 0.5 * 1e200)]
