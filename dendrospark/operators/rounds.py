@@ -112,7 +112,7 @@ class Measure:
         return F.pandas_udf(lambda orders: orders.map(nearest).astype("float64"), "double")("order")
 
 
-def _contract(pairs: DataFrame, renames: DataFrame, keys: list[str], measure: Measure) -> DataFrame:
+def contracted(pairs: DataFrame, renames: DataFrame, keys: list[str], measure: Measure) -> DataFrame:
     ren = renames.select(*keys, F.col("hi").alias("_old"), F.col("lo").alias("_new"))
     a = pairs.join(ren.withColumnRenamed("_old", "a"), [*keys, "a"], "left").withColumn(
         "a", F.coalesce("_new", "a")).drop("_new")
@@ -175,7 +175,7 @@ def mutual_nearest_merges(
         merges = cut_lineage(merges)
         logs.append(merges)
         c = cut_lineage(measure.merged_clusters(c, merges, d, keys))
-        d = cut_lineage(_contract(d, merges, keys, measure))
+        d = cut_lineage(contracted(d, merges, keys, measure))
     log = logs[0]
     for part in logs[1:]:
         log = log.unionByName(part)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dendrospark.operators import groups as G
 from dendrospark.operators import pairs as P
 from dendrospark.operators.components import connected_components as components_of
+from dendrospark.operators.gap_merging import average_merges_with_gaps
 from dendrospark.operators.merging import spanning_forest_edges, spanning_merges, stop_at_k
 from dendrospark.sources.dendrogram_text import dendrogram_lines as render_lines
 from dendrospark.sources.tables import read_table
@@ -25,6 +26,11 @@ def _canonical(spark: SparkSession, data_dir: str, largest: bool = False) -> Dat
     return P.canonical_pairs(_pairs(spark, data_dir), largest=largest)
 
 
+def average_link_clustering_missing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-link tree of the whole graph; a missing pair counts as far apart as the farthest one."""
+    return average_merges_with_gaps(_canonical(spark, data_dir))
+
+
 def upper_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rows written with the smaller id first, repeats kept."""
     return P.upper_triangle(_pairs(spark, data_dir))
