@@ -124,6 +124,16 @@ def kruskal_merges(
     }
 
 
+def leaf_starts(merges: pd.DataFrame) -> dict[int, int]:
+    """For every node of one whole tree, how many leaves stand left of its first one; ``merges`` are in step order."""
+    sizes = dict(zip(merges["cluster_id"].tolist(), merges["size"].tolist()))
+    starts = {int(merges["cluster_id"].iloc[-1]): 0}
+    for cluster, left, right in merges[["cluster_id", "left_id", "right_id"]].to_numpy()[::-1].tolist():
+        starts[left] = starts[cluster]
+        starts[right] = starts[cluster] + sizes.get(left, 1)
+    return starts
+
+
 def _exact_scale(values: np.ndarray) -> tuple[list[int], int]:
     """Express doubles as integers over one power of two, exactly."""
     ratios = [float(v).as_integer_ratio() for v in values.tolist()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dendrospark.operators import vectors as V
 from dendrospark.operators.merging import spanning_merges
+from dendrospark.operators.support import cluster_support
 from dendrospark.sources.tables import read_table
 
 
@@ -34,6 +35,11 @@ def overlap_clustering_per_collection(spark: SparkSession, data_dir: str) -> Dat
     return spanning_merges(sims, ["collection_id"], descending=True)
 
 
+def cluster_support_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clusters of each collection's tree to trust: how often each returns when one feature is left out."""
+    return cluster_support(_vectors(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the pair measures.
 _VECTOR_PAIRS_SQL = """
 WITH v AS (SELECT point_id, any_value(collection_id) AS collection_id, any_value(features) AS f

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dendrospark.operators import pairs as P
+from dendrospark.operators.density import density_clusters
+from dendrospark.operators.heat_map import closest_leaf_order
 from dendrospark.operators.merging import greedy_merges, spanning_merges
 from dendrospark.session import cut_lineage, work_dir
 from dendrospark.sources import distance_text as DT
@@ -188,6 +190,17 @@ def ward_clustering_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_matrix_merges(_lines(spark, data_dir), "ward")
 
 
+def density_clusters_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense clusters of every accepted matrix with no missing pair, without a number of clusters or a cut to choose."""
+    return density_clusters(complete_matrices(_lines(spark, data_dir)), ["matrix_id"])
+
+
+def heat_map_leaf_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of every accepted matrix with no missing pair, ordered for a heat map along its average-link tree."""
+    pairs = cut_lineage(complete_matrices(_lines(spark, data_dir)))
+    return closest_leaf_order(pairs, greedy_merges(pairs, "average", ["matrix_id"]))
+
+
 def closest_pair_per_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest canonical pair of every accepted matrix."""
     return P.closest_pair_per_group(accepted_pairs(_lines(spark, data_dir)), ["matrix_id"])
