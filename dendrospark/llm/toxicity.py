@@ -2,8 +2,8 @@
 
 Two words are alike when they share subsequences of four characters, counted with
 less weight the wider the characters lie apart, so an insult with inserted characters
-still resembles the plain one. The machine is trained on labelled words in the space
-that a set of landmark words spans (Nystroem's approximation of the kernel). Since the
+still resembles the plain one. The machine is trained on labelled texts, each standing
+for its strongest word, in the space that a set of landmark words spans (Nystroem's approximation of the kernel). Since the
 kernel is a product of subsequence weights, the trained machine folds into one weight
 per subsequence, and whole texts are scored in a single pass.
 """
@@ -173,18 +173,24 @@ def train(
 ) -> ToxicityModel:
     """Learn from (doc_id, label 0 or 1): about ``per_class`` documents of each label.
 
-    After each round the clean documents' most toxic words join the clean training words.
+    The machine starts from words typical of either label. In each round it then learns from the labelled texts
+    themselves, each standing for its strongest word: what makes many clean texts look toxic weighs as much as they do.
     Only the chosen words and one word and number per sampled document reach the driver.
     """
     chosen = bounded_sample(labels, per_class)
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").where(F.length("text") > 0).persist()
     toxic, clean = labelled_words(texts, toxic_words, clean_words)
-    weights, mistaken = np.zeros(1 << BITS, np.float32), []
+    typical = pd.DataFrame({"word": toxic + clean, "label": [1] * len(toxic) + [0] * len(clean), "texts": 1})
+    weights, examples = np.zeros(1 << BITS, np.float32), typical
     for _ in range(rounds if toxic and clean else 0):
-        weights = fit_words(toxic, clean, mistaken, landmarks)
+        weights = fit_words(examples, landmarks)
         sample = strongest_words(texts, weights)
-        known = {*clean, *toxic}
-        mistaken = list(dict.fromkeys([*mistaken, *(w for w in sample.word[(sample.label == 0) & (sample.value > -0.2)] if w and w not in known)]))
+        # A toxic text in which the machine finds no insult would teach it an ordinary word.
+        told = (sample.word != "") & ((sample.label == 0) | (sample.value > 0))
+        strong = sample[told].groupby(["word", "label"]).size().rename("texts").reset_index()
+        # Words that once misled the machine stay; toxic texts may change theirs.
+        misled = examples[(examples.label == 0) & (examples.texts > 1)]
+        examples = pd.concat([typical, misled, strong]).groupby(["word", "label"], as_index=False)["texts"].max()
     texts.unpersist()
     if not weights.any():
         return ToxicityModel(weights, np.ones(2), -3.0)
@@ -192,25 +198,31 @@ def train(
     return ToxicityModel(weights, slopes[:, 0], float(offset[0]))
 
 
-def fit_words(toxic: list[str], clean: list[str], mistaken: list[str], landmarks: int) -> np.ndarray:
-    """Weights per subsequence of a machine that tells the toxic words from the others."""
-    rng = np.random.default_rng(7)
-    pick = lambda words, n: [words[i] for i in rng.permutation(len(words))[:n]]
-    marks = landmarks_of(pick(toxic, landmarks // 2) + pick(mistaken, landmarks // 4) + pick(clean, landmarks // 4))
+def fit_words(examples: pd.DataFrame, landmarks: int) -> np.ndarray:
+    """Weights per subsequence of a machine trained on (word, label, texts), each word counting as often as texts hold it.
+
+    Half of the landmarks are the most frequent words of either label, the others a fixed random choice.
+    """
+    mixed = examples.sample(frac=1, random_state=7)
+    picked = []
+    for label in (0, 1):
+        words = mixed[mixed.label == label]
+        frequent = words.sort_values("texts", ascending=False, kind="stable").word[: landmarks // 4]
+        picked += [*frequent, *words.word[~words.word.isin(frequent)][: landmarks // 4]]
+    marks = landmarks_of(list(dict.fromkeys(picked)))
     values, axes = np.linalg.eigh(marks.vectors @ marks.vectors.T)
     kept = values > 1e-3 * values[-1]
     to_features = axes[:, kept] / np.sqrt(values[kept])
-    words = toxic + clean + mistaken
-    side = np.where(np.arange(len(words)) < len(toxic), 1.0, -1.0)
-    alpha = to_features @ fit_machine(kernel(words, marks) @ to_features, side)
+    side = np.where(examples.label == 1, 1.0, -1.0)
+    alpha = to_features @ fit_machine(kernel(examples.word.tolist(), marks) @ to_features, side, examples.texts.to_numpy(float))
     weights = np.zeros(1 << BITS, np.float32)
     weights[marks.grams] = alpha @ marks.vectors
     return weights
 
 
-def fit_machine(x: np.ndarray, side: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
+def fit_machine(x: np.ndarray, side: np.ndarray, count: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, both classes weighing the same, by Newton steps."""
-    cost = np.where(side > 0, 0.5 / (side > 0).sum(), 0.5 / (side < 0).sum())
+    cost = 0.5 * count / np.where(side > 0, count[side > 0].sum(), count[side < 0].sum())
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         active = side * (x @ w) < 1
