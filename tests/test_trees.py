@@ -21,6 +21,24 @@ def test_chain_roots_and_members(spark):
     assert top == n
 
 
+def test_flat_clusters_take_no_rounds_unless_a_tree_is_large(spark, monkeypatch):
+    n = 40
+    # Tree 1 is a chain of leaves 1..n, tree 2 has two clusters left.
+    rows = [(1, n + 1, 1, 2)] + [(1, n + s, s + 1, n + s - 1) for s in range(2, n)] + [(2, n + 1, 1, 2), (2, n + 2, 3, 4), (2, n + 3, 5, n + 2)]
+    merges = spark.createDataFrame(rows, "t long, cluster_id long, left_id long, right_id long")
+    points = spark.createDataFrame([(1, p) for p in range(1, n + 1)] + [(2, p) for p in range(1, 7)], "t long, point_id long")
+    in_rounds = {tuple(r) for r in TR.top_merges(merges, ["t"], local_limit=5).collect()}
+
+    def refused(*_):
+        raise AssertionError("small trees need no pointer tables")
+
+    monkeypatch.setattr(TR, "resolve_roots", refused)
+    assert {tuple(r) for r in TR.top_merges(merges, ["t"]).collect()} == in_rounds
+    found = {(r.t, r.point_id): r.cluster_id for r in TR.flat_assignment(merges, ["t"], points).collect()}
+    expected = {(1, p): 2 * n - 1 for p in range(1, n + 1)}
+    assert found == expected | {(2, 1): n + 1, (2, 2): n + 1, (2, 3): n + 3, (2, 4): n + 3, (2, 5): n + 3, (2, 6): 6}
+
+
 def test_saved_tree_validation(spark):
     # Made-up saved trees: tree 1 valid (saved twice), tree 2 cut off mid-line, tree 3 with a repeated child.
     saved = spark.createDataFrame([
