@@ -1,9 +1,12 @@
 """Merge trees on hand-checked matrices, through the Spark operators."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dendrospark.operators.kernels import grid_forest, spanning_forest_mask
 from dendrospark.operators.merging import agglomerate, greedy_merges, resolve_method, spanning_merges
+from dendrospark.operators.vectors import embedding_pairs
 
 from samples import NINE_EXPECTED, NINE_POINTS, SEVEN_EXPECTED, SEVEN_POINTS
 
@@ -99,3 +102,28 @@ def test_embedding_heights(spark, sf001):
         assert got[3] == 499
         assert got[0] == pytest.approx(total, rel=1e-9)
         assert got[1] == pytest.approx(low) and got[2] == pytest.approx(high, rel=1e-9)
+
+
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("rows,columns", [(1, 6), (9, 5), (20, 30), (2, 0), (25, 0)])
+def test_grid_forest_equals_sorted_pairs(rows, columns, descending):
+    rng = np.random.default_rng(rows)
+    ids = rng.permutation(200)[: rows + columns].astype(np.int64)
+    left, right = ids[:rows], ids[rows:] if columns else None
+    values = rng.integers(0, 5, (rows, columns or rows)).astype(float)  # many ties
+    if right is None:
+        values = np.maximum(values, values.T)
+    a, b = np.repeat(left, values.shape[1]), np.tile(left if right is None else right, rows)
+    once = (a < b) | (right is not None)
+    src, dst, dist = np.minimum(a, b)[once], np.maximum(a, b)[once], values.ravel()[once]
+    kept = spanning_forest_mask(src, dst, dist, descending)
+    assert sorted(zip(*grid_forest(values, left, right, descending))) == sorted(zip(src[kept], dst[kept], dist[kept]))
+
+
+def test_vector_forests_come_from_large_blocks(spark):
+    rng = np.random.default_rng(3)
+    vectors = spark.createDataFrame([(i, rng.random(3).tolist()) for i in range(600)], "vec_id long, embedding array<double>")
+    forest = embedding_pairs(vectors, forest="smallest").cache()
+    assert forest.count() == 599
+    tree = spanning_merges(embedding_pairs(vectors)).orderBy("step").collect()
+    assert spanning_merges(forest).orderBy("step").collect() == tree
