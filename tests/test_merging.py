@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dendrospark.operators.kernels import grid_forest, spanning_forest_mask
-from dendrospark.operators.merging import agglomerate, greedy_merges, resolve_method, spanning_merges
+from dendrospark.operators.merging import agglomerate, greedy_merges, resolve_method, spanning_merges, thinned
 from dendrospark.operators.vectors import embedding_pairs
 
 from samples import NINE_EXPECTED, NINE_POINTS, SEVEN_EXPECTED, SEVEN_POINTS
@@ -127,3 +127,9 @@ def test_vector_forests_come_from_large_blocks(spark):
     assert forest.count() == 599
     tree = spanning_merges(embedding_pairs(vectors)).orderBy("step").collect()
     assert spanning_merges(forest).orderBy("step").collect() == tree
+
+
+def test_many_small_forests_are_thinned_before_rounds(spark):
+    pairs = [(i, j, float((i * 7 + j * 13) % 50)) for i in range(30) for j in range(i + 1, 30)]
+    left = thinned(_pairs(spark, pairs), [], False, local_limit=100)
+    assert left.count() == 29
