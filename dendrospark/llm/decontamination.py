@@ -136,14 +136,22 @@ def hits(block: Block, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.cumsum(change)[:-1] > 0, firsts, np.unique(np.column_stack([pairs[each, 0], phrases.owners[owner, 1]]), axis=0)
 
 
-def marked(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """(document, n_words, n_hit, spans, item_ids): whole rows, with the first and the next free word of every hit span."""
+def last_pass(documents: DataFrame, benchmark: Benchmark):
+    """Rows marked with every part of the benchmark but the last, and the pass that adds the last."""
     place = documents.columns.index("text")
     none = [F.lit(0).cast("long").alias(c) for c in ("n_words", "n_hit")] + [F.array().cast(t).alias(c) for c, t in (("spans", "array<int>"), ("item_ids", "array<long>"))]
-    rows = documents.select(F.struct("*").alias("document"), *none)
-    for number, phrases in enumerate(benchmark):
-        rows = (cut_lineage(rows) if number else rows).mapInArrow(marker(phrases, place), rows.schema)
-    return rows
+    rows, mark = documents.select(F.struct("*").alias("document"), *none), None
+    for phrases in benchmark:
+        if mark:
+            rows = cut_lineage(rows.mapInArrow(mark, rows.schema))
+        mark = marker(phrases, place)
+    return rows, mark
+
+
+def marked(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """(document, n_words, n_hit, spans, item_ids): whole rows, with the first and the next free word of every hit span."""
+    rows, mark = last_pass(documents, benchmark)
+    return rows.mapInArrow(mark, rows.schema)
 
 
 def marker(phrases: Phrases, place: int):
@@ -187,9 +195,11 @@ def remove(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The documents with every hit span cut out of ``text``, from its first word to its last; other columns stay."""
     names = documents.columns
     place = names.index("text")
+    rows, mark = last_pass(documents, benchmark)
 
+    # Marked and cut by the same worker: a second one would hold all texts once more.
     def run(batches):
-        for batch in batches:
+        for batch in mark(batches):
             columns = batch.column("document").flatten()
             for block in text_blocks(columns[place], BLOCK_BYTES, 1 << 20):
                 part = [column.slice(block.first, block.rows) for column in columns]
@@ -198,7 +208,7 @@ def remove(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
                     part[place] = cut(block, spans, part[place])
                 yield pa.RecordBatch.from_arrays(part, names)
 
-    return marked(documents, benchmark).select("document", "spans").mapInArrow(run, documents.schema)
+    return rows.mapInArrow(run, documents.schema)
 
 
 def cut(block: Block, spans: pa.Array, texts: pa.Array) -> pa.Array:

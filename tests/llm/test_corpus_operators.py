@@ -88,6 +88,13 @@ def test_decontamination_equals_brute_force(spark):
     assert not decontamination.find(decontamination.remove(documents, phrases), phrases).where("n_hit > 0").count()
 
 
+def test_passages_are_found_and_cut_in_one_pass(spark):
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    cleaned = decontamination.remove(frame(spark, {1: "so one two three go", 2: None}), decontamination.phrases_of(items))
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: "so  go", 2: None}
+
+
 @pytest.fixture(scope="module")
 def pieces():
     if "TOKENIZER_DIR" not in os.environ:
