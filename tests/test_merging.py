@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dendrospark.operators import merging
 from dendrospark.operators.kernels import grid_forest, spanning_forest_mask
-from dendrospark.operators.merging import agglomerate, greedy_merges, resolve_method, spanning_merges, thinned
+from dendrospark.operators.merging import agglomerate, greedy_merges, resolve_method, spanning_forest_edges, spanning_merges, thinned
 from dendrospark.operators.vectors import embedding_pairs
 
 from samples import NINE_EXPECTED, NINE_POINTS, SEVEN_EXPECTED, SEVEN_POINTS
@@ -133,3 +134,19 @@ def test_many_small_forests_are_thinned_before_rounds(spark):
     pairs = [(i, j, float((i * 7 + j * 13) % 50)) for i in range(30) for j in range(i + 1, 30)]
     left = thinned(_pairs(spark, pairs), [], False, local_limit=100)
     assert left.count() == 29
+
+
+def _path(spark, seed):
+    """The pairs of a path through 60 points in any order; all of them are in the forest."""
+    rng = np.random.default_rng(seed)
+    ids = rng.permutation(1000)[:60].tolist()
+    return _pairs(spark, [(min(p), max(p), float(d)) for p, d in zip(zip(ids, ids[1:]), rng.integers(1, 20, 59))])
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_forest_rounds_end_when_the_pairs_between_clusters_fit_one_task(spark, monkeypatch, descending):
+    pairs, rounds, resolve = _path(spark, 4), [], merging.resolve_roots
+    monkeypatch.setattr(merging, "resolve_roots", lambda *given: rounds.append(1) or resolve(*given))
+    forest = spanning_forest_edges(pairs, descending=descending, local_limit=40)
+    assert sorted(forest.collect()) == sorted(pairs.collect())
+    assert len(rounds) == 1
