@@ -2,6 +2,7 @@
 
 import random
 
+from dendrospark.operators import components
 from dendrospark.operators.components import connected_components
 
 
@@ -15,3 +16,13 @@ def test_rounds_match_local(spark):
     assert local == rounds
     chain = [r for r in local if r[0] == 1 and r[1] <= 60]
     assert all(r[2] == 1 for r in chain)
+
+
+def test_rounds_end_when_the_links_between_labels_fit_one_task(spark, monkeypatch):
+    ids = random.Random(5).sample(range(1000), 60)
+    links = spark.createDataFrame([(min(p), max(p)) for p in zip(ids, ids[1:])], "src long, dst long")
+    rounds, resolve = [], components.resolve_roots
+    monkeypatch.setattr(components, "resolve_roots", lambda *given: rounds.append(1) or resolve(*given))
+    found = connected_components(links, local_limit=40).collect()
+    assert sorted(tuple(r) for r in found) == [(i, min(ids)) for i in sorted(ids)]
+    assert len(rounds) == 1
