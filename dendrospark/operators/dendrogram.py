@@ -9,8 +9,8 @@ union-find. A larger one is split at its median rank:
 * the low half keeps the instance's vertices;
 * the high half runs over the connected components of the low half
   (distributed connected components). A component stands for its highest
-  ranked low edge, which is the root of its subtree, or for its single
-  vertex; its weight is the sum of its vertices' weights.
+  ranked low edge, which is the root of its subtree; its weight is the sum of
+  its vertices' weights. Vertices without a low edge stay as they are.
 
 Both halves are solved the same way, level by level, so the number of levels
 is log2(edges / local_limit) and every task sees a bounded instance. Every
@@ -55,6 +55,7 @@ def _solve_small(edges: DataFrame, verts: DataFrame, keys: list[str]) -> DataFra
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         vx = pdf[pdf["is_vertex"]]
         ex = pdf[~pdf["is_vertex"]].sort_values("rank")
+        # A vertex without a row is a plain point.
         info = {int(v): (bool(e), int(r), int(w)) for v, e, r, w in
                 zip(vx["src"], vx["is_edge"], vx["ref"], vx["w"])}
         parent: dict[int, int] = {}
@@ -64,7 +65,7 @@ def _solve_small(edges: DataFrame, verts: DataFrame, keys: list[str]) -> DataFra
         def find(x: int) -> int:
             if x not in parent:
                 parent[x] = x
-                e, r, w = info[x]
+                e, r, w = info.get(x, (False, x, 1))
                 node[x] = (e, r)
                 weight[x] = w
             while parent[x] != x:
@@ -111,9 +112,9 @@ def forest_dendrogram(
     order = [F.desc("dist") if descending else F.col("dist"), F.col("src"), F.col("dst")]
     ranked = cut_lineage(rank_within_groups(forest.select(*keys, "src", "dst", "dist"), keys, order, "rank"))
     edges = ranked.select(*keys, F.lit(1).cast("bigint").alias("inst"), "src", "dst", "rank")
-    verts = ranked.select(*keys, F.explode(F.array("src", "dst")).alias("v")).distinct().select(
-        *keys, F.lit(1).cast("bigint").alias("inst"), "v", F.lit(False).alias("is_edge"),
-        F.col("v").alias("ref"), F.lit(1).cast("bigint").alias("w"),
+    # Only vertices that stand for clusters have rows; at first all are points.
+    verts = edges.where(F.lit(False)).select(
+        *keys, "inst", F.col("src").alias("v"), F.lit(True).alias("is_edge"), F.col("rank").alias("ref"), F.col("rank").alias("w")
     )
     solved = []
     for _ in range(max_levels):
@@ -138,25 +139,21 @@ def forest_dendrogram(
         labels = connected_components(low.withColumn("_gi", F.col("inst")), [*keys, "_gi"]).select(
             *keys, F.col("_gi").alias("inst"), F.col("point_id").alias("v"), F.col("component_id").alias("c")
         )
-        lab_v = v_big.join(labels, [*keys, "inst", "v"], "left").withColumn("c", F.coalesce("c", "v"))
-        lab_v = cut_lineage(lab_v)
+        labels = cut_lineage(labels)
         top_rank = low.join(labels.withColumnRenamed("v", "src"), [*keys, "inst", "src"]).groupBy(
-            *keys, "inst", "c").agg(F.max("rank").alias("_top"))
-        comp = lab_v.groupBy(*keys, "inst", "c").agg(
-            F.sum("w").alias("w"), F.first("is_edge").alias("_e"), F.first("ref").alias("_r")
-        ).join(top_rank, [*keys, "inst", "c"], "left")
-        high_verts = comp.select(
-            *keys, (F.col("inst") * 2 + 1).alias("inst"), F.col("c").alias("v"),
-            F.when(F.col("_top").isNotNull(), F.lit(True)).otherwise(F.col("_e")).alias("is_edge"),
-            F.coalesce("_top", "_r").alias("ref"), "w",
-        )
-        lab = lab_v.select(*keys, "inst", "v", "c")
-        high_edges = high.join(lab.withColumnRenamed("v", "src").withColumnRenamed("c", "_cs"), [*keys, "inst", "src"]) \
-            .join(lab.withColumnRenamed("v", "dst").withColumnRenamed("c", "_cd"), [*keys, "inst", "dst"]) \
-            .select(*keys, (F.col("inst") * 2 + 1).alias("inst"), F.col("_cs").alias("src"), F.col("_cd").alias("dst"),
-                    "rank")
+            *keys, "inst", "c").agg(F.max("rank").alias("ref"))
+        weights = labels.join(v_big, [*keys, "inst", "v"], "left").groupBy(*keys, "inst", "c").agg(
+            F.sum(F.coalesce("w", F.lit(1))).alias("w"))
+        untouched = v_big.join(labels, [*keys, "inst", "v"], "left_anti")
+        high_verts = weights.join(top_rank, [*keys, "inst", "c"]).select(
+            *keys, "inst", F.col("c").alias("v"), F.lit(True).alias("is_edge"), "ref", "w"
+        ).unionByName(untouched).withColumn("inst", F.col("inst") * 2 + 1)
+        for end in ("src", "dst"):
+            high = high.join(labels.withColumnRenamed("v", end), [*keys, "inst", end], "left").withColumn(
+                end, F.coalesce("c", end)).drop("c")
+        high_edges = high.select(*keys, (F.col("inst") * 2 + 1).alias("inst"), "src", "dst", "rank")
         low_edges = low.select(*keys, (F.col("inst") * 2).alias("inst"), "src", "dst", "rank")
-        low_verts = v_big.withColumn("inst", F.col("inst") * 2)
+        low_verts = v_big.join(labels, [*keys, "inst", "v"], "left_semi").withColumn("inst", F.col("inst") * 2)
         edges = low_edges.unionByName(high_edges)
         verts = low_verts.unionByName(high_verts.select(*low_verts.columns))
     else:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dendrospark.operators import merging
+from dendrospark.operators import dendrogram, merging
 from dendrospark.operators.kernels import grid_forest, spanning_forest_mask
 from dendrospark.operators.merging import agglomerate, greedy_merges, resolve_method, spanning_forest_edges, spanning_merges, thinned
 from dendrospark.operators.vectors import embedding_pairs
@@ -150,3 +150,11 @@ def test_forest_rounds_end_when_the_pairs_between_clusters_fit_one_task(spark, m
     forest = spanning_forest_edges(pairs, descending=descending, local_limit=40)
     assert sorted(forest.collect()) == sorted(pairs.collect())
     assert len(rounds) == 1
+
+
+def test_split_forests_keep_rows_for_clusters_only(spark, monkeypatch):
+    pairs, vertices, solve = _path(spark, 6), [], dendrogram._solve_small
+    monkeypatch.setattr(dendrogram, "_solve_small", lambda edges, verts, keys: vertices.append(verts.count()) or solve(edges, verts, keys))
+    tree = spanning_merges(pairs, local_limit=30).orderBy("step").collect()
+    assert 0 < sum(vertices) < 60
+    assert tree == spanning_merges(pairs).orderBy("step").collect()
