@@ -5,8 +5,10 @@ from itertools import combinations
 
 import pytest
 
+from dendrospark.operators import leaf_order
 from dendrospark.operators.merging import greedy_merges, spanning_merges
 from dendrospark.plans import saved_trees, tree_quality
+from dendrospark.session import cut_lineage
 
 LINES = "matrix_id long, file_name string, line_no long, line string"
 
@@ -110,3 +112,21 @@ def test_silhouettes_equal_their_definition(spark):
                 expected[matrix, len(members)] = pytest.approx(total / len(points))
     found = tree_quality.silhouette_profile(pairs, merges, block_points=4)
     assert {(r.matrix_id, r.k): r.silhouette for r in found.collect()} == expected
+
+
+def test_places_in_a_deep_tree_take_few_rounds(spark, monkeypatch):
+    n, base = 300, 2**60
+    merges = [(s, base + s, s + 1, base + s - 1 if s > 1 else 1, s + 1) for s in range(1, n)]
+    merges = spark.createDataFrame(merges, "step long, cluster_id long, left_id long, right_id long, size long")
+    points = spark.range(1, n + 2).withColumnRenamed("id", "point_id")
+    tables = []
+    monkeypatch.setattr(leaf_order, "cut_lineage", lambda df: tables.append(df) or cut_lineage(df))
+    found = {r["node"]: (r["root"], r["before"]) for r in leaf_order.node_places(merges, [], points).collect()}
+    assert len(tables) <= 3
+    top = base + n - 1
+    # The last point joined is the first leaf, and the point without a merge stands alone before the tree.
+    expected = {p: (top, 1 + n - p) for p in range(2, n + 1)} | {1: (top, n), n + 1: (n + 1, 0)}
+    expected |= {base + s: (top, n - s) for s in range(1, n)}
+    assert found == expected
+    split = leaf_order.node_places(merges, [], points, task_merges=20).collect()
+    assert {r["node"]: (r["root"], r["before"]) for r in split} == expected
