@@ -42,6 +42,18 @@ def test_line_breaks_make_a_field_malformed(spark):
     assert {r.line: r.cluster_id for r in dendrogram_text.parse_saved_lines(saved).collect()} == {"4,1,2\n": None, "5,3,4": 5}
 
 
+def test_pairs_of_lines_are_read_in_one_go(spark):
+    texts = [
+        (1, 1, "1,2,5"), (1, 1, "1,2,5"), (1, 2, "1,2,5e-1"), (1, 3, "+1, 2.0 ,7.25"), (1, 4, "2,1,9"), (1, 5, "3,3,0"), (1, 6, "-4,3,.5"),
+        (2, 1, "1,2,5"), (2, 2, "2,1,"), (3, 1, "999999999999999999,1000000000000000000,1,8"), (4, 1, "1,2"),
+    ]
+    lines = spark.createDataFrame([(m, "part", n, t) for m, n, t in texts], "matrix_id long, file_name string, line_no long, line string")
+    assert {tuple(r) for r in distance_text.pair_extremes(lines).collect()} == {
+        (1, 1, 2, 0.5, 7.25), (1, -4, 3, 0.5, 0.5), (3, 999999999999999999, 1000000000000000000, 1.0, 1.0),
+    }
+    assert distance_text.read_distances(lines).count() == 7
+
+
 def test_approximate_medians_stay_within_their_rank_error(spark):
     points = 160
     pairs = [(a, b, float((a * 7919 + b * 104729) % 3001)) for a in range(points) for b in range(a + 1, points)]

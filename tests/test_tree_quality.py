@@ -49,6 +49,17 @@ def test_meeting_heights_equal_the_trees(spark):
     assert {method for _, method in trees} == {"single", "complete", "average", "farthest"}
 
 
+def test_meeting_heights_of_one_task_equal_those_of_joins(spark):
+    lines = random_lines(1, 12, 5, True) + random_lines(2, 10, 6) + [(3, "a", 0, "1,2,4"), (3, "a", 1, "8,9,4")]
+    pairs, merges = tree_quality.trees_of_all_methods(spark.createDataFrame(lines, LINES))
+    # The first two points of the forest of matrix 3 never meet the last two.
+    apart = spark.createDataFrame([(3, "single", 2, 8, 1.0)], "matrix_id long, method string, src long, dst long, dist double")
+    asked = cut_lineage(pairs.select(*apart.columns).unionByName(apart))
+    found = lambda **limits: sorted(map(tuple, leaf_order.meeting_heights(asked, merges, tree_quality.TREE, **limits).collect()))
+    assert found() == found(tree_merges=0) == found(task_pairs=7)
+    assert len(found()) == asked.count() - 1
+
+
 def test_correlation_of_constant_and_scaled_distances(spark):
     rows = [(1, "single", 1.0, 2.0), (2, "single", 1.0, 1.0), (2, "single", 1.0, 3.0)]
     shape = [(1.0, 1.0), (2.0, 1.0), (4.0, 3.0), (5.0, 3.0)]
