@@ -154,6 +154,15 @@ def test_publishing_survives_stops_and_resubmissions(spark, monkeypatch):
     assert spark.read.parquet(f"{root}/_status").count() == 2
 
 
+def test_written_trees_are_listed_once(spark, monkeypatch):
+    root, asked, matches = tempfile.mkdtemp(prefix="requests-"), [], req.files.matches
+    monkeypatch.setattr(req.files, "matches", lambda spark, pattern: asked.append(pattern) or matches(spark, pattern))
+    sent = _requests(spark, [(i, 1, "min", i, 1) for i in range(1, 6)])
+    assert req.publish_requests(sent, _lines(spark), root).count() == 6 + 5 + 4 + 3 + 2
+    assert {name: len(lines) for name, lines in _trees(root).items()} == {f"dendrogram-{i}.txt": 7 - i for i in range(1, 6)}
+    assert sum("/text/" in pattern for pattern in asked) == 1
+
+
 def test_requests_cannot_write_outside_their_folder(spark, tmp_path):
     root, lines = tmp_path / "out-root", _lines(spark)
     paths = {1: "../outside", 2: "in/../../outside", 3: "in/..", 4: "in/..dots/"}
